@@ -103,4 +103,4 @@ def tokens_match(text: Column | str) -> Column:
 
 def tokens_unicode_words(text: Column | str) -> Column:
     """Runs of two or more Unicode letters, digits or underscores, lower-cased."""
-    return F.regexp_extract_all(F.lower(_col(text)), F.lit(r"([\p{L}\p{Nd}_]{2,})"), 1)
+    return F.regexp_extract_all(F.lower(_col(text)), F.lit(r"([\p{L}\p{N}_]{2,})"), 1)

@@ -96,51 +96,52 @@ def auc(df: DataFrame, score: str = "score", label: str = "label", groups: Seque
 
 def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "prediction",
                      groups: Sequence[str] = ()) -> DataFrame:
-    """tp, fp, fn, tn and rows per group, treating 1 as positive."""
+    """Per group: rows, rows per label, rows per predicted class, and hits.
+
+    Label totals count every row, also rows without a prediction, which then
+    count as wrong.
+    """
     y, p = F.col(label), F.col(prediction)
 
     def n(cond: Column) -> Column:
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.count_if(cond)
 
     return df.groupBy(*groups).agg(
-        n((y == 1) & (p == 1)).alias("tp"),
-        n((y == 0) & (p == 1)).alias("fp"),
-        n((y == 1) & (p == 0)).alias("fn"),
-        n((y == 0) & (p == 0)).alias("tn"),
         F.count(F.lit(1)).alias("rows"),
+        n(y == 1).alias("label1"), n(y == 0).alias("label0"),
+        n(p == 1).alias("pred1"), n(p == 0).alias("pred0"),
+        n((y == 1) & (p == 1)).alias("tp"), n((y == 0) & (p == 0)).alias("tn"),
     )
 
 
+def _ratio(a: Column, b: Column) -> Column:
+    return F.when(b > 0, a / b).otherwise(F.lit(0.0))
+
+
 def _f1(prec: Column, rec: Column) -> Column:
     return F.when((prec + rec) > 0, 2 * prec * rec / (prec + rec)).otherwise(F.lit(0.0))
 
 
-def weighted_f1_expr(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
+def weighted_f1_expr(c: dict) -> Column:
     """Class-size-weighted F1 over classes 1 and 0 (undefined parts are 0)."""
-    rows = tp + fp + fn + tn
-
-    def safe(a: Column, b: Column) -> Column:
-        return F.when(b > 0, a / b).otherwise(F.lit(0.0))
-
-    f1_pos = _f1(safe(tp, tp + fp), safe(tp, tp + fn))
-    f1_neg = _f1(safe(tn, tn + fn), safe(tn, tn + fp))
-    return (f1_pos * (tp + fn) + f1_neg * (tn + fp)) / rows
+    f1_1 = _f1(_ratio(c["tp"], c["pred1"]), _ratio(c["tp"], c["label1"]))
+    f1_0 = _f1(_ratio(c["tn"], c["pred0"]), _ratio(c["tn"], c["label0"]))
+    return (f1_1 * c["label1"] + f1_0 * c["label0"]) / c["rows"]
 
 
-def accuracy_expr(tp: Column, fp: Column, fn: Column, tn: Column) -> Column:
-    return (tp + tn) / (tp + fp + fn + tn)
+def accuracy_expr(c: dict) -> Column:
+    return (c["tp"] + c["tn"]) / c["rows"]
 
 
 def classification_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction",
                            groups: Sequence[str] = ()) -> DataFrame:
-    """Per group: rows, positives, accuracy and weighted F1."""
-    c = confusion_counts(df, label, prediction, groups)
-    tp, fp, fn, tn = (F.col(x) for x in ("tp", "fp", "fn", "tn"))
-    return c.select(
-        *groups, "rows", (tp + fn).alias("positives"),
-        accuracy_expr(tp, fp, fn, tn).cast("double").alias("accuracy"),
-        weighted_f1_expr(tp, fp, fn, tn).cast("double").alias("weighted_f1"),
-        "tp", "fp", "fn", "tn",
+    """Per group: rows, positives (label 1), accuracy and weighted F1."""
+    counts = confusion_counts(df, label, prediction, groups)
+    c = {k: F.col(k) for k in ("rows", "label1", "label0", "pred1", "pred0", "tp", "tn")}
+    return counts.select(
+        *groups, "rows", F.col("label1").alias("positives"),
+        accuracy_expr(c).cast("double").alias("accuracy"),
+        weighted_f1_expr(c).cast("double").alias("weighted_f1"),
     )
 
 

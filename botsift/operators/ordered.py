@@ -109,3 +109,32 @@ def running_totals(
             out = out.withColumn(f"total_{name}", F.col(f"_t_{c}"))
     drop = ["_bucket", "_one"] + [f"_{p}_{c}" for p in ("i", "o", "t") for c in cols]
     return out.drop(*[d for d in drop if d in out.columns])
+
+
+def exact_percentile(df: DataFrame, value: str, q: float, groups: Sequence[str] = (),
+                     name: str = "percentile") -> DataFrame:
+    """Exact ``q`` percentile of non-null ``value`` per group, linear interpolation.
+
+    Values are first counted per distinct value (partial aggregation), then
+    located by running counts, so no group's values are ever held in one task.
+    """
+    groups = list(groups)
+    counts = (df.where(F.col(value).isNotNull()).groupBy(*groups, value)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    ranked = running_totals(counts, value, ["_n"], groups, with_grand_totals=True, prefix="_c_")
+    # positions are 0-based; the value at position k has _c__n - _n <= k < _c__n
+    pos = (F.col("total__n") - 1) * F.lit(q)
+    lo, hi = F.floor(pos), F.ceil(pos)
+    start = F.col("_c__n") - F.col("_n")
+    marked = ranked.select(
+        *groups, value, pos.alias("_pos"),
+        ((start <= lo) & (lo < F.col("_c__n"))).alias("_is_lo"),
+        ((start <= hi) & (hi < F.col("_c__n"))).alias("_is_hi"),
+    ).where(F.col("_is_lo") | F.col("_is_hi"))
+    agg = marked.groupBy(*groups).agg(
+        F.max(F.when(F.col("_is_lo"), F.col(value))).alias("_vlo"),
+        F.max(F.when(F.col("_is_hi"), F.col(value))).alias("_vhi"),
+        F.first("_pos").alias("_pos"),
+    )
+    frac = F.col("_pos") - F.floor(F.col("_pos"))
+    return agg.select(*groups, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac).cast("double").alias(name))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from botsift.functions.labels import label_as_int, post_class
 from botsift.functions.profiles import date_utc
 from botsift.operators import sampling
+from botsift.plans import duck as _d
 from botsift.plans.common import classed_posts, posts, share_of_total, tweets, users
 from botsift.sources.tables import TWEET_COLUMNS
 
@@ -157,3 +158,112 @@ def train_test_split(spark: SparkSession, base: str, w: float = 0.7, seed: int =
     """Training or test side of every distinct post id (repeats share a side)."""
     ids = tweets(spark, base).select("tweet_id").distinct()
     return ids.select("tweet_id", sampling.split_side("tweet_id", w, seed, "split").alias("split"))
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------
+
+LATEST_TWEETS_SQL = f"SELECT {', '.join(TWEET_COLUMNS)} FROM {_d.LATEST}"
+
+FIRST_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY tweet_id) AS INT) AS rank, tweet_id, text, label
+FROM (SELECT tweet_id, text, label FROM {_d.LATEST} ORDER BY tweet_id LIMIT 5)
+"""
+
+CLASS_DISTRIBUTION_SQL = f"""
+SELECT class, posts, posts / sum(posts) OVER () AS share
+FROM (SELECT {_d.class_of()} AS class, count(*) AS posts FROM {_d.LATEST} GROUP BY 1)
+"""
+
+CAST_LABEL_SQL = f"""
+SELECT label AS label_raw,
+       CASE WHEN regexp_full_match({_d.trim_space('label')}, '[+-]?[0-9]+')
+            THEN TRY_CAST({_d.trim_space('label')} AS INTEGER) END AS label_int,
+       count(*) AS rows
+FROM tweets GROUP BY label
+"""
+
+NULL_COUNTS_SQL = """
+SELECT CAST(position AS INT) AS position, column_name, nulls, rows FROM (
+  SELECT 1 AS position, 'tweet_id' AS column_name, count(*) FILTER (WHERE tweet_id IS NULL) AS nulls, count(*) AS rows FROM tweets
+  UNION ALL SELECT 2, 'user_id', count(*) FILTER (WHERE user_id IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 3, 'text', count(*) FILTER (WHERE text IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 4, 'label', count(*) FILTER (WHERE label IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 5, 'lang', count(*) FILTER (WHERE lang IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 6, 'source', count(*) FILTER (WHERE source IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 7, 'created_at', count(*) FILTER (WHERE created_at IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 8, 'ingested_at', count(*) FILTER (WHERE ingested_at IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 9, 'retweet_count', count(*) FILTER (WHERE retweet_count IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 10, 'favorite_count', count(*) FILTER (WHERE favorite_count IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 11, 'reply_count', count(*) FILTER (WHERE reply_count IS NULL), count(*) FROM tweets
+  UNION ALL SELECT 12, 'in_reply_to_user_id', count(*) FILTER (WHERE in_reply_to_user_id IS NULL), count(*) FROM tweets)
+"""
+
+NULL_PATTERNS_SQL = "SELECT null_columns, count(*) AS rows FROM (SELECT concat_ws(',', " + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in TWEET_COLUMNS) + ") AS null_columns FROM tweets) GROUP BY 1"
+
+HOT_ACCOUNTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY posts DESC, user_id) AS INT) AS rank, user_id, posts, share FROM (
+  SELECT user_id, count(*) AS posts, count(*) / sum(count(*)) OVER () AS share
+  FROM {_d.LATEST} GROUP BY user_id ORDER BY posts DESC, user_id LIMIT 20)
+"""
+
+FILTER_BY_LABEL_SQL = f"SELECT tweet_id, user_id, text, lang FROM {_d.LATEST} WHERE {_d.class_of()} = 1"
+
+FILTER_LANGUAGE_SQL = f"SELECT tweet_id, user_id, text, label FROM {_d.LATEST} WHERE lang = 'it'"
+
+DROP_NULLS_SQL = ("SELECT tweet_id, user_id, text, label, lang FROM tweets "
+                  "WHERE text IS NOT NULL AND label IS NOT NULL")
+
+LANGUAGE_BY_CLASS_SQL = f"""
+SELECT class, lang, posts, posts / sum(posts) OVER (PARTITION BY class) AS share
+FROM (SELECT {_d.class_of()} AS class, lang, count(*) AS posts FROM {_d.LATEST}
+      WHERE {_d.class_of()} IS NOT NULL GROUP BY 1, 2)
+"""
+
+ACCOUNT_POST_SUMMARY_SQL = f"""
+SELECT p.user_id, count(*) AS posts,
+       count(*) FILTER (WHERE {_d.class_of('p.label')} = 1) AS bot_posts,
+       count(*) FILTER (WHERE {_d.class_of('p.label')} = 0) AS genuine_posts,
+       count(*) FILTER (WHERE {_d.class_of('p.label')} IS NULL) AS unlabelled_posts,
+       min(p.created_at) AS first_post, max(p.created_at) AS last_post,
+       CAST(any_value(u.label) AS INT) AS profile_label
+FROM {_d.LATEST} p LEFT JOIN users u ON u.user_id = p.user_id
+GROUP BY p.user_id
+"""
+
+SAMPLE_FRACTION_SQL = f"SELECT tweet_id, user_id, label FROM {_d.LATEST} WHERE {_d.keyed_u('tweet_id', 'sample')} < 0.7"
+
+
+def _poisson_sql(mean_sql: str, u_sql: str) -> str:
+    """Least k with Poisson CDF(k) >= u, via a cumulative table of 60 terms."""
+    return (f"(SELECT count(*) FROM (SELECT sum(exp(-({mean_sql}) + i * ln({mean_sql}) - lgamma(i + 1))) "
+            f"OVER (ORDER BY i) AS cdf FROM range(0, 60) r(i)) WHERE cdf < {u_sql})")
+
+
+SAMPLE_WITH_REPLACEMENT_SQL = f"""
+SELECT tweet_id, CAST(copy AS INT) AS copy FROM (
+  SELECT tweet_id, {_poisson_sql('0.34', _d.keyed_u('p.tweet_id', 'poisson'))} AS k FROM {_d.LATEST} p) s,
+  LATERAL (SELECT unnest(range(1, k + 1)) AS copy)
+WHERE k >= 1
+"""
+
+SAMPLE_N_SQL = f"""
+SELECT tweet_id, text FROM {_d.LATEST}
+ORDER BY {_d.keyed_u('tweet_id', 'pick')}, tweet_id LIMIT 5000
+"""
+
+BALANCE_CLASSES_SQL = f"""
+WITH p AS (SELECT tweet_id, {_d.class_of()} AS class FROM {_d.LATEST}),
+c AS (SELECT count(*) FILTER (WHERE class = 0) AS n0, count(*) FILTER (WHERE class = 1) AS n1, count(*) AS n FROM p),
+m AS (SELECT CASE WHEN n1 <= n0 THEN 1 ELSE 0 END AS minority, least(n0, n1) / n AS f FROM c),
+k AS (SELECT p.tweet_id, p.class, CASE WHEN p.class = m.minority THEN 1
+        ELSE {_poisson_sql('m.f', _d.keyed_u('p.tweet_id', 'balance'))} END AS k
+      FROM p, m WHERE p.class IS NOT NULL)
+SELECT tweet_id, class, CAST(copy AS INT) AS copy FROM k, LATERAL (SELECT unnest(range(1, k.k + 1)) AS copy)
+WHERE k.k >= 1
+"""
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT tweet_id, CASE WHEN {_d.keyed_u('tweet_id', 'split')} < 0.7 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT DISTINCT tweet_id FROM tweets)
+"""

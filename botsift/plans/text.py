@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from botsift.functions import text as tx
 from botsift.operators import terms as tm
+from botsift.plans import duck as _d
 from botsift.plans.common import classed_posts, posts, stop_list
 
 
@@ -233,3 +234,119 @@ def hashing_tf(spark: SparkSession, base: str, buckets: int = 20) -> DataFrame:
     # ``buckets`` entries per post at most; the dense form is bounded by that parameter.
     cells = vec.select("tweet_id", F.posexplode(vector_to_array("v")).alias("bucket", "tf"))
     return cells.where(F.col("tf") > 0).select("tweet_id", F.col("bucket").cast("int"), F.col("tf").cast("bigint"))
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------
+
+STRIP_ARTIFACTS_SQL = f"SELECT tweet_id, {_d.strip_artifacts('text')} AS text FROM {_d.LATEST}"
+
+STRIP_PUNCTUATION_SQL = f"SELECT tweet_id, {_d.strip_punct('text')} AS text FROM {_d.LATEST}"
+
+CLEAN_TEXT_SQL = f"SELECT tweet_id, {_d.clean('text')} AS text FROM {_d.LATEST}"
+
+POST_COUNTS_SQL = f"""
+SELECT tweet_id, CAST({_d.word_count()} AS INT) AS words, CAST({_d.char_count('text', '#')} AS INT) AS hashtags,
+       CAST({_d.char_count('text', '@')} AS INT) AS mentions, CAST(len({_d.tokens_ws()}) AS INT) AS tokens
+FROM {_d.LATEST}
+"""
+
+
+def _token_rows_sql(tokens: str) -> str:
+    return (f"SELECT tweet_id, CAST(pos - 1 AS INT) AS pos, toks[pos] AS token FROM "
+            f"(SELECT tweet_id, {tokens} AS toks FROM {_d.LATEST} WHERE text IS NOT NULL), "
+            f"LATERAL (SELECT unnest(range(1, len(toks) + 1)) AS pos)")
+
+
+_SIMPLE = (f"CASE WHEN {_d.lower_full('text')} = '' THEN [''] "
+           f"WHEN regexp_replace({_d.lower_full('text')}, '{_d.SEP}+$', '') = '' THEN []::VARCHAR[] "
+           f"ELSE regexp_split_to_array(regexp_replace({_d.lower_full('text')}, '{_d.SEP}+$', ''), '{_d.SEP}') END")
+
+TOKENIZE_SIMPLE_SQL = _token_rows_sql(_SIMPLE)
+
+TOKENIZE_WHITESPACE_SQL = _token_rows_sql(_d.tokens_ws())
+
+TOKENIZE_NONWORD_SQL = _token_rows_sql(
+    f"list_filter(regexp_split_to_array({_d.lower_full('text')}, '[^A-Za-z0-9_]'), lambda t: t <> '')")
+
+TOKENIZE_MATCH_SQL = _token_rows_sql(f"regexp_extract_all({_d.lower_full('text')}, '[A-Za-z0-9_]+')")
+
+REMOVE_STOPWORDS_SQL = f"""
+SELECT tweet_id, CAST(row_number() OVER (PARTITION BY tweet_id ORDER BY pos) - 1 AS INT) AS pos, token FROM (
+  SELECT tweet_id, pos, toks[pos] AS token FROM
+    (SELECT tweet_id, {_d.tokens_ws()} AS toks FROM {_d.LATEST} WHERE text IS NOT NULL),
+    LATERAL (SELECT unnest(range(1, len(toks) + 1)) AS pos))
+WHERE token NOT IN (SELECT word FROM {_d.STOP})
+"""
+
+TOP_TERMS_BY_CLASS_SQL = f"""
+SELECT lang, class, CAST(rank AS INT) AS rank, term, n FROM (
+  SELECT lang, class, term, n, row_number() OVER (PARTITION BY lang, class ORDER BY n DESC, term) AS rank
+  FROM (SELECT p.lang, {_d.class_of('p.label')} AS class, t.term, count(*) AS n
+        FROM {_d.content_terms()} t JOIN {_d.LATEST} p USING (tweet_id)
+        WHERE p.lang IS NOT NULL AND {_d.class_of('p.label')} IS NOT NULL GROUP BY 1, 2, 3))
+WHERE rank <= 20
+"""
+
+WORD_FREQUENCIES_SQL = f"""
+SELECT CAST(rank AS INT) AS rank, term, n, n / max(n) OVER () AS weight FROM (
+  SELECT term, n, row_number() OVER (ORDER BY n DESC, term) AS rank
+  FROM (SELECT term, count(*) AS n FROM {_d.content_terms()} GROUP BY term))
+WHERE rank <= 200
+"""
+
+CLASS_WORD_CLOUDS_SQL = f"""
+SELECT class, CAST(rank AS INT) AS rank, term, n, n / max(n) OVER (PARTITION BY class) AS weight FROM (
+  SELECT class, term, n, row_number() OVER (PARTITION BY class ORDER BY n DESC, term) AS rank
+  FROM (SELECT {_d.class_of('p.label')} AS class, t.term, count(*) AS n
+        FROM {_d.content_terms()} t JOIN {_d.LATEST} p USING (tweet_id)
+        WHERE {_d.class_of('p.label')} IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 200
+"""
+
+POST_COUNTS_BY_CLASS_SQL = f"""
+SELECT {_d.class_of()} AS class, lang, count(*) AS posts, avg({_d.word_count()}) AS mean_words,
+       avg({_d.char_count('text', '#')}) AS mean_hashtags, avg({_d.char_count('text', '@')}) AS mean_mentions
+FROM {_d.LATEST} WHERE text IS NOT NULL AND {_d.class_of()} IS NOT NULL GROUP BY 1, 2
+"""
+
+REPEATED_TEXTS_SQL = f"""
+SELECT text, count(DISTINCT user_id) AS authors, count(DISTINCT tweet_id) AS posts FROM (
+  SELECT tweet_id, user_id,
+         trim(regexp_replace({_d.clean('text')}, '[\\t\\n\\x0B\\f\\r\\x{{85}}\\pZ]+', ' ', 'g'), ' ') AS text
+  FROM {_d.LATEST} WHERE text IS NOT NULL)
+WHERE text <> '' GROUP BY text HAVING count(DISTINCT user_id) >= 2
+"""
+
+_TERM_COUNTS = f"(SELECT tweet_id, term, count(*) AS count FROM {_d.content_terms()} GROUP BY 1, 2)"
+
+_VOCAB = f"""(SELECT CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INT) AS idx, term, tf, df FROM (
+  SELECT term, sum(count) AS tf, count(*) AS df FROM {_TERM_COUNTS} GROUP BY term HAVING count(*) >= 5
+  ORDER BY tf DESC, term LIMIT 10000))"""
+
+VOCABULARY_FIT_SQL = f"SELECT idx, term, CAST(tf AS BIGINT) AS tf, df FROM {_VOCAB}"
+
+COUNT_VECTORIZE_SQL = f"""
+SELECT c.tweet_id, v.idx, c.term, c.count FROM {_TERM_COUNTS} c JOIN {_VOCAB} v USING (term)
+"""
+
+DOC_TERM_MATRIX_SQL = f"""
+WITH c AS (SELECT tweet_id, term, count(*) AS count FROM (
+             SELECT tweet_id, unnest(regexp_extract_all({_d.lower_full('text')}, '[\\pL\\pN_]{{2,}}')) AS term
+             FROM {_d.LATEST}) GROUP BY 1, 2),
+     ix AS (SELECT term, CAST(row_number() OVER (ORDER BY term) - 1 AS INT) AS idx
+            FROM (SELECT DISTINCT term FROM c))
+SELECT c.tweet_id, ix.idx, c.term, c.count, (SELECT count(*) FROM {_d.LATEST}) AS n_docs,
+       (SELECT count(*) FROM ix) AS n_terms
+FROM c JOIN ix USING (term)
+"""
+
+IDF_FIT_SQL = f"""
+SELECT term, count(*) AS df, ln(((SELECT count(*) FROM {_d.LATEST}) + 1) / (count(*) + 1)) AS idf
+FROM {_TERM_COUNTS} GROUP BY term
+"""
+
+TFIDF_SQL = f"""
+WITH c AS {_TERM_COUNTS},
+     i AS (SELECT term, ln(((SELECT count(*) FROM {_d.LATEST}) + 1) / (count(*) + 1)) AS idf FROM c GROUP BY term)
+SELECT c.tweet_id, c.term, c.count AS tf, c.count * i.idf AS tfidf FROM c JOIN i USING (term)
+"""
