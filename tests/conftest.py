@@ -15,17 +15,18 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # A fresh shared folder per test session; a cluster names its own.
+    work = tempfile.mkdtemp(prefix="botsift-test-")
     s = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", work)
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        d = tempfile.mkdtemp(prefix="botsift-test-")
-        s.conf.set("spark.checkpoint.dir", d)
-        s.sparkContext.setCheckpointDir(d)
+    if s.sparkContext.getCheckpointDir() is None:
+        s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir", None) or work)
     yield s
