@@ -118,12 +118,18 @@ def account_post_summary(spark: SparkSession, base: str) -> DataFrame:
         F.col("profile_label").cast("int"))
 
 
-def approx_daily_authors(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
-    """Exact posts and estimated distinct authors (HyperLogLog++) per UTC day."""
+def approx_daily_authors(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
+    """Exact posts and estimated distinct authors per UTC day.
+
+    Authors are counted with a DataSketches HLL sketch (2**lg_k buckets,
+    about 0.4% relative standard error at the default); small days stay in
+    the sketch's exact list mode.  Sketches are mergeable, so partial
+    aggregation keeps one small sketch per day and task.
+    """
     p = posts(spark, base, "user_id", "created_at").where(F.col("created_at").isNotNull())
     return p.groupBy(date_utc("created_at").alias("day")).agg(
         F.count(F.lit(1)).alias("posts"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("authors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_k)).cast("double").alias("authors"),
     )
 
 

@@ -148,12 +148,17 @@ def repeated_texts(spark: SparkSession, base: str) -> DataFrame:
         .where(F.col("authors") >= 2)
 
 
-def approx_distinct_terms(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Exact posts and estimated distinct tokens (HyperLogLog++) per language and class."""
+def approx_distinct_terms(spark: SparkSession, base: str, lg_k: int = 14) -> DataFrame:
+    """Exact posts and estimated distinct tokens per language and class.
+
+    Tokens are counted with a mergeable DataSketches HLL sketch (2**lg_k
+    buckets, about 0.8% relative standard error at the default).
+    """
     p = classed_posts(spark, base, "text", "lang").where(F.col("lang").isNotNull() & F.col("class").isNotNull())
     n_posts = p.groupBy("lang", "class").agg(F.count(F.lit(1)).alias("posts"))
     toks = p.select("lang", "class", F.explode(tx.tokens_whitespace("text")).alias("term"))
-    est = toks.groupBy("lang", "class").agg(F.approx_count_distinct("term", rsd).cast("double").alias("distinct_terms"))
+    est = toks.groupBy("lang", "class").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", lg_k)).cast("double").alias("distinct_terms"))
     return n_posts.join(est, ["lang", "class"], "left").select(
         "lang", "class", "posts", F.coalesce(F.col("distinct_terms"), F.lit(0.0)).alias("distinct_terms"))
 

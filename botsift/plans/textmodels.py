@@ -19,6 +19,7 @@ from botsift.operators import evaluation as ev
 from botsift.operators import sampling
 from botsift.operators import terms as tm
 from botsift.operators import textmodel as txm
+from botsift.plans import duck as _d
 from botsift.plans.common import classed_posts, stop_list
 from botsift.sources.tables import shared_dir
 
@@ -257,3 +258,62 @@ def score_unlabelled_tweets(spark: SparkSession, base: str, out: str | None = No
     scored = txm.score_logistic(model, todo).select("tweet_id", "user_id", "probability", "prediction")
     scored.write.mode("overwrite").parquet(f"{target}/scores")
     return spark.read.parquet(f"{target}/scores")
+
+
+# Reference SQL (DuckDB) ---------------------------------------------------------
+
+
+def _nb_ctes() -> str:
+    """Closed-form naive Bayes over the keyed 70/30 split, as DuckDB CTEs."""
+    return f"""
+p AS (SELECT tweet_id, {_d.class_of()} AS class, text, {_d.keyed_u('tweet_id', 'split')} < 0.7 AS is_train
+      FROM {_d.LATEST} WHERE text IS NOT NULL AND {_d.class_of()} IS NOT NULL),
+ct AS (SELECT tweet_id, class, is_train, term, count(*) AS count
+       FROM (SELECT tweet_id, class, is_train, unnest({_d.tokens_ws()}) AS term FROM p) GROUP BY ALL),
+vocab AS (SELECT term FROM ct WHERE is_train AND term NOT IN (SELECT word FROM {_d.STOP})
+          GROUP BY term HAVING count(*) >= 5 ORDER BY sum(count) DESC, term LIMIT 10000),
+grid AS (SELECT c.class, v.term FROM vocab v CROSS JOIN (VALUES (0), (1)) c(class)),
+nct AS (SELECT g.class, g.term, coalesce(sum(ct.count), 0) AS n FROM grid g
+        LEFT JOIN ct ON ct.term = g.term AND ct.class = g.class AND ct.is_train GROUP BY ALL),
+nc AS (SELECT class, sum(n) AS n_c FROM nct GROUP BY class),
+pc AS (SELECT count(*) FILTER (WHERE class = 0) AS p0, count(*) FILTER (WHERE class = 1) AS p1, count(*) AS n
+       FROM p WHERE is_train),
+ll AS (SELECT nct.class, nct.term, ln((nct.n + 1) / (nc.n_c + (SELECT count(*) FROM vocab))) AS log_likelihood,
+              ln(((CASE WHEN nct.class = 1 THEN pc.p1 ELSE pc.p0 END) + 1) / (pc.n + 2)) AS log_prior
+       FROM nct JOIN nc USING (class) CROSS JOIN pc),
+delta AS (SELECT term, sum(CASE WHEN class = 1 THEN log_likelihood ELSE -log_likelihood END) AS d FROM ll GROUP BY term),
+prior AS (SELECT ln((p1 + 1) / (n + 2)) - ln((p0 + 1) / (n + 2)) AS d FROM pc),
+scored AS (SELECT p.tweet_id, p.class AS label,
+                  (SELECT d FROM prior) + coalesce(sum(ct.count * delta.d), 0) AS log_odds
+           FROM p LEFT JOIN ct ON ct.tweet_id = p.tweet_id LEFT JOIN delta ON delta.term = ct.term
+           WHERE NOT p.is_train GROUP BY p.tweet_id, p.class)"""
+
+
+NAIVE_BAYES_FIT_SQL = f"WITH {_nb_ctes()} SELECT CAST(class AS INT) AS class, term, log_likelihood, log_prior FROM ll"
+
+NAIVE_BAYES_SCORE_SQL = f"""WITH {_nb_ctes()}
+SELECT tweet_id, log_odds, 1 / (1 + exp(-log_odds)) AS probability, CAST(log_odds > 0 AS INT) AS prediction
+FROM scored"""
+
+COUNT_NAIVE_BAYES_JOB_SQL = f"""WITH {_nb_ctes()},
+m AS (SELECT count(*) AS rows, count(*) FILTER (WHERE label = 1) AS label1, count(*) FILTER (WHERE label = 0) AS label0,
+             count(*) FILTER (WHERE log_odds > 0) AS pred1, count(*) FILTER (WHERE log_odds <= 0) AS pred0,
+             count(*) FILTER (WHERE label = 1 AND log_odds > 0) AS tp,
+             count(*) FILTER (WHERE label = 0 AND log_odds <= 0) AS tn FROM scored)
+SELECT (SELECT count(*) FROM {_d.LATEST}) - (SELECT count(*) FROM p) AS dropped,
+       (SELECT count(*) FROM p WHERE is_train) AS train_rows, rows AS test_rows,
+       (CASE WHEN tp > 0 THEN 2.0 * tp / (pred1 + label1) ELSE 0.0 END * label1
+        + CASE WHEN tn > 0 THEN 2.0 * tn / (pred0 + label0) ELSE 0.0 END * label0) / rows AS weighted_f1,
+       (tp + tn) / rows AS accuracy
+FROM m"""
+
+TEXT_FEATURES_SQL = f"""
+WITH p AS (SELECT tweet_id, text, CASE WHEN {_d.keyed_u('tweet_id', 'split')} < 0.7 THEN 'train' ELSE 'test' END AS split
+           FROM {_d.LATEST}),
+ct AS (SELECT tweet_id, split, term, count(*) AS count
+       FROM (SELECT tweet_id, split, unnest({_d.tokens_ws()}) AS term FROM p WHERE text IS NOT NULL) GROUP BY ALL),
+vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS INT) AS idx FROM (
+          SELECT term, sum(count) AS tf FROM ct WHERE split = 'train' AND term NOT IN (SELECT word FROM {_d.STOP})
+          GROUP BY term HAVING count(*) >= 5 ORDER BY tf DESC, term LIMIT 10000))
+SELECT ct.tweet_id, ct.split, vocab.idx, ct.count FROM ct JOIN vocab USING (term)
+"""

@@ -2,10 +2,11 @@
 
 import pytest
 
-from botsift.plans import posts, profiles, scores, text
+from botsift.plans import files, posts, profiles, scores, text, textmodels
+from botsift.streaming import jobs
 from compare import assert_same_bag, duck
 
-MODULES = [posts, text, profiles, scores]
+MODULES = [posts, text, profiles, scores, textmodels, files, jobs]
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
     for m in MODULES
