@@ -41,10 +41,8 @@ def curve_counts(df: DataFrame, score: str = "score", label: str = "label", grou
     )
 
 
-def roc_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """(point, threshold, fpr, tpr): (0, 0) first, one point per distinct score
-    in descending order, then (1, 1) again at the end."""
-    c = curve_counts(df, score, label)
+def roc_from_curve(c: DataFrame, score: str = "score") -> DataFrame:
+    """ROC points from ``curve_counts`` output (one group)."""
     body = c.select(
         F.col("point").cast("int").alias("point"),
         F.col(score).cast("double").alias("threshold"),
@@ -60,10 +58,8 @@ def roc_curve(df: DataFrame, score: str = "score", label: str = "label") -> Data
     return start.unionByName(body).unionByName(end)
 
 
-def pr_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
-    """(point, threshold, recall, precision): point 0 has recall 0 and the
-    precision of point 1, then one point per distinct score, descending."""
-    c = curve_counts(df, score, label)
+def pr_from_curve(c: DataFrame, score: str = "score") -> DataFrame:
+    """Precision-recall points from ``curve_counts`` output (one group)."""
     body = c.select(
         F.col("point").cast("int").alias("point"),
         F.col(score).cast("double").alias("threshold"),
@@ -76,13 +72,12 @@ def pr_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataF
     return start.unionByName(body)
 
 
-def auc(df: DataFrame, score: str = "score", label: str = "label", groups: Sequence[str] = ()) -> DataFrame:
-    """Area under the ROC curve per group, exact (no binning).
+def auc_from_curve(c: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+    """Exact AUC per group from ``curve_counts`` output.
 
-    Equals P(score of a random positive > score of a random negative), ties
-    counting one half; null when a group lacks one of the labels.
+    Sum over distinct scores s of pos(s) * (negatives below s + neg(s) / 2),
+    over P * N: the chance that a positive outranks a negative, ties half.
     """
-    c = curve_counts(df, score, label, groups)
     part = c.groupBy(*groups).agg(
         F.sum(F.col("pos") * (F.col("N") - F.col("fp") + F.col("neg") * 0.5)).alias("_s"),
         F.first("P").alias("P"),
@@ -94,6 +89,24 @@ def auc(df: DataFrame, score: str = "score", label: str = "label", groups: Seque
     )
 
 
+def roc_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """(point, threshold, fpr, tpr): (0, 0) first, one point per distinct score
+    in descending order, then (1, 1) again at the end."""
+    return roc_from_curve(curve_counts(df, score, label), score)
+
+
+def pr_curve(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
+    """(point, threshold, recall, precision): point 0 has recall 0 and the
+    precision of point 1, then one point per distinct score, descending."""
+    return pr_from_curve(curve_counts(df, score, label), score)
+
+
+def auc(df: DataFrame, score: str = "score", label: str = "label", groups: Sequence[str] = ()) -> DataFrame:
+    """Area under the ROC curve per group, exact (no binning); null when a
+    group lacks one of the labels."""
+    return auc_from_curve(curve_counts(df, score, label, groups), groups)
+
+
 def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "prediction",
                      groups: Sequence[str] = ()) -> DataFrame:
     """Per group: rows, rows per label, rows per predicted class, and hits.

@@ -153,19 +153,25 @@ def run_text_classifier(spark: SparkSession, base: str, out: str, lang: str | No
     model = txm.fit_logistic(train, vocab, "tokens", "class", max_iter, reg)
     model.write().overwrite().save(f"{out}/model")
 
-    train_scored = txm.score_logistic(model, train.select("tweet_id", "class", "tokens")).select(
-        F.col("probability").alias("score"), F.col("class").alias("label"))
-    test_scored = txm.score_logistic(model, ok.where(F.col("split") == "test").select("tweet_id", "class", "tokens")) \
-        .select(F.col("probability").alias("score"), F.col("class").alias("label"))
-    ev.roc_curve(train_scored).write.mode("overwrite").parquet(f"{out}/roc")
-    ev.pr_curve(train_scored).write.mode("overwrite").parquet(f"{out}/pr")
+    # Score every row once; curves and AUCs of both sides come from one
+    # checkpointed table of per-threshold counts.
+    both = (txm.score_logistic(model, train.select("class", "tokens").withColumn("side", F.lit("train")))
+            .unionByName(txm.score_logistic(model, ok.where(F.col("split") == "test")
+                                            .select("class", "tokens").withColumn("side", F.lit("test"))))
+            .select("side", F.col("probability").alias("score"), F.col("class").alias("label")))
+    curve = ev.curve_counts(both, groups=["side"]).checkpoint(eager=True)
+    train_curve = curve.where(F.col("side") == "train")
+    ev.roc_from_curve(train_curve).write.mode("overwrite").parquet(f"{out}/roc")
+    ev.pr_from_curve(train_curve).write.mode("overwrite").parquet(f"{out}/pr")
 
     counts = p.agg(F.count(F.lit(1)).alias("posts"),
                    F.count_if(F.col("class").isNull() | F.col("text").isNull()).alias("no_class")).first()
-    auc_train = ev.auc(train_scored).first()["auc"]
-    auc_test = ev.auc(test_scored).first()["auc"]
+    aucs = {r["side"]: r["auc"] for r in ev.auc_from_curve(curve, ["side"]).collect()}
+    sizes = {r["side"]: r["n"] for r in curve.groupBy("side").agg(F.sum(F.col("pos") + F.col("neg")).alias("n"))
+             .collect()}
     metrics = spark.createDataFrame(
-        [(counts["posts"], counts["no_class"], train.count(), test_scored.count(), auc_train, auc_test)],
+        [(counts["posts"], counts["no_class"], sizes.get("train", 0), sizes.get("test", 0),
+          aucs.get("train"), aucs.get("test"))],
         "posts bigint, no_class bigint, train_rows bigint, test_rows bigint, auc_train double, auc_test double")
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
