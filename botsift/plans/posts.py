@@ -273,3 +273,47 @@ TRAIN_TEST_SPLIT_SQL = f"""
 SELECT tweet_id, CASE WHEN {_d.keyed_u('tweet_id', 'split')} < 0.7 THEN 'train' ELSE 'test' END AS split
 FROM (SELECT DISTINCT tweet_id FROM tweets)
 """
+
+
+def row_count(spark: SparkSession, base: str, seed: int = 100, w: float = 0.7) -> DataFrame:
+    """Row counts of the tables and of the post sets the models use."""
+    t = tweets(spark, base).agg(F.count(F.lit(1)).alias("n")).select(F.lit("collected_rows").alias("name"), "n")
+    side = sampling.split_side("tweet_id", w, seed, "split")
+    p = classed_posts(spark, base, "text").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count_if(F.col("class").isNotNull()).alias("posts_with_class"),
+        F.count_if(F.col("class").isNotNull() & F.col("text").isNotNull() & (side == "train")).alias("train_posts"),
+        F.count_if(F.col("class").isNotNull() & F.col("text").isNotNull() & (side == "test")).alias("test_posts"))
+    u = users(spark, base).agg(F.count(F.lit(1)).alias("users"),
+                               F.count_if(F.col("label").isin(0, 1)).alias("labelled_users"))
+    names = ["posts", "posts_with_class", "train_posts", "test_posts"]
+    p_long = p.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("n")) for c in names])))
+    u_long = u.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("n"))
+                                         for c in ("users", "labelled_users")])))
+    return t.unionByName(p_long).unionByName(u_long).select("name", F.col("n").alias("rows"))
+
+
+def project_columns(spark: SparkSession, base: str, columns: Sequence[str] = ("text", "label"),
+                    renames: dict | None = None) -> DataFrame:
+    """Latest posts reduced to ``columns`` (renamed per ``renames``), keyed by tweet_id.
+
+    Only the chosen columns are read from storage.
+    """
+    renames = renames or {}
+    p = posts(spark, base, *columns)
+    return p.select("tweet_id", *[F.col(c).alias(renames.get(c, c)) for c in columns])
+
+
+ROW_COUNT_SQL = f"""
+WITH p AS (SELECT {_d.class_of()} AS class, text, {_d.keyed_u('tweet_id', 'split')} < 0.7 AS is_train
+           FROM {_d.LATEST})
+SELECT 'collected_rows' AS name, count(*) AS rows FROM tweets
+UNION ALL SELECT 'posts', count(*) FROM p
+UNION ALL SELECT 'posts_with_class', count(*) FILTER (WHERE class IS NOT NULL) FROM p
+UNION ALL SELECT 'train_posts', count(*) FILTER (WHERE class IS NOT NULL AND text IS NOT NULL AND is_train) FROM p
+UNION ALL SELECT 'test_posts', count(*) FILTER (WHERE class IS NOT NULL AND text IS NOT NULL AND NOT is_train) FROM p
+UNION ALL SELECT 'users', count(*) FROM users
+UNION ALL SELECT 'labelled_users', count(*) FILTER (WHERE label IN (0, 1)) FROM users
+"""
+
+PROJECT_COLUMNS_SQL = f"SELECT tweet_id, text, label FROM {_d.LATEST}"

@@ -144,7 +144,8 @@ def assemble_features(spark: SparkSession, base: str, column: str = "lang") -> D
     """Counters then one-hot category in one sparse vector, in long form."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-    from pyspark.ml.functions import vector_to_array
+
+    from botsift.operators.terms import vector_entries
 
     u = users(spark, base).select("user_id", *COUNTERS, column).na.drop(subset=[*COUNTERS, column])
     pipe = Pipeline(stages=[
@@ -153,9 +154,7 @@ def assemble_features(spark: SparkSession, base: str, column: str = "lang") -> D
         VectorAssembler(inputCols=[*COUNTERS, "_ohe"], outputCol="features"),
     ])
     v = pipe.fit(u).transform(u)
-    # The vector width is 5 counters + (categories - 1): bounded by the category count.
-    cells = v.select("user_id", F.posexplode(vector_to_array("features")).alias("slot", "value"))
-    return cells.where(F.col("value") != 0).select("user_id", F.col("slot").cast("int"), "value")
+    return vector_entries(v, "features", ["user_id"], "slot", "value")
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------------

@@ -231,14 +231,12 @@ def tfidf(spark: SparkSession, base: str) -> DataFrame:
 def hashing_tf(spark: SparkSession, base: str, buckets: int = 20) -> DataFrame:
     """Hashed term counts per post (Spark ML ``HashingTF``, MurmurHash3 seed 42)."""
     from pyspark.ml.feature import HashingTF
-    from pyspark.ml.functions import vector_to_array
 
     p = posts(spark, base, "text").where(F.col("text").isNotNull()).select(
         "tweet_id", tx.tokens_simple("text").alias("tokens"))
     vec = HashingTF(inputCol="tokens", outputCol="v", numFeatures=buckets).transform(p)
-    # ``buckets`` entries per post at most; the dense form is bounded by that parameter.
-    cells = vec.select("tweet_id", F.posexplode(vector_to_array("v")).alias("bucket", "tf"))
-    return cells.where(F.col("tf") > 0).select("tweet_id", F.col("bucket").cast("int"), F.col("tf").cast("bigint"))
+    cells = tm.vector_entries(vec, "v", ["tweet_id"], "bucket", "tf")
+    return cells.select("tweet_id", "bucket", F.col("tf").cast("bigint"))
 
 
 # Reference SQL (DuckDB) ---------------------------------------------------------

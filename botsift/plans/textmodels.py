@@ -323,3 +323,39 @@ vocab AS (SELECT term, CAST(row_number() OVER (ORDER BY tf DESC, term) - 1 AS IN
           GROUP BY term HAVING count(*) >= 5 ORDER BY tf DESC, term LIMIT 10000))
 SELECT ct.tweet_id, ct.split, vocab.idx, ct.count FROM ct JOIN vocab USING (term)
 """
+
+
+def text_pipeline(spark: SparkSession, base: str, min_df: int = 5, size: int = 10_000,
+                  model_dir: str | None = None) -> DataFrame:
+    """The text featurizer as one Spark ML pipeline, fitted on training posts.
+
+    Stages: white-space ``RegexTokenizer``, case-insensitive
+    ``StopWordsRemover`` with the stop list, and ``StableVocabulary``.  The
+    fitted ``PipelineModel`` is saved for scoring; every post with a text is
+    returned as sparse term counts (tweet_id, split, idx, count).
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import RegexTokenizer, StopWordsRemover
+
+    from botsift.operators.mlstages import StableVocabulary
+
+    stops = stop_list(spark, base)
+    if not stops.inline:
+        raise ValueError("the stop list is too long to hold in a StopWordsRemover")
+    p = posts_with_split(spark, base).where(F.col("text").isNotNull())
+    pipe = Pipeline(stages=[
+        RegexTokenizer(inputCol="text", outputCol="words", pattern="\\s+", gaps=True, toLowercase=True),
+        StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=stops.words, caseSensitive=False),
+        StableVocabulary(inputCol="filtered", outputCol="features", minDF=min_df, vocabSize=size),
+    ])
+    model = pipe.fit(p.where(F.col("split") == "train"))
+    model.write().overwrite().save(model_dir or _location(spark, "text_pipeline", base) + "/model")
+    out = tm.vector_entries(model.transform(p), "features", ["tweet_id", "split"], "idx", "count")
+    return out.select("tweet_id", "split", "idx", F.col("count").cast("bigint"))
+
+
+def posts_with_split(spark: SparkSession, base: str, seed: int = 100, train_share: float = 0.7) -> DataFrame:
+    from botsift.plans.common import posts
+
+    return posts(spark, base, "text").withColumn(
+        "split", sampling.split_side("tweet_id", train_share, seed, "split"))

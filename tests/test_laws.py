@@ -116,3 +116,9 @@ def test_schema_features_skip_identifiers(spark, base):
     assert rows["created_at"].encoding == "timestamp" and rows["created_at"].slots == 2
     assert rows["profile_background_image_url"].encoding == "image_type"
     assert sum(r.importance for r in rows.values()) == pytest.approx(1.0)
+
+
+def test_ml_pipeline_equals_relational_features(spark, base):
+    a = textmodels.text_pipeline(spark, base)
+    b = textmodels.text_features(spark, base)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
