@@ -81,46 +81,28 @@ def run_daily_class_counts(spark: SparkSession, source: str, work: str, checkpoi
 
 def run_scoring(spark: SparkSession, source: str, model, sink: str, checkpoint: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score every post once, from its first row with text, with a fitted model.
+    """Score every post with a text once, with a fitted model.
 
     ``model`` maps a DataFrame with ``tweet_id`` and ``text`` to one with
-    ``tweet_id``, ``probability`` and ``prediction``.  Each micro-batch writes
-    its own folder ``batch_id=<n>`` (a replay rewrites the same folder), and
-    posts already scored in earlier batches are skipped.
+    ``tweet_id``, ``probability`` and ``prediction``.  The stream drops posts
+    already seen with Spark's stateful deduplication, whose state is
+    partitioned by ``tweet_id`` across executors and kept in the checkpoint,
+    so a post is scored once across batches and restarts.  Each micro-batch
+    writes its own folder ``batch_id=<n>``; a replayed batch rewrites it.
     """
-    from botsift.operators.dedup import first_rows
-
-    stream = post_stream(spark, source, max_files_per_trigger).select("tweet_id", "text", "ingested_at")
+    stream = (post_stream(spark, source, max_files_per_trigger)
+              .where(F.col("text").isNotNull())
+              .select("tweet_id", "text")
+              .dropDuplicates(["tweet_id"]))
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        fresh = first_rows(batch.where(F.col("text").isNotNull()), "tweet_id", "ingested_at")
-        done = versioned_batches(s, sink, before=batch_id)
-        if done is not None:
-            fresh = fresh.join(done.select("tweet_id"), "tweet_id", "left_anti")
-        model(fresh).select("tweet_id", "probability", "prediction") \
+        model(batch).select("tweet_id", "probability", "prediction") \
             .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
     _run(stream, score, checkpoint, "score_tweets")
     return spark.read.parquet(sink).select("tweet_id", "probability", "prediction")
 
 
-def versioned_batches(spark: SparkSession, sink: str, before: int) -> DataFrame | None:
-    """Rows written by committed batches numbered below ``before``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(sink)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    paths = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if name.startswith("batch_id=") and name[9:].isdigit() and int(name[9:]) < before:
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                paths.append(st.getPath().toString())
-    return spark.read.parquet(*paths) if paths else None
-
-
 # Jobs over a table folder ---------------------------------------------------------
 
 def _work(spark: SparkSession, job: str) -> str:

@@ -183,3 +183,22 @@ def test_balance_keeps_every_minority_row(spark):
     assert minority.select("copy").distinct().collect()[0][0] == 1
     with pytest.raises(ValueError):
         sampling.balance_classes(df.where("class = 0"), "tweet_id", "class")
+
+
+def test_stream_scoring_scores_each_post_once_across_restarts(spark):
+    import shutil
+
+    base = fresh("stream-")
+    staged = _split_files(spark, base, STREAM_ROWS, 3, "staged")
+    folder = base + "/arrivals"
+    os.makedirs(folder)
+
+    def model(df):
+        return df.select("tweet_id", F.length("text").cast("double").alias("probability"),
+                         F.lit(1).alias("prediction"))
+
+    for i in range(3):
+        shutil.copy(f"{staged}/part-{i}.parquet", f"{folder}/part-{i}.parquet")
+        out = jobs.run_scoring(spark, folder, model, base + "/scores", base + "/ckpt")
+    ids = [r.tweet_id for r in out.collect()]
+    assert sorted(ids) == [1, 2, 4, 5, 6, 7]  # post 3 has no text
