@@ -1,21 +1,30 @@
 """A keyed Parquet table replaced atomically, version by version.
 
-Each write goes to a new folder ``<root>/v=<n>``; Spark's job commit leaves a
-``_SUCCESS`` marker only when every task has finished.  Readers take the
-highest committed version, so a write that stops part-way is never seen and
-the table is always either the old or the new version, never a mix.  A
-re-run writes the next version again; merges here are idempotent, so
-applying the same batch twice yields the same rows.
-
-Old versions are kept (readers may still use them); removing them is left
+Rows are laid out in blocks of the key (``key div block_size``); post ids
+grow with time, so a batch of new or re-collected posts touches few blocks.
+Each merge writes the touched blocks to a fresh data folder, then commits a
+new version: a small manifest table ``<root>/v=<n>`` listing, per block, the
+folder holding its rows.  Spark's job commit leaves ``_SUCCESS`` only when
+every task has finished, and readers take the highest committed manifest,
+so a merge that stops part-way is never seen: the table is the old or the
+new version, never a mix.  Merges are idempotent, so re-applying a batch
+yields the same rows.
+
+Old versions and unreferenced data folders are kept; removing them is left
 to the table's owner.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# About 18 hours of time-ordered 64-bit post ids (milliseconds shifted by 22 bits).
+DEFAULT_BLOCK = 1 << 48
+_MANIFEST_DDL = "block bigint, path string"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -23,21 +32,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    """Version numbers under ``root`` whose write has committed."""
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(int(name[2:]))
-    return sorted(out)
-
-
 def all_versions(spark: SparkSession, root: str) -> list[int]:
     p, fs = _fs(spark, root)
     if not fs.exists(p):
@@ -47,27 +41,65 @@ def all_versions(spark: SparkSession, root: str) -> list[int]:
                   and st.getPath().getName()[2:].isdigit())
 
 
+def committed_versions(spark: SparkSession, root: str) -> list[int]:
+    """Version numbers under ``root`` whose manifest has committed."""
+    jvm = spark.sparkContext._jvm
+    _, fs = _fs(spark, root)
+    return [v for v in all_versions(spark, root)
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{root}/v={v:08d}/_SUCCESS"))]
+
+
 def current_path(spark: SparkSession, root: str) -> str | None:
+    """Folder of the current manifest, or None for an empty table."""
     v = committed_versions(spark, root)
     return f"{root}/v={v[-1]:08d}" if v else None
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+def manifest(spark: SparkSession, root: str) -> dict[int, str]:
+    """Block number -> data folder of the current version."""
     path = current_path(spark, root)
     if path is None:
+        return {}
+    # one row per block of the key range: table metadata, not table rows
+    return {r["block"]: r["path"] for r in spark.read.schema(_MANIFEST_DDL).parquet(path).collect()}
+
+
+def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    paths = sorted(set(manifest(spark, root).values()))
+    if not paths:
         return None
     r = spark.read
     if schema is not None:
         r = r.schema(schema)
-    return r.parquet(path)
+    return r.parquet(*paths)
+
+
+def _commit(spark: SparkSession, root: str, blocks: dict[int, str]) -> None:
+    nxt = max(all_versions(spark, root), default=0) + 1
+    rows = sorted(blocks.items())
+    spark.createDataFrame(rows, _MANIFEST_DDL).coalesce(1).write.mode("overwrite").parquet(f"{root}/v={nxt:08d}")
+
+
+def _block(key: str | None, block_size: int):
+    if key is None:
+        return F.lit(0).cast("bigint")
+    return F.floor(F.col(key) / F.lit(block_size)).cast("bigint")
+
+
+def _write_blocks(df: DataFrame, root: str, key: str | None, block_size: int) -> dict[int, str]:
+    """Write ``df`` split by block into a fresh data folder; returns block -> folder."""
+    folder = f"{root}/data/{uuid.uuid4().hex}"
+    with_block = df.withColumn("_block", _block(key, block_size))
+    with_block.write.mode("overwrite").partitionBy("_block").parquet(folder)
+    blocks = [r[0] for r in with_block.select("_block").distinct().collect()]
+    return {b: f"{folder}/_block={b}" for b in blocks}
 
 
-def write_version(spark: SparkSession, root: str, df: DataFrame) -> str:
-    """Write ``df`` as the next version and return its folder."""
-    nxt = (max(all_versions(spark, root), default=0)) + 1
-    path = f"{root}/v={nxt:08d}"
-    df.write.mode("overwrite").parquet(path)
-    return path
+def write_version(spark: SparkSession, root: str, df: DataFrame, key: str | None = "tweet_id",
+                  block_size: int = DEFAULT_BLOCK) -> str:
+    """Replace the whole table with ``df`` as the next version (``key`` None: one block)."""
+    _commit(spark, root, _write_blocks(df, root, key, block_size))
+    return current_path(spark, root)
 
 
 def newest_per_key(df: DataFrame, key: str, order: str, newest: bool = True) -> DataFrame:
@@ -77,16 +109,22 @@ def newest_per_key(df: DataFrame, key: str, order: str, newest: bool = True) ->
 
 
 def merge_keyed(spark: SparkSession, root: str, batch: DataFrame, key: str = "tweet_id",
-                order: str = "ingested_at", newest: bool = True) -> DataFrame:
+                order: str = "ingested_at", newest: bool = True, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Merge ``batch`` into the table at ``root``: per key, the row with the
     greatest (or least) ``order`` wins; new keys are inserted, none deleted.
 
-    Returns the new committed version.  Idempotent: merging the same batch
-    again gives the same rows.
+    Only the blocks the batch touches are read and rewritten.  Returns the
+    new committed version.  Idempotent: merging the same batch again gives
+    the same rows.
     """
     cols = batch.columns
-    old = read_current(spark, root, batch.schema)
-    union = batch if old is None else old.select(*cols).unionByName(batch.select(*cols))
-    merged = newest_per_key(union, key, order, newest)
-    path = write_version(spark, root, merged)
-    return spark.read.schema(batch.schema).parquet(path)
+    blocks = manifest(spark, root)
+    touched = [r[0] for r in batch.select(_block(key, block_size)).distinct().collect()]
+    old_paths = sorted({blocks[b] for b in touched if b in blocks})
+    union = batch.select(*cols)
+    if old_paths:
+        union = spark.read.schema(batch.schema).parquet(*old_paths).select(*cols).unionByName(union)
+    rewritten = _write_blocks(newest_per_key(union, key, order, newest), root, key, block_size)
+    blocks.update(rewritten)
+    _commit(spark, root, blocks)
+    return read_current(spark, root, batch.schema)

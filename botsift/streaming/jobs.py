@@ -73,7 +73,7 @@ def run_daily_class_counts(spark: SparkSession, source: str, work: str, checkpoi
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         firsts = versioned.merge_keyed(s, f"{work}/first_rows", batch, "tweet_id", "ingested_at", newest=False)
-        versioned.write_version(s, f"{work}/counts", daily_class_counts(firsts))
+        versioned.write_version(s, f"{work}/counts", daily_class_counts(firsts), key=None)
 
     _run(stream, merge, checkpoint, "daily_class_counts")
     return versioned.read_current(spark, f"{work}/counts")

@@ -202,3 +202,15 @@ def test_stream_scoring_scores_each_post_once_across_restarts(spark):
         out = jobs.run_scoring(spark, folder, model, base + "/scores", base + "/ckpt")
     ids = [r.tweet_id for r in out.collect()]
     assert sorted(ids) == [1, 2, 4, 5, 6, 7]  # post 3 has no text
+
+
+def test_merge_rewrites_only_touched_blocks(spark):
+    root = fresh("table-") + "/t"
+    versioned.write_version(spark, root, _posts(spark, [(1, ts(1), 1), (15, ts(1), 1), (25, ts(1), 1)]),
+                            block_size=10)
+    before = versioned.manifest(spark, root)
+    merged = versioned.merge_keyed(spark, root, _posts(spark, [(16, ts(2), 2), (15, ts(3), 3)]), block_size=10)
+    after = versioned.manifest(spark, root)
+    assert sorted(before) == [0, 1, 2] and after[0] == before[0] and after[2] == before[2]
+    assert after[1] != before[1]
+    assert sorted((r.tweet_id, r.n) for r in merged.collect()) == [(1, 1), (15, 3), (16, 2), (25, 1)]
