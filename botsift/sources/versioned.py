@@ -108,6 +108,20 @@ def newest_per_key(df: DataFrame, key: str, order: str, newest: bool = True) ->
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def replace_blocks(spark: SparkSession, root: str, df: DataFrame, blocks: list[int], block_col: str) -> DataFrame:
+    """Replace the rows of ``blocks`` with ``df`` (whose ``block_col`` holds the
+    block number) and commit; other blocks keep their folders."""
+    current = manifest(spark, root)
+    folder = f"{root}/data/{uuid.uuid4().hex}"
+    df.write.mode("overwrite").partitionBy(block_col).parquet(folder)
+    for b in blocks:
+        current.pop(b, None)
+    written = [r[0] for r in df.select(block_col).distinct().collect()]
+    current.update({b: f"{folder}/{block_col}={b}" for b in written})
+    _commit(spark, root, current)
+    return read_current(spark, root, df.drop(block_col).schema)
+
+
 def merge_keyed(spark: SparkSession, root: str, batch: DataFrame, key: str = "tweet_id",
                 order: str = "ingested_at", newest: bool = True, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Merge ``batch`` into the table at ``root``: per key, the row with the

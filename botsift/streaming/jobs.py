@@ -53,11 +53,11 @@ def run_upsert(spark: SparkSession, source: str, table_root: str, checkpoint: st
 FIRST_COLUMNS = ["tweet_id", "created_at", "ingested_at", "label"]
 
 
-def daily_class_counts(first_rows: DataFrame, late_after_days: int = 2) -> DataFrame:
+def daily_class_counts(first_rows: DataFrame, late_after_days: int = 2, group_by: list[str] | None = None) -> DataFrame:
     """Posts per UTC day of writing and class, and how many arrived late."""
     f = first_rows.where(F.col("created_at").isNotNull())
     late = F.col("ingested_at") > F.col("created_at") + F.expr(f"INTERVAL {late_after_days} DAYS")
-    return f.groupBy(date_utc("created_at").alias("day"), post_class("label").alias("class")).agg(
+    return f.groupBy(*(group_by or []), date_utc("created_at").alias("day"), post_class("label").alias("class")).agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(late).alias("late_posts"))
 
 
@@ -65,18 +65,30 @@ def run_daily_class_counts(spark: SparkSession, source: str, work: str, checkpoi
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Running distinct posts per day and class, each post counted by its first row.
 
-    The first row of every post (least ``ingested_at``) is kept in a versioned
-    table; after each batch the counts are rebuilt from it as a new version.
+    The first row of every post (least ``ingested_at``) is kept in a table laid
+    out by tweet_id block.  After each micro-batch only the blocks it touched
+    are recounted: partial counts per (block, day, class) are replaced for
+    those blocks, and the result sums the partial counts over blocks.
     """
     stream = post_stream(spark, source, max_files_per_trigger).select(*FIRST_COLUMNS)
+    block_size = versioned.DEFAULT_BLOCK
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        firsts = versioned.merge_keyed(s, f"{work}/first_rows", batch, "tweet_id", "ingested_at", newest=False)
-        versioned.write_version(s, f"{work}/counts", daily_class_counts(firsts), key=None)
+        block = F.floor(F.col("tweet_id") / F.lit(block_size)).cast("bigint")
+        touched = [r[0] for r in batch.select(block).distinct().collect()]
+        firsts = versioned.merge_keyed(s, f"{work}/first_rows", batch, "tweet_id", "ingested_at", newest=False,
+                                       block_size=block_size)
+        fresh = firsts.withColumn("block", block).where(F.col("block").isin(touched))
+        partial = daily_class_counts(fresh, group_by=["block"])
+        versioned.replace_blocks(s, f"{work}/partial_counts", partial, touched, "block")
 
     _run(stream, merge, checkpoint, "daily_class_counts")
-    return versioned.read_current(spark, f"{work}/counts")
+    partial = versioned.read_current(spark, f"{work}/partial_counts")
+    if partial is None:
+        return spark.createDataFrame([], "day date, class int, posts bigint, late_posts bigint")
+    return partial.groupBy("day", "class").agg(F.sum("posts").cast("bigint").alias("posts"),
+                                               F.sum("late_posts").cast("bigint").alias("late_posts"))
 
 
 def run_scoring(spark: SparkSession, source: str, model, sink: str, checkpoint: str,

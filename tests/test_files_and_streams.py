@@ -214,3 +214,12 @@ def test_merge_rewrites_only_touched_blocks(spark):
     assert sorted(before) == [0, 1, 2] and after[0] == before[0] and after[2] == before[2]
     assert after[1] != before[1]
     assert sorted((r.tweet_id, r.n) for r in merged.collect()) == [(1, 1), (15, 3), (16, 2), (25, 1)]
+
+
+def test_daily_counts_with_small_blocks_match_one_pass(spark, monkeypatch):
+    base = fresh("stream-")
+    folder = _split_files(spark, base, STREAM_ROWS, 3)
+    whole = jobs.run_daily_class_counts(spark, folder, base + "/w1", base + "/c1")
+    monkeypatch.setattr(versioned, "DEFAULT_BLOCK", 2)  # many blocks, each batch touching a few
+    blocked = jobs.run_daily_class_counts(spark, folder, base + "/w2", base + "/c2", max_files_per_trigger=1)
+    assert sorted(whole.collect()) == sorted(blocked.collect())
