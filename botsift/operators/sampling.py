@@ -51,21 +51,33 @@ def class_counts(df: DataFrame, class_col: str = "class") -> dict:
 
 
 def balance_classes(df: DataFrame, key: str, class_col: str = "class", seed: int = 100,
-                    tag: str = "balance", copy_col: str = "copy") -> DataFrame:
-    """Keep every minority row once; resample the majority with replacement.
-
-    The minority class is the one with fewer rows (ties: class 1).  Majority
-    rows appear Poisson(f) times with f = minority rows / all rows, rows
-    without a class included in the denominator.  Rows without a class are
-    not returned.  Fails when fewer than two classes are present.
+                    tag: str = "balance", copy_col: str = "copy", rate: str | float = "share",
+                    replace: bool = True) -> DataFrame:
+    """Keep every minority row once; resample the majority.
+
+    The minority class is the one with fewer rows (ties: class 1).  Each
+    majority row is drawn at ``rate``: ``"share"`` is minority rows / all
+    rows (rows without a class included), ``"equal"`` is minority / majority
+    (classes of about equal size), or a number.  With ``replace`` a row
+    appears Poisson(rate) times (copies numbered from 1); without, it is kept
+    once with probability ``rate``.  Rows without a class are not returned.
+    Fails when fewer than two classes are present.
     """
     counts = class_counts(df, class_col)
     n0, n1 = counts.get(0, 0), counts.get(1, 0)
     if n0 == 0 or n1 == 0:
         raise ValueError(f"balancing needs both classes; found {n0} rows of class 0 and {n1} of class 1")
-    total = sum(counts.values())
     minority = 1 if n1 <= n0 else 0
-    f = min(n0, n1) / total
+    if rate == "share":
+        f = min(n0, n1) / sum(counts.values())
+    elif rate == "equal":
+        f = min(n0, n1) / max(n0, n1)
+    else:
+        f = float(rate)
     minority_rows = df.where(F.col(class_col) == minority).withColumn(copy_col, F.lit(1))
-    majority_rows = poisson_copies(df.where(F.col(class_col) == 1 - minority), key, f, seed, tag, copy_col)
+    majority = df.where(F.col(class_col) == 1 - minority)
+    if replace:
+        majority_rows = poisson_copies(majority, key, f, seed, tag, copy_col)
+    else:
+        majority_rows = sample_fraction(majority, key, min(f, 1.0), seed, tag).withColumn(copy_col, F.lit(1))
     return minority_rows.unionByName(majority_rows)

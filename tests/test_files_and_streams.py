@@ -223,3 +223,13 @@ def test_daily_counts_with_small_blocks_match_one_pass(spark, monkeypatch):
     monkeypatch.setattr(versioned, "DEFAULT_BLOCK", 2)  # many blocks, each batch touching a few
     blocked = jobs.run_daily_class_counts(spark, folder, base + "/w2", base + "/c2", max_files_per_trigger=1)
     assert sorted(whole.collect()) == sorted(blocked.collect())
+
+
+def test_balance_rates(spark):
+    rows = [(i, 1 if i % 4 == 0 else 0) for i in range(4000)]
+    df = spark.createDataFrame(rows, "tweet_id bigint, class int")
+    equal = sampling.balance_classes(df, "tweet_id", "class", rate="equal", replace=False)
+    n = {r["class"]: r["count"] for r in equal.groupBy("class").count().collect()}
+    assert n[1] == 1000 and 850 < n[0] < 1150
+    fixed = sampling.balance_classes(df, "tweet_id", "class", rate=0.5)
+    assert fixed.where("class = 0").count() > 1300
