@@ -33,9 +33,10 @@ def _boundaries(df: DataFrame, value: str, buckets: int) -> list:
     distinct_vals = df.select(value).where(F.col(value).isNotNull())
     if dict(df.dtypes)[value] in ("double", "float"):
         distinct_vals = distinct_vals.where(~F.isnan(F.col(value)))
-    # A hash order gives the same pseudo-random sample on every run.
+    # A hash order gives the same pseudo-random sample on every run; the
+    # top-k is taken per partition first, so no full shuffle is needed.
     sample = (
-        distinct_vals.distinct()
+        distinct_vals
         .orderBy(F.xxhash64(F.col(value)), F.col(value))
         .limit(buckets * _SAMPLE_PER_BUCKET)
         .collect()
