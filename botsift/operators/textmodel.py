@@ -121,10 +121,15 @@ def fit_naive_bayes(train_counts: DataFrame, train_posts: DataFrame, vocab: Voca
         F.col(class_col).cast("int").alias("class"), "term",
         F.log((F.col("n_ct") + smoothing) / (F.col("n_c") + smoothing * v)).alias("log_likelihood"),
         prior_col.alias("log_prior"))
+    return naive_bayes_from_table(likelihood, priors[1] - priors[0])
+
+
+def naive_bayes_from_table(likelihood: DataFrame, prior_delta: float) -> NaiveBayes:
+    """The model from its (class, term, log_likelihood, log_prior) table."""
     log_ratio = likelihood.groupBy("term").agg(
         (F.sum(F.when(F.col("class") == 1, F.col("log_likelihood")))
          - F.sum(F.when(F.col("class") == 0, F.col("log_likelihood")))).alias("delta"))
-    return NaiveBayes(likelihood, log_ratio, priors[1] - priors[0])
+    return NaiveBayes(likelihood, log_ratio, prior_delta)
 
 
 def score_naive_bayes(nb: NaiveBayes, posts: DataFrame, counts: DataFrame, key: str = "tweet_id") -> DataFrame:

@@ -44,7 +44,9 @@ def usable(p: DataFrame) -> DataFrame:
 
 
 def _fit_logistic(spark: SparkSession, base: str, min_df: int, size: int, max_iter: int, reg: float):
-    p = prepared_posts(spark, base)
+    # Prepared posts feed the vocabulary, the fit and the scoring: cut the
+    # lineage once instead of deduplicating and tokenizing three times.
+    p = prepared_posts(spark, base).checkpoint(eager=True)
     train = usable(p).where(F.col("split") == "train")
     vocab = txm.fit_vocabulary(train, ["tweet_id"], F.col("tokens"), stop_list(spark, base), min_df, size)
     model = txm.fit_logistic(train, vocab, "tokens", "class", max_iter, reg)
@@ -107,7 +109,7 @@ def logreg_coefficients(spark: SparkSession, base: str, min_df: int = 5, size: i
 
 
 def _naive_bayes(spark: SparkSession, base: str, min_df: int, size: int):
-    p = usable(prepared_posts(spark, base))
+    p = usable(prepared_posts(spark, base)).checkpoint(eager=True)
     stops = stop_list(spark, base)
     train = p.where(F.col("split") == "train")
     vocab = txm.fit_vocabulary(train, ["tweet_id"], F.col("tokens"), stops, min_df, size)
@@ -241,6 +243,7 @@ def run_count_naive_bayes(spark: SparkSession, base: str, out: str, seed: int =
     counts = tm.term_counts(ok, "tweet_id", F.col("tokens"), keep=["class", "split"])
     nb = txm.fit_naive_bayes(counts.where(F.col("split") == "train"), train, vocab)
     nb.likelihood.write.mode("overwrite").parquet(f"{out}/model/likelihood")
+    nb = txm.naive_bayes_from_table(spark.read.parquet(f"{out}/model/likelihood"), nb.prior_delta)
     test = ok.where(F.col("split") == "test")
     scored = txm.score_naive_bayes(nb, test, counts.where(F.col("split") == "test")).join(
         test.select("tweet_id", F.col("class").alias("label")), "tweet_id")
