@@ -122,3 +122,11 @@ def test_ml_pipeline_equals_relational_features(spark, base):
     a = textmodels.text_pipeline(spark, base)
     b = textmodels.text_features(spark, base)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_no_term_seen_only_in_test_posts_is_indexed(spark, base):
+    feats = textmodels.text_features(spark, base)
+    train_idx = feats.where("split = 'train'").select("idx").distinct()
+    assert feats.select("idx").distinct().exceptAll(train_idx).count() == 0
+    n = feats.select("idx").distinct().count()
+    assert feats.agg(F.max("idx")).first()[0] == n - 1
