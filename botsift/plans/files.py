@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,11 +10,8 @@ from botsift.functions import text as tx
 from botsift.plans import duck as _d
 from botsift.plans.common import posts, tweets
 from botsift.sources import csv
-from botsift.sources.tables import shared_dir
-
+from botsift.sources.tables import job_dir
 
-def _location(spark: SparkSession, job: str, base: str) -> str:
-    return f"{shared_dir(spark)}/botsift/{job}/{hashlib.sha1(base.encode()).hexdigest()[:12]}"
 
 
 SINK_SCHEMA = T.StructType([
@@ -33,7 +28,7 @@ def export_posts_csv(df: DataFrame, path: str) -> None:
 
 def csv_sink(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """All collected rows written as CSV, then read back under their schema."""
-    target = out or _location(spark, "csv_sink", base) + "/csv"
+    target = out or job_dir(spark, "csv_sink", base) + "/csv"
     rows = tweets(spark, base).select(*SINK_SCHEMA.fieldNames())
     export_posts_csv(rows, target)
     return csv.read_csv(spark, target, SINK_SCHEMA)
@@ -58,7 +53,7 @@ def clean_posts(p: DataFrame) -> DataFrame:
 def clean_tweets_export(spark: SparkSession, base: str, lang: str = "it", out: str | None = None) -> DataFrame:
     """Cleaned posts of one language with word, '#' and '@' counts, exported as
     headered CSV (no index column, spaces kept) and read back."""
-    target = out or _location(spark, f"clean_tweets_export_{lang}", base) + "/csv"
+    target = out or job_dir(spark, f"clean_tweets_export_{lang}", base) + "/csv"
     p = posts(spark, base, "text", "label", "lang").where(F.col("lang") == lang)
     csv.write_csv(clean_posts(p), target)
     return csv.read_csv(spark, target, EXPORT_SCHEMA)

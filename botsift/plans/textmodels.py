@@ -9,8 +9,6 @@ the split and results do not depend on partitioning.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ from botsift.operators import terms as tm
 from botsift.operators import textmodel as txm
 from botsift.plans import duck as _d
 from botsift.plans.common import classed_posts, stop_list
-from botsift.sources.tables import shared_dir
+from botsift.sources.tables import job_dir
 
 
 def prepared_posts(spark: SparkSession, base: str, lang: str | None = None, seed: int = 100,
@@ -53,11 +51,6 @@ def _fit_logistic(spark: SparkSession, base: str, min_df: int, size: int, max_it
     return p, vocab, model
 
 
-def _location(spark: SparkSession, job: str, base: str) -> str:
-    """A stable output folder per job and input, under the shared folder."""
-    digest = hashlib.sha1(base.encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/botsift/{job}/{digest}"
-
 
 def text_features(spark: SparkSession, base: str, min_df: int = 5, size: int = 10_000,
                   model_dir: str | None = None) -> DataFrame:
@@ -72,7 +65,7 @@ def text_features(spark: SparkSession, base: str, min_df: int = 5, size: int = 1
     stops = stop_list(spark, base)
     train = p.where(F.col("split") == "train")
     vocab = txm.fit_vocabulary(train, ["tweet_id"], F.col("tokens"), stops, min_df, size)
-    target = model_dir or _location(spark, "text_features", base) + "/vocabulary"
+    target = model_dir or job_dir(spark, "text_features", base) + "/vocabulary"
     CountVectorizerModel.from_vocabulary(vocab.terms, inputCol="tokens", outputCol="features") \
         .write().overwrite().save(target)
     counts = tm.term_counts(p, "tweet_id", F.col("tokens"), keep=["split"])
@@ -84,7 +77,7 @@ def logreg_fit(spark: SparkSession, base: str, min_df: int = 5, size: int = 10_0
                reg: float = 0.001, model_dir: str | None = None) -> DataFrame:
     """Weight per vocabulary term and the intercept (term null); the model is saved."""
     _, vocab, model = _fit_logistic(spark, base, min_df, size, max_iter, reg)
-    model.write().overwrite().save(model_dir or _location(spark, "logreg_fit", base) + "/model")
+    model.write().overwrite().save(model_dir or job_dir(spark, "logreg_fit", base) + "/model")
     return txm.logistic_weights(spark, model, vocab)
 
 
@@ -181,12 +174,12 @@ def run_text_classifier(spark: SparkSession, base: str, out: str, lang: str | No
 
 def text_classifier_job(spark: SparkSession, base: str) -> DataFrame:
     """Logistic regression over posts of all languages, from raw posts to metrics."""
-    return run_text_classifier(spark, base, _location(spark, "text_classifier_job", base))
+    return run_text_classifier(spark, base, job_dir(spark, "text_classifier_job", base))
 
 
 def language_classifier_job(spark: SparkSession, base: str, lang: str = "it") -> DataFrame:
     """The same job within one language, filtered before anything is fitted."""
-    return run_text_classifier(spark, base, _location(spark, f"language_classifier_job_{lang}", base), lang=lang)
+    return run_text_classifier(spark, base, job_dir(spark, f"language_classifier_job_{lang}", base), lang=lang)
 
 
 def _classification_row(spark: SparkSession, dropped: int, train_rows: int, scored: DataFrame) -> DataFrame:
@@ -229,7 +222,7 @@ def run_tfidf_naive_bayes(spark: SparkSession, base: str, out: str, buckets: int
 
 def tfidf_naive_bayes_job(spark: SparkSession, base: str) -> DataFrame:
     """Hashed TF-IDF features and naive Bayes, evaluated on held-out posts."""
-    return run_tfidf_naive_bayes(spark, base, _location(spark, "tfidf_naive_bayes_job", base))
+    return run_tfidf_naive_bayes(spark, base, job_dir(spark, "tfidf_naive_bayes_job", base))
 
 
 def run_count_naive_bayes(spark: SparkSession, base: str, out: str, seed: int = 100, train_share: float = 0.7,
@@ -254,7 +247,7 @@ def run_count_naive_bayes(spark: SparkSession, base: str, out: str, seed: int =
 
 def count_naive_bayes_job(spark: SparkSession, base: str) -> DataFrame:
     """Count vectors and naive Bayes, evaluated on held-out posts."""
-    return run_count_naive_bayes(spark, base, _location(spark, "count_naive_bayes_job", base))
+    return run_count_naive_bayes(spark, base, job_dir(spark, "count_naive_bayes_job", base))
 
 
 def score_unlabelled_tweets(spark: SparkSession, base: str, out: str | None = None, min_df: int = 5,
@@ -262,7 +255,7 @@ def score_unlabelled_tweets(spark: SparkSession, base: str, out: str | None = No
     """Bot probability of every post without a usable label, from a model fitted
     on labelled training posts only; written as a table and returned."""
     p, _, model = _fit_logistic(spark, base, min_df, size, max_iter, reg)
-    target = out or _location(spark, "score_unlabelled_tweets", base)
+    target = out or job_dir(spark, "score_unlabelled_tweets", base)
     todo = p.where(F.col("class").isNull() & F.col("text").isNotNull()).select("tweet_id", "user_id", "tokens")
     scored = txm.score_logistic(model, todo).select("tweet_id", "user_id", "probability", "prediction")
     scored.write.mode("overwrite").parquet(f"{target}/scores")
@@ -352,7 +345,7 @@ def text_pipeline(spark: SparkSession, base: str, min_df: int = 5, size: int = 1
         StableVocabulary(inputCol="filtered", outputCol="features", minDF=min_df, vocabSize=size),
     ])
     model = pipe.fit(p.where(F.col("split") == "train"))
-    model.write().overwrite().save(model_dir or _location(spark, "text_pipeline", base) + "/model")
+    model.write().overwrite().save(model_dir or job_dir(spark, "text_pipeline", base) + "/model")
     out = tm.vector_entries(model.transform(p), "features", ["tweet_id", "split"], "idx", "count")
     return out.select("tweet_id", "split", "idx", F.col("count").cast("bigint"))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared folder for one run of ``job``."""
-    return f"{shared_dir(spark)}/botsift/{job}/{uuid.uuid4().hex}"
+def job_dir(spark: SparkSession, job: str, base: str) -> str:
+    """A stable folder under the shared folder for ``job`` over the tables at ``base``.
+
+    Re-running the job over the same tables replaces what it wrote there.
+    """
+    return f"{shared_dir(spark)}/botsift/{job}/{hashlib.sha1(base.encode()).hexdigest()[:12]}"
