@@ -9,6 +9,7 @@ from botsift.functions.profiles import follower_ratio, image_type, weekday_utc
 from botsift.operators.ordered import exact_percentile
 from botsift.plans import duck as _d
 from botsift.plans.common import posts, users
+from botsift.sources.tables import job_dir
 
 COUNTERS = ["statuses_count", "followers_count", "friends_count", "favourites_count", "listed_count"]
 
@@ -90,9 +91,8 @@ def engagement_by_class(spark: SparkSession, base: str) -> DataFrame:
         F.col("mean_retweets").cast("double"), F.col("mean_post_favorites").cast("double"))
 
 
-def profile_feature_table(spark: SparkSession, base: str) -> DataFrame:
-    """One clean feature row per account: ratio, age, weekday, background type."""
-    u = users(spark, base)
+def profile_features(u: DataFrame) -> DataFrame:
+    """One clean feature row per profile: ratio, age, weekday, background type."""
     age = F.floor((F.unix_micros(F.col("crawled_at")) - F.unix_micros(F.col("created_at"))) / F.lit(86_400_000_000))
     return u.select(
         "user_id", F.col("label").cast("int"), follower_ratio().alias("ratio"), age.cast("int").alias("age_days"),
@@ -100,6 +100,13 @@ def profile_feature_table(spark: SparkSession, base: str) -> DataFrame:
         F.col("favourites_count").alias("favourites"), F.col("listed_count").alias("listed"))
 
 
+def profile_feature_table(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Write the per-account feature table (for modelling and reports) and return it."""
+    target = out or job_dir(spark, "profile_feature_table", base) + "/table"
+    profile_features(users(spark, base)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def approx_ratio_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of friends per follower by class.
 
