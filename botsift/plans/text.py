@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift.functions import text as tx
+from botsift.operators import sampling
 from botsift.operators import terms as tm
 from botsift.plans import duck as _d
 from botsift.plans.common import classed_posts, posts, stop_list
@@ -77,10 +78,16 @@ def remove_stopwords(spark: SparkSession, base: str) -> DataFrame:
     return kept.select("tweet_id", (F.row_number().over(w) - 1).cast("int").alias("pos"), F.col("term").alias("token"))
 
 
-def _content_terms(spark: SparkSession, base: str, *columns: str, classed: bool = False) -> DataFrame:
-    """Exploded non-stop white-space tokens of the latest posts, one row per occurrence."""
+def _content_terms(spark: SparkSession, base: str, *columns: str, classed: bool = False,
+                   sample_posts: int | None = None) -> DataFrame:
+    """Exploded non-stop white-space tokens of the latest posts, one row per occurrence.
+
+    With ``sample_posts``, only that many posts, drawn by keyed random order.
+    """
     stops = stop_list(spark, base)
     p = classed_posts(spark, base, "text", *columns) if classed else posts(spark, base, "text", *columns)
+    if sample_posts is not None:
+        p = sampling.sample_n(p, "tweet_id", sample_posts, 100, "pick")
     keep = [*columns, *(["class"] if classed else [])]
     if stops.inline:
         return p.select("tweet_id", *keep, F.explode(stops.filter_array(tx.tokens_whitespace("text"))).alias("term"))
@@ -106,9 +113,11 @@ def top_terms_by_class(spark: SparkSession, base: str, k: int = 20) -> DataFrame
     return _top_terms(counts, ["lang", "class"], k).select("lang", "class", "rank", "term", "n")
 
 
-def word_frequencies(spark: SparkSession, base: str, k: int = 200) -> DataFrame:
-    """The table behind a word cloud of all posts: top ``k`` words, weight n / top n."""
-    counts = _content_terms(spark, base).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+def word_frequencies(spark: SparkSession, base: str, k: int = 200, sample_posts: int | None = None) -> DataFrame:
+    """The table behind a word cloud of all posts (or of ``sample_posts`` drawn
+    ones): top ``k`` words, weight n / top n."""
+    counts = _content_terms(spark, base, sample_posts=sample_posts).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("term")).limit(k)
     w = Window.orderBy(F.col("n").desc(), F.col("term"))  # at most k rows
     ranked = top.select(F.row_number().over(w).cast("int").alias("rank"), "term", "n")

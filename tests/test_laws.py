@@ -130,3 +130,11 @@ def test_no_term_seen_only_in_test_posts_is_indexed(spark, base):
     assert feats.select("idx").distinct().exceptAll(train_idx).count() == 0
     n = feats.select("idx").distinct().count()
     assert feats.agg(F.max("idx")).first()[0] == n - 1
+
+
+def test_word_cloud_of_a_sample_counts_only_sampled_posts(spark, base):
+    small = text.word_frequencies(spark, base, sample_posts=500)
+    whole = {r.term: r.n for r in text.word_frequencies(spark, base).collect()}
+    rows = small.collect()
+    assert rows and all(r.n <= whole.get(r.term, r.n) for r in rows)
+    assert sum(r.n for r in rows) < sum(whole.values())
