@@ -39,6 +39,28 @@ def post_counts(spark: SparkSession, base: str) -> DataFrame:
                            for c in ("words", "hashtags", "mentions", "tokens")])
 
 
+def word_count(spark: SparkSession, base: str) -> DataFrame:
+    """Words (runs of non-white-space characters) per post, from the raw text."""
+    return posts(spark, base, "text").select("tweet_id", tx.word_count("text").alias("words"))
+
+
+def hashtag_count(spark: SparkSession, base: str) -> DataFrame:
+    """'#' characters per post (not well-formed tags)."""
+    return posts(spark, base, "text").select("tweet_id", tx.char_count("text", "#").alias("hashtags"))
+
+
+def mention_count(spark: SparkSession, base: str) -> DataFrame:
+    """'@' characters per post (e-mail addresses included)."""
+    return posts(spark, base, "text").select("tweet_id", tx.char_count("text", "@").alias("mentions"))
+
+
+def token_count(spark: SparkSession, base: str) -> DataFrame:
+    """White-space tokens per post: the length of its token array, no UDF."""
+    p = posts(spark, base, "text")
+    return p.select("tweet_id", F.when(F.col("text").isNotNull(), F.size(tx.tokens_whitespace("text")))
+                    .cast("int").alias("tokens"))
+
+
 def _token_rows(spark: SparkSession, base: str, tokenizer) -> DataFrame:
     p = posts(spark, base, "text").where(F.col("text").isNotNull())
     return p.select("tweet_id", F.posexplode(tokenizer("text")).alias("pos", "token")).select(
@@ -362,3 +384,11 @@ WITH c AS {_TERM_COUNTS},
      i AS (SELECT term, ln(((SELECT count(*) FROM {_d.LATEST}) + 1) / (count(*) + 1)) AS idf FROM c GROUP BY term)
 SELECT c.tweet_id, c.term, c.count AS tf, c.count * i.idf AS tfidf FROM c JOIN i USING (term)
 """
+
+WORD_COUNT_SQL = f"SELECT tweet_id, CAST({_d.word_count()} AS INT) AS words FROM {_d.LATEST}"
+
+HASHTAG_COUNT_SQL = f"SELECT tweet_id, CAST({_d.char_count('text', '#')} AS INT) AS hashtags FROM {_d.LATEST}"
+
+MENTION_COUNT_SQL = f"SELECT tweet_id, CAST({_d.char_count('text', '@')} AS INT) AS mentions FROM {_d.LATEST}"
+
+TOKEN_COUNT_SQL = f"SELECT tweet_id, CAST(len({_d.tokens_ws()}) AS INT) AS tokens FROM {_d.LATEST}"
