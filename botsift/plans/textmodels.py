@@ -33,18 +33,25 @@ def prepared_posts(spark: SparkSession, base: str, lang: str | None = None, seed
     # vectorizer rejects nulls, and filters may run after it once combined.
     no_tokens = F.array().cast("array<string>")
     return (p.withColumn("split", sampling.split_side("tweet_id", train_share, seed, "split"))
-            .withColumn("tokens", F.coalesce(tx.tokens_whitespace("text"), no_tokens)))
+            .withColumn("tokens", F.coalesce(tx.tokens_whitespace("text"), no_tokens))
+            .withColumn("has_text", F.col("text").isNotNull()))
+
+
+def token_posts(p: DataFrame) -> DataFrame:
+    """Prepared posts without their raw text (tokens and ``has_text`` stand in
+    for it), so that materialized copies hold each text once."""
+    return p.drop("text", "label", "ingested_at")
 
 
 def usable(p: DataFrame) -> DataFrame:
     """Posts with a class and a text."""
-    return p.where(F.col("class").isNotNull() & F.col("text").isNotNull())
+    return p.where(F.col("class").isNotNull() & F.col("has_text"))
 
 
 def _fit_logistic(spark: SparkSession, base: str, min_df: int, size: int, max_iter: int, reg: float):
     # Prepared posts feed the vocabulary, the fit and the scoring: cut the
     # lineage once instead of deduplicating and tokenizing three times.
-    p = prepared_posts(spark, base).checkpoint(eager=True)
+    p = token_posts(prepared_posts(spark, base)).checkpoint(eager=True)
     train = usable(p).where(F.col("split") == "train")
     vocab = txm.fit_vocabulary(train, ["tweet_id"], F.col("tokens"), stop_list(spark, base), min_df, size)
     model = txm.fit_logistic(train, vocab, "tokens", "class", max_iter, reg)
@@ -85,7 +92,7 @@ def logreg_score(spark: SparkSession, base: str, min_df: int = 5, size: int = 10
                  reg: float = 0.001) -> DataFrame:
     """Margin, probability of bot and predicted class of every held-out post with text."""
     p, _, model = _fit_logistic(spark, base, min_df, size, max_iter, reg)
-    test = p.where((F.col("split") == "test") & F.col("text").isNotNull()).select("tweet_id", "tokens")
+    test = p.where((F.col("split") == "test") & F.col("has_text")).select("tweet_id", "tokens")
     return txm.score_logistic(model, test).select("tweet_id", "margin", "probability", "prediction")
 
 
@@ -102,7 +109,7 @@ def logreg_coefficients(spark: SparkSession, base: str, min_df: int = 5, size: i
 
 
 def _naive_bayes(spark: SparkSession, base: str, min_df: int, size: int):
-    p = usable(prepared_posts(spark, base)).checkpoint(eager=True)
+    p = usable(token_posts(prepared_posts(spark, base))).checkpoint(eager=True)
     stops = stop_list(spark, base)
     train = p.where(F.col("split") == "train")
     vocab = txm.fit_vocabulary(train, ["tweet_id"], F.col("tokens"), stops, min_df, size)
@@ -137,7 +144,7 @@ def run_text_classifier(spark: SparkSession, base: str, out: str, lang: str | No
     """
     p = prepared_posts(spark, base, lang, seed, train_share)
     # Labels are validated once: posts without class or text are counted and set aside.
-    p = p.checkpoint(eager=True)
+    p = token_posts(p).checkpoint(eager=True)
     ok = usable(p)
     train = ok.where(F.col("split") == "train")
     if balance:
@@ -160,7 +167,7 @@ def run_text_classifier(spark: SparkSession, base: str, out: str, lang: str | No
     ev.pr_from_curve(train_curve).write.mode("overwrite").parquet(f"{out}/pr")
 
     counts = p.agg(F.count(F.lit(1)).alias("posts"),
-                   F.count_if(F.col("class").isNull() | F.col("text").isNull()).alias("no_class")).first()
+                   F.count_if(F.col("class").isNull() | ~F.col("has_text")).alias("no_class")).first()
     aucs = {r["side"]: r["auc"] for r in ev.auc_from_curve(curve, ["side"]).collect()}
     sizes = {r["side"]: r["n"] for r in curve.groupBy("side").agg(F.sum(F.col("pos") + F.col("neg")).alias("n"))
              .collect()}
@@ -201,7 +208,8 @@ def run_tfidf_naive_bayes(spark: SparkSession, base: str, out: str, buckets: int
     from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import IDF, HashingTF
 
-    p = prepared_posts(spark, base, None, seed, train_share).checkpoint(eager=True)
+    p = (prepared_posts(spark, base, None, seed, train_share)
+         .drop("tokens", "label", "ingested_at").checkpoint(eager=True))
     dropped = p.where(F.col("class").isNull() | F.col("text").isNull()).count()
     ok = usable(p).withColumn("simple_tokens", F.coalesce(tx.tokens_simple("text"), F.array().cast("array<string>"))).withColumn(
         "label_d", F.col("class").cast("double"))
@@ -228,8 +236,8 @@ def tfidf_naive_bayes_job(spark: SparkSession, base: str) -> DataFrame:
 def run_count_naive_bayes(spark: SparkSession, base: str, out: str, seed: int = 100, train_share: float = 0.7,
                           min_df: int = 5, size: int = 10_000) -> DataFrame:
     """Vocabulary count vectors and naive Bayes in closed form; writes ``model`` tables and ``metrics``."""
-    p = prepared_posts(spark, base, None, seed, train_share).checkpoint(eager=True)
-    dropped = p.where(F.col("class").isNull() | F.col("text").isNull()).count()
+    p = token_posts(prepared_posts(spark, base, None, seed, train_share)).checkpoint(eager=True)
+    dropped = p.where(F.col("class").isNull() | ~F.col("has_text")).count()
     ok = usable(p)
     train = ok.where(F.col("split") == "train")
     vocab = txm.fit_vocabulary(train, ["tweet_id"], F.col("tokens"), stop_list(spark, base), min_df, size)
@@ -256,7 +264,7 @@ def score_unlabelled_tweets(spark: SparkSession, base: str, out: str | None = No
     on labelled training posts only; written as a table and returned."""
     p, _, model = _fit_logistic(spark, base, min_df, size, max_iter, reg)
     target = out or job_dir(spark, "score_unlabelled_tweets", base)
-    todo = p.where(F.col("class").isNull() & F.col("text").isNotNull()).select("tweet_id", "user_id", "tokens")
+    todo = p.where(F.col("class").isNull() & F.col("has_text")).select("tweet_id", "user_id", "tokens")
     scored = txm.score_logistic(model, todo).select("tweet_id", "user_id", "probability", "prediction")
     scored.write.mode("overwrite").parquet(f"{target}/scores")
     return spark.read.parquet(f"{target}/scores")
