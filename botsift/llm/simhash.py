@@ -161,7 +161,7 @@ def connected(links: DataFrame) -> DataFrame:
     links = kept(links.select("a", "b").where("a <> b"))
     names, rounds = kept(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("component", F.col("node"))), 0
     while not links.isEmpty():
-        rank = lambda node, k=rounds: F.struct(F.xxhash64(F.lit(k), node), node)
+        rank = lambda node, k=rounds: F.struct(F.xxhash64(F.lit(k), node).alias("draw"), node.alias("node"))
         both = links.union(links.select("b", "a"))
         into = kept(both.groupBy("a").agg(F.min(rank(F.col("b"))).alias("best")).select(
             F.col("a").alias("old"), F.when(F.col("best") < rank(F.col("a")), F.col("best")["node"]).otherwise(F.col("a")).alias("new")))

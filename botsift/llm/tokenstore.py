@@ -26,6 +26,8 @@ and values (u32 each).  A block holds 32 rows of 32 offsets; row ``r`` adds
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ BLOCK, LANES = 1024, 32
 FITTING = 0.98
 SEGMENT_TOKENS = 1_000_000
 #: Words whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 400_000
 
 STORE = ("shard INT, segment INT, start BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths BINARY, tokens BINARY")
 
@@ -104,15 +106,19 @@ def unpack(data: bytes) -> np.ndarray:
 
 
 class Encoder:
-    """Token ids of whole texts, for tokenizers that never join text across ASCII white space.
+    """Token ids of whole texts, each distinct word encoded once while it is remembered.
 
-    Each distinct word is encoded once while it is remembered.
+    For tokenizers that ignore ASCII letter case, never join text across ASCII
+    white space, and never join a letter with a full stop or comma.
     """
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -121,24 +127,40 @@ class Encoder:
         self.starts = np.zeros(0, np.int64)
         self.sizes = np.zeros(0, np.int64)
 
+    def ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids_of_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of words of letters: encoded together, and cut where a token closes a word."""
+        ids = [i for part in self.ids_of([" ".join(words[k:k + 1000]) for k in range(0, len(words), 1000)]) for i in part]
+        ends = (np.flatnonzero(self.closing[ids]) + 1).tolist() if ids else []
+        if len(ends) != len(words):
+            return self.ids_of(words)
+        return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+
     def learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)]
+        cut = [(w[:-1], w[-1:]) if len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122 else (w, b"") for w in words]
+        stems = {s: s.decode("utf-8", "replace") for s in {s for s, _ in cut} | {b".", b","}}
+        letters = [s for s, text in stems.items() if text.isalpha()]
+        others = [s for s, text in stems.items() if not text.isalpha()]
+        known = dict(zip(letters + others, self.ids_of_words([stems[s] for s in letters]) + self.ids_of([stems[s] for s in others]), strict=True))
+        found = [known[stem] + known[mark] if mark else known[stem] for stem, mark in cut]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.pool = np.concatenate([self.pool, np.fromiter((i for ids in found for i in ids), np.uint32, int(sizes.sum()))])
+        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts``, each closed by ``end``, and the number of ids per text."""
         if len(self.places) > REMEMBERED:
             self.forget()
-        split = [t.split() for t in texts]
+        split = [t.lower().split() for t in texts]
         fresh = set().union(*split).difference(self.places)
         if fresh:
             self.learn(list(fresh))
         counts = np.fromiter(map(len, split), np.int64, len(split))
-        words = np.fromiter((self.places[w] for t in split for w in t), np.int64, int(counts.sum()))
+        words = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
         sizes = self.sizes[words]
         before = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.pool[np.repeat(self.starts[words] - before[:-1], sizes) + np.arange(before[-1])]
@@ -146,6 +168,12 @@ class Encoder:
         return np.insert(ids, ends, end), np.diff(np.concatenate([[0], ends])) + 1
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(tokenizer: str) -> Encoder:
+    """One encoder for all tasks of a Python worker."""
+    return Encoder(tokenizer)
+
+
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, doc_id: str = "doc_id", text: str = "text", end: int = 2) -> None:
     """Encode ``docs`` and write a new store to ``path``.
 
@@ -157,7 +185,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, doc_id: str = "d
     ordered = ordered.repartitionByRange("id").sortWithinPartitions("id", F.xxhash64("text"))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, segment, start = Encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
+        encoder, shard, segment, start = shared_encoder(tokenizer), TaskContext.get().partitionId(), 0, 0
         ids: list = []
         parts: list = []
         lengths: list = []
