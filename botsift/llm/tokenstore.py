@@ -119,13 +119,22 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[bytes, int] = {}
+        self.places: dict[bytes, int] = {}  # word to its row in the arrays below
         self.pool = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.sizes = np.zeros(0, np.int64)
+        self.starts, self.sizes, self.uses = (np.zeros(0, np.int64) for _ in range(3))
+
+    def forget_rare(self) -> None:
+        """Keep the words that were used most, half as many as may be remembered."""
+        words, stay = list(self.places), np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 2])
+        self.places = {words[i]: k for k, i in enumerate(stay.tolist())}
+        self.pool, self.starts, self.sizes = self.gather(stay), np.cumsum(self.sizes[stay]) - self.sizes[stay], self.sizes[stay]
+        self.uses = self.uses[stay] // 2
+
+    def gather(self, rows: np.ndarray) -> np.ndarray:
+        """Ids of the words in ``rows``, one after the other."""
+        sizes = self.sizes[rows]
+        before = np.cumsum(sizes) - sizes
+        return self.pool[np.repeat(self.starts[rows] - before, sizes) + np.arange(sizes.sum())]
 
     def ids_of(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -149,23 +158,22 @@ class Encoder:
         self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
+        self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
         self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
 
     def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all ``texts``, each closed by ``end``, and the number of ids per text."""
         if len(self.places) > REMEMBERED:
-            self.forget()
+            self.forget_rare()
         split = [t.lower().split() for t in texts]
         fresh = set().union(*split).difference(self.places)
         if fresh:
             self.learn(list(fresh))
         counts = np.fromiter(map(len, split), np.int64, len(split))
         words = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
-        sizes = self.sizes[words]
-        before = np.concatenate([[0], np.cumsum(sizes)])
-        ids = self.pool[np.repeat(self.starts[words] - before[:-1], sizes) + np.arange(before[-1])]
-        ends = before[np.cumsum(counts)]
-        return np.insert(ids, ends, end), np.diff(np.concatenate([[0], ends])) + 1
+        self.uses += np.bincount(words, minlength=len(self.uses))
+        ends = np.concatenate([[0], np.cumsum(self.sizes[words])])[np.cumsum(counts)]
+        return np.insert(self.gather(words), ends, end), np.diff(np.concatenate([[0], ends])) + 1
 
 
 @lru_cache(maxsize=1)
