@@ -9,8 +9,10 @@ corpus without looking at single strings:
 
 * a phrase that occurs twice has only repeated strings;
 * a phrase whose trigger occurs nowhere else has none;
-* only distinct phrases that share a trigger, which lie at the edges of
-  repeated passages, have their strings compared one by one.
+* distinct phrases that share a trigger lie at the edges of repeated passages.
+  They are cut into pieces, and the same two rules hold for a piece and for the
+  core that all its strings contain.  What is open after that is compared
+  string by string.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ TRIGGER = 40
 FACTOR = 0x9E3779B97F4A7C15 | 1
 INVERSE = pow(FACTOR, -1, 1 << 64)
 STEP = 1 << 16
+#: Strings per piece of a phrase that is compared, round by round.
+PIECES = (16, 1)
 
 
 def powers(base: int, n: int) -> np.ndarray:
@@ -50,7 +54,7 @@ class RollingHash:
 
     def __init__(self, text: bytes):
         n = len(text)
-        if n > len(RollingHash.up):
+        if n >= len(RollingHash.up):
             RollingHash.up, RollingHash.down = powers(FACTOR, 2 * n), powers(INVERSE, 2 * n)
         self.sums = np.zeros(n + 1, np.uint64)
         np.cumsum(self.codes[np.frombuffer(text, np.uint8)] * self.up[:n], out=self.sums[1:])
@@ -83,13 +87,13 @@ def window_minimums(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def cut_phrases(text: bytes, length: int) -> tuple[np.ndarray, ...]:
-    """Phrases of ``text``: first and last start of their strings, hash of the trigger, hash of the phrase.
+    """Phrases of ``text``: first and last start of their strings, place and hash of the trigger, hash of the phrase.
 
     A string's trigger is the stretch with the least hash in it, the last one of equals.
     """
     if len(text) < length:
         none = np.zeros(0, np.int64)
-        return none, none, none, none
+        return none, none, none, none, none
     rolling = RollingHash(text)
     hashes = rolling.all(TRIGGER)
     places = np.arange(len(hashes), dtype=np.uint64)
@@ -98,12 +102,32 @@ def cut_phrases(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     first = np.flatnonzero(np.concatenate([[True], trigger[1:] != trigger[:-1]]))
     last = np.append(first[1:], len(trigger)) - 1
     at = trigger[first].astype(np.int64)
-    return first, last, hashes[at].view(np.int64), (rolling.of(first, last + length) + (at - first).astype(np.uint64)).view(np.int64)
+    return first, last, at, hashes[at].view(np.int64), (rolling.of(first, last + length) + (at - first).astype(np.uint64)).view(np.int64)
+
+
+def cut_pieces(text: bytes, phrases: list[dict], length: int, strings: int) -> tuple[np.ndarray, ...]:
+    """Pieces of ``strings`` starts each, counted from the trigger, so that equal strings fall into like pieces.
+
+    Returns first and last start, place of the trigger, hash of the core, hash of the whole, and whether
+    the whole lies inside the text.
+    """
+    rows = []
+    for p in phrases:
+        at = p["first"] + p["lead"]
+        for k in range((at - p["last"]) // strings, (at - p["first"]) // strings + 1):
+            high = at - k * strings
+            rows.append((max(p["first"], high - strings + 1), min(p["last"], high), at, high - strings + 1, high))
+    first, last, at, low, high = np.array(rows, np.int64).T
+    rolling, inside = RollingHash(text), (low >= 0) & (high + length <= len(text))
+    # Two phrases of one text can meet inside a piece; the distance to the trigger tells their parts apart.
+    lead = (at - high).astype(np.uint64) * np.uint64(FACTOR)
+    core, whole = rolling.of(high, low + length) + lead, rolling.of(np.maximum(low, 0), np.minimum(high + length, len(text))) + lead
+    return first, last, at, core.view(np.int64), whole.view(np.int64), inside
 
 
 def text_key(text: str):
-    """Names a text by its content: rows with equal texts have equal results."""
-    return F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")))
+    """Names a text by 80 bits of its digest: rows with equal texts have equal results."""
+    return F.substring(F.unhex(F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))), 1, 10)
 
 
 def merge_starts(first: np.ndarray, last: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -116,49 +140,60 @@ def merge_starts(first: np.ndarray, last: np.ndarray, length: int) -> list[tuple
     return list(zip(first[fresh].tolist(), end[np.append(np.flatnonzero(fresh)[1:] - 1, len(end) - 1)].tolist(), strict=True))
 
 
-def repeated(df: DataFrame, column: str) -> DataFrame:
-    """Values of ``column`` in two rows or more."""
-    return kept(df.groupBy(column).count().where("count > 1").select(column))
+FOUND = "_key BINARY, first INT, last INT, lead SMALLINT, core BIGINT, whole BIGINT"
+
+
+def piece_rows(key: bytes, first: np.ndarray, last: np.ndarray, at: np.ndarray, core: np.ndarray, whole: np.ndarray,
+               known: np.ndarray | None = None) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array([key] * len(first), pa.binary()), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
+         pa.array((at - first).astype(np.int16)), pa.array(core), pa.array(whole, mask=None if known is None else ~known)],
+        names=["_key", "first", "last", "lead", "core", "whole"])
+
+
+def settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split pieces that share their core with others into those that are repeated as a whole and those to compare.
+
+    One occurrence of each distinct piece stands for all when pieces are compared.
+    """
+    mixed = (F.count("whole") < F.count("*")) | (F.min("whole") != F.max("whole"))
+    cores = kept(pieces.groupBy("core").agg(F.count("*").alias("n"), F.coalesce(mixed, F.lit(True)).alias("mixed")).where("n > 1").drop("n"))
+    shared = kept(pieces.join(cores, "core").drop("core"))
+    place = F.struct("_key", "first")
+    entries = kept(shared.where("mixed AND whole IS NOT NULL").groupBy("whole").agg(F.count("*").alias("n"), F.min(place).alias("sample")))
+    judged = kept(shared.where("mixed").join(entries, "whole", "left").select(
+        "_key", "first", "last", "lead", (F.coalesce("n", F.lit(1)) > 1).alias("sure"), F.coalesce(F.col("sample") == place, F.lit(True)).alias("open")))
+    sure = shared.where("NOT mixed").select("_key", "first", "last").union(judged.where("sure").select("_key", "first", "last"))
+    return sure, judged.where("open").select("_key", "first", "last", "lead").distinct()
 
 
 def find_repeats(docs: DataFrame, text: str, length: int) -> DataFrame:
     """``_key`` of each text that has repeated strings, and ``starts``, where they start (``first`` to ``last``)."""
 
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, value in zip(batch.column(0), batch.column(1), strict=True):
-                first, last, trigger, phrase = cut_phrases(value.as_py(), length)
+                first, last, at, core, whole = cut_phrases(value.as_py(), length)
                 if len(first):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([key.as_py()] * len(first), pa.binary()), pa.array(first.astype(np.int32)), pa.array(last.astype(np.int32)),
-                         pa.array(trigger), pa.array(phrase)], names=["_key", "first", "last", "trigger", "phrase"])
-
-    keyed = docs.select(text_key(text).alias("_key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("_text"))
-    parsed = kept(keyed.mapInArrow(phrases, "_key BINARY, first INT, last INT, trigger BIGINT, phrase BIGINT"))
-    triggers = kept(parsed.groupBy("trigger").agg(F.count("*").alias("n"), (F.min("phrase") != F.max("phrase")).alias("mixed"))
-                    .where("n > 1").drop("n"))
-    shared = kept(parsed.join(triggers, "trigger").drop("trigger"))
-    # One occurrence of each distinct phrase stands for the dictionary entry when strings are compared.
-    place = F.struct("_key", "first")
-    entries = kept(shared.where("mixed").groupBy("phrase").agg(F.count("*").alias("n"), F.min(place).alias("sample")))
-    compared = shared.where("mixed").join(entries, "phrase").select(
-        "_key", "first", "last", (F.col("n") > 1).alias("whole"), (F.col("sample") == place).alias("compare"))
-    settled = kept(shared.where("NOT mixed").select("_key", "first", "last", F.lit(True).alias("whole"), F.lit(False).alias("compare"))
-                   .union(compared).distinct())
-    spans = kept(settled.where("compare").groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("phrases")))
-
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, value, found in zip(*(batch.column(i) for i in range(3)), strict=True):
-                starts = np.concatenate([np.arange(p["first"], p["last"] + 1) for p in found.as_py()])
-                hashes = RollingHash(value.as_py()).of(starts, starts + length).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([key.as_py()] * len(starts), pa.binary()), pa.array(starts.astype(np.int32)),
-                                                  pa.array(hashes)], names=["_key", "start", "string"])
-
-    single = kept(keyed.join(spans, "_key").select("_key", "_text", "phrases").mapInArrow(strings, "_key BINARY, start INT, string BIGINT"))
-    edges = single.join(repeated(single, "string"), "string").select("_key", F.col("start").alias("first"), F.col("start").alias("last"))
-    sure = settled.where("whole").select("_key", "first", "last")
-    return sure.union(edges).distinct().groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+                    yield piece_rows(key.as_py(), first, last, at, core, whole)
+
+    def compare(strings: int):
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for key, value, phrases in zip(*(batch.column(i) for i in range(3)), strict=True):
+                    yield piece_rows(key.as_py(), *cut_pieces(value.as_py(), phrases.as_py(), length, strings))
+        return cut
+
+    texts = docs.select(text_key(text).alias("_key"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("_text"))
+    sure, left = settle(kept(texts.mapInArrow(parse, FOUND)))
+    # Copies of a text would only repeat its pieces.
+    texts = texts.dropDuplicates(["_key"])
+    for strings in PIECES:
+        spans = left.groupBy("_key").agg(F.collect_list(F.struct("first", "last", "lead")).alias("_phrases"))
+        texts = kept(texts.select("_key", "_text").join(spans, "_key"))
+        more, left = settle(kept(texts.select("_key", "_text", "_phrases").mapInArrow(compare(strings), FOUND)))
+        sure = sure.union(more)
+    return sure.distinct().groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
 
 
 def remove_repeats(docs: DataFrame, *, text: str = "text", length: int = 200) -> DataFrame:
