@@ -51,7 +51,7 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], budget: float
 
 def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, most: int = 2, block_words: int = 64,
-                shard_docs: int = 2000, seed: int = 7) -> DataFrame:
+                shard_docs: int = 600, seed: int = 7) -> DataFrame:
     """How many words of each document a weighted mix of its sources takes.
 
     One row per document: the id, ``size`` in words, ``source``,

@@ -25,9 +25,10 @@ and values (u32 each).  A block holds 32 rows of 32 offsets; row ``r`` adds
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -119,14 +120,14 @@ class Encoder:
         vocabulary = self.tokenizer.get_vocab()
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.places: dict[bytes, int] = {}  # word to its row in the arrays below
+        self.places: defaultdict[bytes, int] = defaultdict(count().__next__)  # word to its row in the arrays below; new ones get the next
         self.pool = np.zeros(0, np.uint32)
         self.starts, self.sizes, self.uses = (np.zeros(0, np.int64) for _ in range(3))
 
     def forget_rare(self) -> None:
         """Keep the words that were used most, half as many as may be remembered."""
         words, stay = list(self.places), np.sort(np.argsort(-self.uses, kind="stable")[:REMEMBERED // 2])
-        self.places = {words[i]: k for k, i in enumerate(stay.tolist())}
+        self.places = defaultdict(count(len(stay)).__next__, {words[i]: k for k, i in enumerate(stay.tolist())})
         self.pool, self.starts, self.sizes = self.gather(stay), np.cumsum(self.sizes[stay]) - self.sizes[stay], self.sizes[stay]
         self.uses = self.uses[stay] // 2
 
@@ -148,6 +149,7 @@ class Encoder:
         return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
 
     def learn(self, words: list[bytes]) -> None:
+        """Add the ids of new ``words`` to the arrays."""
         cut = [(w[:-1], w[-1:]) if len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122 else (w, b"") for w in words]
         stems = {s: s.decode("utf-8", "replace") for s in {s for s, _ in cut} | {b".", b","}}
         letters = [s for s, text in stems.items() if text.isalpha()]
@@ -155,7 +157,6 @@ class Encoder:
         known = dict(zip(letters + others, self.ids_of_words([stems[s] for s in letters]) + self.ids_of([stems[s] for s in others]), strict=True))
         found = [known[stem] + known[mark] if mark else known[stem] for stem, mark in cut]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.places.update(zip(words, range(len(self.places), len(self.places) + len(words)), strict=True))
         self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
@@ -166,11 +167,10 @@ class Encoder:
         if len(self.places) > REMEMBERED:
             self.forget_rare()
         split = [t.lower().split() for t in texts]
-        fresh = set().union(*split).difference(self.places)
-        if fresh:
-            self.learn(list(fresh))
         counts = np.fromiter(map(len, split), np.int64, len(split))
         words = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        if len(self.places) > len(self.sizes):
+            self.learn(list(islice(self.places, len(self.sizes), None)))
         self.uses += np.bincount(words, minlength=len(self.uses))
         ends = np.concatenate([[0], np.cumsum(self.sizes[words])])[np.cumsum(counts)]
         return np.insert(self.gather(words), ends, end), np.diff(np.concatenate([[0], ends])) + 1
