@@ -61,7 +61,7 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, confidence: float = 1
     suffix = F.substring_index("host", ".", -1)
     domain = F.substring_index("host", ".", -2)
     counted = outcomes.where("good IS NOT NULL").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
-    level = kept(hosts.select("host").distinct().join(counted, "host", "left").na.fill(0, ["n", "good"])
+    level = kept(hosts.select("host").distinct().join(counted, "host", "full").na.fill(0, ["n", "good"])
                  .withColumns({"domain": domain, "suffix": suffix}))
     n, good = level.agg(F.sum("n"), F.sum("good")).first()
     level = level.withColumn("m", F.lit(((good or 0) + 1) / ((n or 0) + 2)))
