@@ -31,7 +31,7 @@ def label_as_int(label: Column | str = "label") -> Column:
     number within 32-bit range.  '1.0', 'bot', '' and null give null.
     """
     t = trimmed(label)
-    return F.when(t.rlike(r"^[+-]?[0-9]+$"), t.try_cast("int")).cast("int")
+    return F.when(t.rlike(r"^[+-]?[0-9]+\z"), t.try_cast("int")).cast("int")
 
 
 def label_is_invalid(label: Column | str = "label") -> Column:

@@ -83,7 +83,7 @@ def tokens_simple(text: Column | str) -> Column:
     Spark ML's ``Tokenizer`` (Java ``String.split``).
     """
     low = F.lower(_col(text))
-    body = F.regexp_replace(low, SEPARATOR_RUN + "$", "")
+    body = F.regexp_replace(low, SEPARATOR_RUN + r"\z", "")
     return (
         F.when(low == "", F.array(F.lit("")))
         .when(body == "", F.array().cast("array<string>"))

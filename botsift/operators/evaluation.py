@@ -46,8 +46,8 @@ def roc_from_curve(c: DataFrame, score: str = "score") -> DataFrame:
     body = c.select(
         F.col("point").cast("int").alias("point"),
         F.col(score).cast("double").alias("threshold"),
-        (F.col("fp") / F.col("N")).alias("fpr"),
-        (F.col("tp") / F.col("P")).alias("tpr"),
+        F.try_divide("fp", "N").alias("fpr"),
+        F.try_divide("tp", "P").alias("tpr"),
     )
     n_points = c.agg(F.max("point").alias("m"))
     start = n_points.select(F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
@@ -63,7 +63,7 @@ def pr_from_curve(c: DataFrame, score: str = "score") -> DataFrame:
     body = c.select(
         F.col("point").cast("int").alias("point"),
         F.col(score).cast("double").alias("threshold"),
-        (F.col("tp") / F.col("P")).alias("recall"),
+        F.try_divide("tp", "P").alias("recall"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
     )
     start = body.where(F.col("point") == 1).select(

@@ -81,3 +81,10 @@ def balance_classes(df: DataFrame, key: str, class_col: str = "class", seed: int
     else:
         majority_rows = sample_fraction(majority, key, min(f, 1.0), seed, tag).withColumn(copy_col, F.lit(1))
     return minority_rows.unionByName(majority_rows)
+
+
+def stack_batches(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """All rows of every batch in one table; columns are matched by name, and repeated rows stay."""
+    for batch in others:
+        first = first.unionByName(batch)
+    return first

@@ -32,6 +32,10 @@ class StopList:
     def inline(self) -> bool:
         return self.words is not None
 
+    def all_words(self) -> list[str]:
+        """The whole list, as state of a model."""
+        return self.words if self.words is not None else sorted(r["word"] for r in self.table.collect())
+
     def is_stop(self, token: Column) -> Column:
         """True when a token is a stop word (in-row path only)."""
         if self.words is None:

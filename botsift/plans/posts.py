@@ -166,6 +166,22 @@ def train_test_split(spark: SparkSession, base: str, w: float = 0.7, seed: int =
     return ids.select("tweet_id", sampling.split_side("tweet_id", w, seed, "split").alias("split"))
 
 
+def account_burst_days(spark: SparkSession, base: str) -> DataFrame:
+    """Per account, how its posts spread over days, to find accounts that post in bursts.
+
+    ``half_days`` is the fewest days that hold at least half of the posts.
+    """
+    p = posts(spark, base, "user_id", "created_at").where(F.col("created_at").isNotNull())
+    days = p.groupBy("user_id", date_utc("created_at").alias("day")).agg(F.count(F.lit(1)).alias("n"))
+    by_size = Window.partitionBy("user_id").orderBy(F.col("n").desc(), "day")  # at most one row per day
+    ranked = days.withColumns({"_before": F.sum("n").over(by_size.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("n"),
+                               "_all": F.sum("n").over(Window.partitionBy("user_id")), "_place": F.row_number().over(by_size)})
+    first = F.col("_place") == 1
+    return ranked.groupBy("user_id").agg(
+        F.sum("n").alias("posts"), F.count(F.lit(1)).alias("days"), F.max(F.when(first, F.col("day"))).alias("busiest_day"),
+        F.max("n").alias("busiest_posts"), F.count_if(2 * F.col("_before") < F.col("_all")).alias("half_days"))
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------
 
 LATEST_TWEETS_SQL = f"SELECT {', '.join(TWEET_COLUMNS)} FROM {_d.LATEST}"
@@ -317,3 +333,12 @@ UNION ALL SELECT 'labelled_users', count(*) FILTER (WHERE label IN (0, 1)) FROM
 """
 
 PROJECT_COLUMNS_SQL = f"SELECT tweet_id, text, label FROM {_d.LATEST}"
+
+ACCOUNT_BURST_DAYS_SQL = f"""
+WITH d AS (SELECT user_id, CAST(created_at AS DATE) AS day, count(*) AS n FROM {_d.LATEST} WHERE created_at IS NOT NULL GROUP BY 1, 2),
+r AS (SELECT *, sum(n) OVER (PARTITION BY user_id ORDER BY n DESC, day ROWS UNBOUNDED PRECEDING) - n AS before,
+             sum(n) OVER (PARTITION BY user_id) AS total FROM d)
+SELECT user_id, CAST(sum(n) AS BIGINT) AS posts, count(*) AS days, arg_min(day, (-n, day)) AS busiest_day,
+       max(n) AS busiest_posts, count(*) FILTER (WHERE 2 * before < total) AS half_days
+FROM r GROUP BY user_id
+"""

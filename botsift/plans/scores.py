@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift.operators import evaluation as ev
 from botsift.sources.tables import read_table
 
 
-def scored_rows(spark: SparkSession, base: str) -> DataFrame:
-    """Stored scores, each (run_id, tweet_id) once (repeats are identical)."""
+def scored_rows(spark: SparkSession, base: str, chosen: Column | None = None) -> DataFrame:
+    """Stored scores, each (run_id, tweet_id) once (repeats are identical).
+
+    ``chosen`` filters before repeats are dropped, so that the scan can use it.
+    """
     s = read_table(spark, base, "tweet_scores")
+    if chosen is not None:
+        s = s.where(chosen)
     return s.dropDuplicates(["run_id", "tweet_id"])
 
 
 def _side(spark: SparkSession, base: str, split: str, need: str = "score") -> DataFrame:
-    return scored_rows(spark, base).where((F.col("split") == split) & F.col(need).isNotNull())
+    return scored_rows(spark, base, (F.col("split") == split) & F.col(need).isNotNull())
 
 
 def roc_curve(spark: SparkSession, base: str, run: str = "lr_all_v1", split: str = "train") -> DataFrame:
@@ -82,8 +87,8 @@ def calibration_table(spark: SparkSession, base: str, bins: int = 10) -> DataFra
 
 def top_confident(spark: SparkSession, base: str, run: str = "nb_tfidf_v1", n: int = 10) -> DataFrame:
     """The ``n`` posts a run is most sure are genuine (score ascending, ties by id)."""
-    s = scored_rows(spark, base).where(
-        (F.col("run_id") == run) & (F.col("prediction") == 0) & F.col("score").isNotNull())
+    s = scored_rows(
+        spark, base, (F.col("run_id") == run) & (F.col("prediction") == 0) & F.col("score").isNotNull())
     top = s.orderBy(F.col("score").asc(), F.col("tweet_id").asc()).limit(n)
     w = Window.orderBy(F.col("score").asc(), F.col("tweet_id").asc())  # at most n rows
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "tweet_id", "score",

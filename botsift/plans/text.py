@@ -135,6 +135,26 @@ def top_terms_by_class(spark: SparkSession, base: str, k: int = 20) -> DataFrame
     return _top_terms(counts, ["lang", "class"], k).select("lang", "class", "rank", "term", "n")
 
 
+def top_terms_by_class_share(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
+    """Words that take a larger share of one class's tokens than of the other's, per language.
+
+    Shares are compared as whole-number products, so ties are exact.
+    """
+    t = _content_terms(spark, base, "lang", classed=True).where(F.col("lang").isNotNull() & F.col("class").isNotNull())
+    counts = t.groupBy("lang", "class", "term").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("lang").agg(*(F.coalesce(F.sum(F.when(F.col("class") == c, F.col("n"))), F.lit(0)).alias(f"all{c}") for c in (0, 1)))
+    both = counts.groupBy("lang", "term").agg(
+        *(F.coalesce(F.sum(F.when(F.col("class") == c, F.col("n"))), F.lit(0)).alias(f"n{c}") for c in (0, 1))).join(totals, "lang")
+    sides = both.select("lang", "term", F.inline(F.array(*(
+        F.struct(F.lit(c).alias("class"), F.col(f"n{c}").alias("n"), F.col(f"all{c}").alias("_all"), F.col(f"n{1 - c}").alias("_other"),
+                 F.greatest(F.col(f"all{1 - c}"), F.lit(1)).alias("_other_all")) for c in (0, 1)))))
+    wide = lambda column: F.col(column).cast("decimal(19,0)")
+    ahead = sides.withColumn("_ahead", wide("n") * wide("_other_all") - wide("_other") * wide("_all")).where("_ahead > 0")
+    order = Window.partitionBy("lang", "class").orderBy(F.col("_ahead").desc(), F.col("term"))
+    return ahead.withColumn("rank", F.row_number().over(order).cast("int")).where(F.col("rank") <= k).select(
+        "lang", "class", "rank", "term", "n", (F.col("n") / F.col("_all")).alias("share"), (F.col("_other") / F.col("_other_all")).alias("other_share"))
+
+
 def word_frequencies(spark: SparkSession, base: str, k: int = 200, sample_posts: int | None = None) -> DataFrame:
     """The table behind a word cloud of all posts (or of ``sample_posts`` drawn
     ones): top ``k`` words, weight n / top n."""
@@ -392,3 +412,17 @@ HASHTAG_COUNT_SQL = f"SELECT tweet_id, CAST({_d.char_count('text', '#')} AS INT)
 MENTION_COUNT_SQL = f"SELECT tweet_id, CAST({_d.char_count('text', '@')} AS INT) AS mentions FROM {_d.LATEST}"
 
 TOKEN_COUNT_SQL = f"SELECT tweet_id, CAST(len({_d.tokens_ws()}) AS INT) AS tokens FROM {_d.LATEST}"
+
+TOP_TERMS_BY_CLASS_SHARE_SQL = f"""
+WITH c AS (SELECT p.lang, {_d.class_of('p.label')} AS class, t.term, count(*) AS n
+           FROM {_d.content_terms()} t JOIN {_d.LATEST} p USING (tweet_id)
+           WHERE p.lang IS NOT NULL AND {_d.class_of('p.label')} IS NOT NULL GROUP BY 1, 2, 3),
+s AS (SELECT *, CAST(sum(n) OVER (PARTITION BY lang, class) AS HUGEINT) AS total FROM c),
+o AS (SELECT a.lang, a.class, a.term, a.n, a.total, coalesce(b.n, 0) AS other,
+             coalesce((SELECT max(total) FROM s x WHERE x.lang = a.lang AND x.class <> a.class), 1) AS other_total
+      FROM s a LEFT JOIN s b ON a.lang = b.lang AND a.term = b.term AND a.class <> b.class)
+SELECT lang, class, CAST(rank AS INT) AS rank, term, n, n / total AS share, other / other_total AS other_share FROM (
+  SELECT *, row_number() OVER (PARTITION BY lang, class ORDER BY n * other_total - other * total DESC, term) AS rank
+  FROM o WHERE n * other_total > other * total)
+WHERE rank <= 20
+"""

@@ -109,12 +109,12 @@ def logreg_coefficients(spark: SparkSession, base: str, min_df: int = 5, size: i
 
 
 def _naive_bayes(spark: SparkSession, base: str, min_df: int, size: int):
-    p = usable(token_posts(prepared_posts(spark, base))).checkpoint(eager=True)
+    p = token_posts(prepared_posts(spark, base).where(F.col("text").isNotNull())).checkpoint(eager=True)
     stops = stop_list(spark, base)
-    train = p.where(F.col("split") == "train")
+    train = usable(p).where(F.col("split") == "train")
     vocab = txm.fit_vocabulary(train, ["tweet_id"], F.col("tokens"), stops, min_df, size)
     counts = tm.term_counts(p, "tweet_id", F.col("tokens"), keep=["class", "split"])
-    nb = txm.fit_naive_bayes(counts.where(F.col("split") == "train"), train, vocab)
+    nb = txm.fit_naive_bayes(counts.where((F.col("split") == "train") & F.col("class").isNotNull()), train, vocab)
     return p, counts, nb
 
 
@@ -125,7 +125,7 @@ def naive_bayes_fit(spark: SparkSession, base: str, min_df: int = 5, size: int =
 
 
 def naive_bayes_score(spark: SparkSession, base: str, min_df: int = 5, size: int = 10_000) -> DataFrame:
-    """Log-odds of bot, probability and class for held-out posts."""
+    """Log-odds of bot, probability and class for all held-out posts with a text, labelled or not."""
     p, counts, nb = _naive_bayes(spark, base, min_df, size)
     test = p.where(F.col("split") == "test")
     return txm.score_naive_bayes(nb, test, counts.where(F.col("split") == "test"))
@@ -242,7 +242,7 @@ def run_count_naive_bayes(spark: SparkSession, base: str, out: str, seed: int =
     train = ok.where(F.col("split") == "train")
     vocab = txm.fit_vocabulary(train, ["tweet_id"], F.col("tokens"), stop_list(spark, base), min_df, size)
     counts = tm.term_counts(ok, "tweet_id", F.col("tokens"), keep=["class", "split"])
-    nb = txm.fit_naive_bayes(counts.where(F.col("split") == "train"), train, vocab)
+    nb = txm.fit_naive_bayes(counts.where((F.col("split") == "train") & F.col("class").isNotNull()), train, vocab)
     nb.likelihood.write.mode("overwrite").parquet(f"{out}/model/likelihood")
     nb = txm.naive_bayes_from_table(spark.read.parquet(f"{out}/model/likelihood"), nb.prior_delta)
     test = ok.where(F.col("split") == "test")
@@ -273,11 +273,12 @@ def score_unlabelled_tweets(spark: SparkSession, base: str, out: str | None = No
 # Reference SQL (DuckDB) ---------------------------------------------------------
 
 
-def _nb_ctes() -> str:
+def _nb_ctes(unlabelled: bool = False) -> str:
     """Closed-form naive Bayes over the keyed 70/30 split, as DuckDB CTEs."""
     return f"""
 p AS (SELECT tweet_id, {_d.class_of()} AS class, text, {_d.keyed_u('tweet_id', 'split')} < 0.7 AS is_train
-      FROM {_d.LATEST} WHERE text IS NOT NULL AND {_d.class_of()} IS NOT NULL),
+      FROM {_d.LATEST} WHERE text IS NOT NULL
+      {"AND (class IS NOT NULL OR NOT is_train)" if unlabelled else f"AND {_d.class_of()} IS NOT NULL"}),
 ct AS (SELECT tweet_id, class, is_train, term, count(*) AS count
        FROM (SELECT tweet_id, class, is_train, unnest({_d.tokens_ws()}) AS term FROM p) GROUP BY ALL),
 vocab AS (SELECT term FROM ct WHERE is_train AND term NOT IN (SELECT word FROM {_d.STOP})
@@ -301,7 +302,7 @@ scored AS (SELECT p.tweet_id, p.class AS label,
 
 NAIVE_BAYES_FIT_SQL = f"WITH {_nb_ctes()} SELECT CAST(class AS INT) AS class, term, log_likelihood, log_prior FROM ll"
 
-NAIVE_BAYES_SCORE_SQL = f"""WITH {_nb_ctes()}
+NAIVE_BAYES_SCORE_SQL = f"""WITH {_nb_ctes(unlabelled=True)}
 SELECT tweet_id, log_odds, 1 / (1 + exp(-log_odds)) AS probability, CAST(log_odds > 0 AS INT) AS prediction
 FROM scored"""
 
@@ -344,12 +345,10 @@ def text_pipeline(spark: SparkSession, base: str, min_df: int = 5, size: int = 1
     from botsift.operators.mlstages import StableVocabulary
 
     stops = stop_list(spark, base)
-    if not stops.inline:
-        raise ValueError("the stop list is too long to hold in a StopWordsRemover")
     p = posts_with_split(spark, base).where(F.col("text").isNotNull())
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern="\\s+", gaps=True, toLowercase=True),
-        StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=stops.words, caseSensitive=False),
+        StopWordsRemover(inputCol="words", outputCol="filtered", stopWords=stops.all_words(), caseSensitive=False),
         StableVocabulary(inputCol="filtered", outputCol="features", minDF=min_df, vocabSize=size),
     ])
     model = pipe.fit(p.where(F.col("split") == "train"))

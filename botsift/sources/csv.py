@@ -11,14 +11,12 @@ written here as text lines built by a JVM-side expression.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Stands for a quoted empty field while reading, so it is not confused with null.
-_EMPTY_MARK = "\u0001"
 _TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -46,42 +44,39 @@ def _header_line(names: list[str]) -> str:
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of headered CSV files (replacing ``path``).
 
-    Each task writes one file that starts with the header; record text is
-    built in the JVM, and Python only prepends the header line per task.
+    Each task writes one file; the first record of a task carries the header
+    line in front.  A table without rows has no files with a header.
     """
     header = _header_line(df.columns)
-
-    def with_header(batches: Iterator) -> Iterator:
-        import pandas as pd
-
-        yield pd.DataFrame({"value": [header]})
-        yield from batches
-
-    lines = csv_lines(df).mapInPandas(with_header, "value string")
+    # The low 33 bits of this id count the rows of one task.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines = csv_lines(df).select(F.when(first, F.concat(F.lit(header + "\n"), "value")).otherwise(F.col("value")).alias("value"))
     lines.write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
-def _reader(spark: SparkSession):
+def _reader(spark: SparkSession, empty: str):
+    """A reader of this dialect; ``empty`` stands for quoted empty fields, which would else read as null."""
     return (spark.read.option("header", True).option("multiLine", True).option("quote", '"')
-            .option("escape", '"').option("emptyValue", _EMPTY_MARK).option("nullValue", "")
+            .option("escape", '"').option("emptyValue", empty).option("nullValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
 
 
-def _unmark(df: DataFrame) -> DataFrame:
+def _unmark(df: DataFrame, empty: str) -> DataFrame:
     return df.select(*[
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.col(f.name) == empty, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType) else F.col(f.name)
         for f in df.schema.fields])
 
 
 def read_csv_strings(spark: SparkSession, path: str, schema: str | T.StructType | None = None) -> DataFrame:
     """Every column as text, names from the header (or ``schema`` of strings)."""
-    r = _reader(spark)
+    empty = uuid.uuid4().hex  # in no field
+    r = _reader(spark, empty)
     if schema is not None:
         r = r.schema(schema)
     else:
         r = r.option("inferSchema", False)
-    return _unmark(r.csv(path))
+    return _unmark(r.csv(path), empty)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -90,8 +85,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return raw.select(*[convert(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
 
 
-_WHOLE = r"^[+-]?[0-9]+$"
-_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_WHOLE = r"^[+-]?[0-9]+\z"
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def convert(text: Column, dtype: T.DataType) -> Column:

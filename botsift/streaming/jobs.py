@@ -134,14 +134,14 @@ def stream_daily_class_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_score_tweets(spark: SparkSession, base: str, cutoff: str = "2015-07-01") -> DataFrame:
-    """Fit the text model on posts collected before ``cutoff``, then score the
+    """Fit the text model on posts collected before ``cutoff`` (a UTC date), then score the
     post stream, each post once."""
     from botsift.functions import text as tx
     from botsift.operators import textmodel as txm
     from botsift.plans.common import classed_posts, stop_list
 
     p = classed_posts(spark, base, "text", "ingested_at").where(
-        (F.col("ingested_at") < F.lit(cutoff).cast("timestamp")) & F.col("class").isNotNull()
+        (F.col("ingested_at") < F.lit(f"{cutoff}T00:00:00Z").cast("timestamp")) & F.col("class").isNotNull()
         & F.col("text").isNotNull()).withColumn("tokens", tx.tokens_whitespace("text"))
     vocab = txm.fit_vocabulary(p, ["tweet_id"], F.col("tokens"), stop_list(spark, base))
     fitted = txm.fit_logistic(p, vocab)
