@@ -9,6 +9,7 @@ landmarks fold into one matrix, so a batch of texts is scored by one product.
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -67,7 +68,8 @@ def fit_kernel(present: np.ndarray, languages: list[str], landmarks: int, ridge:
     names = tuple(sorted(set(languages)))
     if not names:
         return LanguageModel((), np.zeros((WIDTH, 0), np.float32), np.zeros(0))
-    unit = present / np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True)))
+    present /= np.sqrt(np.maximum(1, present.sum(axis=1, keepdims=True)))
+    unit = present  # scaled in place: with many texts a second copy would fill the driver
     marks = unit[:: max(1, len(unit) // landmarks)][:landmarks]
     wanted = np.array([[float(x == name) for name in names] for x in languages])
     offsets = wanted.mean(axis=0)
@@ -77,7 +79,7 @@ def fit_kernel(present: np.ndarray, languages: list[str], landmarks: int, ridge:
 
 
 def fit_languages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
-                  per_language: int = 200, most: int = 2000, landmarks: int = 256, ridge: float = 1e-4) -> LanguageModel:
+                  per_language: int = 100, most: int = 1000, landmarks: int = 256, ridge: float = 1e-4) -> LanguageModel:
     """Fit a model on a bounded sample of labelled documents.
 
     The sample holds up to ``per_language`` documents of each language and up
@@ -104,14 +106,14 @@ def fit_languages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
     rows = with_columns(chosen.select(doc_id, lang, text), "grams BINARY", pack, text).select(doc_id, lang, "grams").collect()
     rows = sorted((str(r[0]), r[1], bytes(r[2])) for r in rows)
     rows.sort(key=lambda r: hash_order(r[0]))
-    present = np.array([np.unpackbits(np.frombuffer(r[2], np.uint8)) for r in rows], np.float32).reshape(len(rows), WIDTH)
+    present = np.zeros((len(rows), WIDTH), np.float32)
+    for row, (_, _, grams) in zip(present, rows, strict=True):
+        row[:] = np.unpackbits(np.frombuffer(grams, np.uint8))
     return fit_kernel(present, [r[1] for r in rows], landmarks, ridge)
 
 
 def hash_order(key: str) -> int:
     """A fixed shuffle, so that landmarks are spread over languages."""
-    import zlib
-
     return zlib.crc32(key.encode())
 
 

@@ -47,7 +47,8 @@ def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents as often as the weighted mix takes them, to the nearest whole copy."""
     copies = F.max(F.round(F.col("taken") / F.col("size"))).cast("int")
     taken = kept(mixing.mix_sources(docs).where("taken > 0").groupBy(F.col("doc_id").alias("_id")).agg(copies.alias("_copies")))
-    return (docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id"))).where("_copies > 0")
+    # The table of copies grows with the documents, so it is never broadcast.
+    return (docs.join(taken.hint("merge"), F.col("doc_id").eqNullSafe(F.col("_id"))).where("_copies > 0")
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns))
 
 
