@@ -40,7 +40,7 @@ BLOCK, LANES = 1024, 32
 FITTING = 0.98
 SEGMENT_TOKENS = 1_000_000
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 STORE = ("shard INT, segment INT, start BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths BINARY, tokens BINARY")
 
@@ -207,7 +207,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, doc_id: str = "d
 
         for batch in batches:
             texts, at = batch.column("text"), 0
-            for stop in cut_by_size(texts, 2_000_000):
+            for stop in cut_by_size(texts, 1_000_000):
                 found, sizes = encoder.encode(texts.slice(at, stop - at).to_pylist(), end)
                 ids += batch.column("id").slice(at, stop - at).to_pylist()
                 parts.append(found)
