@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,3 +51,13 @@ def job_dir(spark: SparkSession, job: str, base: str) -> str:
     Re-running the job over the same tables replaces what it wrote there.
     """
     return f"{shared_dir(spark)}/botsift/{job}/{hashlib.sha1(base.encode()).hexdigest()[:12]}"
+
+
+def kept(df: DataFrame) -> DataFrame:
+    """``df`` written once to a new folder below the shared folder and read back.
+
+    Later steps then start from the written rows, also after an executor is lost.
+    """
+    path = f"{shared_dir(df.sparkSession)}/botsift/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

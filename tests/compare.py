@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("tweets", "users", "tweet_scores", "stop_words")
+TABLES = ("tweets", "users", "tweet_scores", "stop_words", "retweets")
 
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
