@@ -1,14 +1,15 @@
 """A keyed Parquet table replaced atomically, version by version.
 
-Rows are laid out in blocks of the key (``key div block_size``); post ids
+Rows are laid out in blocks of the key (``key div block size``); post ids
 grow with time, so a batch of new or re-collected posts touches few blocks.
-Each merge writes the touched blocks to a fresh data folder, then commits a
-new version: a small manifest table ``<root>/v=<n>`` listing, per block, the
-folder holding its rows.  Spark's job commit leaves ``_SUCCESS`` only when
-every task has finished, and readers take the highest committed manifest,
-so a merge that stops part-way is never seen: the table is the old or the
-new version, never a mix.  Merges are idempotent, so re-applying a batch
-yields the same rows.
+The block size follows from how densely the first rows fill their key range
+and is stored with the table.  Each merge writes the touched blocks to a fresh
+data folder, then commits a new version: a small manifest table
+``<root>/v=<n>`` listing, per block, the folder holding its rows.  Spark's job
+commit leaves ``_SUCCESS`` only when every task has finished, and readers take
+the highest committed manifest, so a merge that stops part-way is never seen:
+the table is the old or the new version, never a mix.  Merges are idempotent,
+so re-applying a batch yields the same rows.
 
 Old versions and unreferenced data folders are kept; removing them is left
 to the table's owner.
@@ -18,12 +19,15 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# About 18 hours of time-ordered 64-bit post ids (milliseconds shifted by 22 bits).
-DEFAULT_BLOCK = 1 << 48
-_MANIFEST_DDL = "block bigint, path string"
+from botsift.operators.dedup import first_rows, latest_rows
+
+#: Rows that a block should hold, and the least number of blocks that the first rows are spread over.
+ROWS_PER_BLOCK = 1_000_000
+FIRST_BLOCKS = 32
+_MANIFEST_DDL = "block bigint, path string, size bigint"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -32,13 +36,14 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    p, fs = _fs(spark, path)
+    return [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()] if fs.exists(p) else []
+
+
 def all_versions(spark: SparkSession, root: str) -> list[int]:
-    p, fs = _fs(spark, root)
-    if not fs.exists(p):
-        return []
-    return sorted(int(st.getPath().getName()[2:]) for st in fs.listStatus(p)
-                  if st.isDirectory() and st.getPath().getName().startswith("v=")
-                  and st.getPath().getName()[2:].isdigit())
+    return sorted(int(name[2:]) for name in folders(spark, root) if name.startswith("v=") and name[2:].isdigit())
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[int]:
@@ -55,17 +60,25 @@ def current_path(spark: SparkSession, root: str) -> str | None:
     return f"{root}/v={v[-1]:08d}" if v else None
 
 
-def manifest(spark: SparkSession, root: str) -> dict[int, str]:
-    """Block number -> data folder of the current version."""
+def _manifest_rows(spark: SparkSession, root: str) -> list:
     path = current_path(spark, root)
-    if path is None:
-        return {}
     # one row per block of the key range: table metadata, not table rows
-    return {r["block"]: r["path"] for r in spark.read.schema(_MANIFEST_DDL).parquet(path).collect()}
+    return [] if path is None else spark.read.schema(_MANIFEST_DDL).parquet(path).collect()
+
+
+def manifest(spark: SparkSession, root: str) -> dict[int, str]:
+    """Block number -> data folder of the current version."""
+    return {r["block"]: r["path"] for r in _manifest_rows(spark, root)}
+
+
+def block_size(spark: SparkSession, root: str) -> int | None:
+    """Key values per block of the table, or None before its first rows."""
+    return next((r["size"] for r in _manifest_rows(spark, root)), None)
 
 
-def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    paths = sorted(set(manifest(spark, root).values()))
+def read_current(spark: SparkSession, root: str, schema=None, blocks: list[int] | None = None) -> DataFrame | None:
+    """The current version, or those of its ``blocks`` that exist; None without rows."""
+    paths = [p for b, p in sorted(manifest(spark, root).items()) if blocks is None or b in set(blocks)]
     if not paths:
         return None
     r = spark.read
@@ -74,71 +87,69 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame | Non
     return r.parquet(*paths)
 
 
-def _commit(spark: SparkSession, root: str, blocks: dict[int, str]) -> None:
-    nxt = max(all_versions(spark, root), default=0) + 1
-    rows = sorted(blocks.items())
-    spark.createDataFrame(rows, _MANIFEST_DDL).coalesce(1).write.mode("overwrite").parquet(f"{root}/v={nxt:08d}")
+def block_of(key: str, size: int) -> Column:
+    return F.floor(F.col(key) / F.lit(size)).cast("bigint")
 
 
-def _block(key: str | None, block_size: int):
-    if key is None:
-        return F.lit(0).cast("bigint")
-    return F.floor(F.col(key) / F.lit(block_size)).cast("bigint")
+def fitting_block_size(df: DataFrame, key: str) -> int:
+    """Key values that about ``ROWS_PER_BLOCK`` rows span, or fewer while ``df`` would fill few blocks.
 
+    A stream that starts with few rows should be given a block size instead.
+    """
+    low, high, rows = df.agg(F.min(key), F.max(key), F.count(key)).first()
+    if not rows:
+        return 1 << 48
+    return max(1, (high - low + 1) * min(ROWS_PER_BLOCK, -(-rows // FIRST_BLOCKS)) // rows)
 
-def _write_blocks(df: DataFrame, root: str, key: str | None, block_size: int) -> dict[int, str]:
-    """Write ``df`` split by block into a fresh data folder; returns block -> folder."""
-    folder = f"{root}/data/{uuid.uuid4().hex}"
-    with_block = df.withColumn("_block", _block(key, block_size))
-    with_block.write.mode("overwrite").partitionBy("_block").parquet(folder)
-    blocks = [r[0] for r in with_block.select("_block").distinct().collect()]
-    return {b: f"{folder}/_block={b}" for b in blocks}
 
+def _commit(spark: SparkSession, root: str, blocks: dict[int, str], size: int | None) -> None:
+    nxt = max(all_versions(spark, root), default=0) + 1
+    rows = [(b, p, size) for b, p in sorted(blocks.items())]
+    spark.createDataFrame(rows, _MANIFEST_DDL).coalesce(1).write.mode("overwrite").parquet(f"{root}/v={nxt:08d}")
 
-def write_version(spark: SparkSession, root: str, df: DataFrame, key: str | None = "tweet_id",
-                  block_size: int = DEFAULT_BLOCK) -> str:
-    """Replace the whole table with ``df`` as the next version (``key`` None: one block)."""
-    _commit(spark, root, _write_blocks(df, root, key, block_size))
-    return current_path(spark, root)
 
+def _write_blocks(df: DataFrame, root: str, block: str) -> dict[int, str]:
+    """Write ``df`` split by its column ``block`` into a fresh data folder; returns block -> folder."""
+    folder = f"{root}/data/{uuid.uuid4().hex}"
+    # One task writes a whole block, so a block is one file.
+    df.repartition(block).write.partitionBy(block).parquet(folder)
+    return {int(name.split("=")[1]): f"{folder}/{name}" for name in folders(df.sparkSession, folder) if name.startswith(f"{block}=")}
 
-def newest_per_key(df: DataFrame, key: str, order: str, newest: bool = True) -> DataFrame:
-    o = F.col(order).desc_nulls_last() if newest else F.col(order).asc_nulls_last()
-    w = Window.partitionBy(key).orderBy(o)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
+def write_version(spark: SparkSession, root: str, df: DataFrame, key: str = "tweet_id", size: int | None = None) -> str:
+    """Replace the whole table with ``df`` as the next version."""
+    size = size or fitting_block_size(df, key)
+    _commit(spark, root, _write_blocks(df.withColumn("_block", block_of(key, size)), root, "_block"), size)
+    return current_path(spark, root)
 
-def replace_blocks(spark: SparkSession, root: str, df: DataFrame, blocks: list[int], block_col: str) -> DataFrame:
+
+def replace_blocks(spark: SparkSession, root: str, df: DataFrame, blocks: list[int], block_col: str) -> None:
     """Replace the rows of ``blocks`` with ``df`` (whose ``block_col`` holds the
     block number) and commit; other blocks keep their folders."""
-    current = manifest(spark, root)
-    folder = f"{root}/data/{uuid.uuid4().hex}"
-    df.write.mode("overwrite").partitionBy(block_col).parquet(folder)
-    for b in blocks:
-        current.pop(b, None)
-    written = [r[0] for r in df.select(block_col).distinct().collect()]
-    current.update({b: f"{folder}/{block_col}={b}" for b in written})
-    _commit(spark, root, current)
-    return read_current(spark, root, df.drop(block_col).schema)
+    stay = {b: p for b, p in manifest(spark, root).items() if b not in set(blocks)}
+    _commit(spark, root, stay | _write_blocks(df, root, block_col), None)
 
 
 def merge_keyed(spark: SparkSession, root: str, batch: DataFrame, key: str = "tweet_id",
-                order: str = "ingested_at", newest: bool = True, block_size: int = DEFAULT_BLOCK) -> DataFrame:
+                order: str = "ingested_at", newest: bool = True, size: int | None = None) -> DataFrame:
     """Merge ``batch`` into the table at ``root``: per key, the row with the
     greatest (or least) ``order`` wins; new keys are inserted, none deleted.
 
-    Only the blocks the batch touches are read and rewritten.  Returns the
-    new committed version.  Idempotent: merging the same batch again gives
-    the same rows.
+    Only the blocks the batch touches are read and rewritten.  ``size`` sets
+    the block size of a new table.  Returns the new committed version.
+    Idempotent: merging the same batch again gives the same rows.
     """
-    cols = batch.columns
-    blocks = manifest(spark, root)
-    touched = [r[0] for r in batch.select(_block(key, block_size)).distinct().collect()]
-    old_paths = sorted({blocks[b] for b in touched if b in blocks})
-    union = batch.select(*cols)
-    if old_paths:
-        union = spark.read.schema(batch.schema).parquet(*old_paths).select(*cols).unionByName(union)
-    rewritten = _write_blocks(newest_per_key(union, key, order, newest), root, key, block_size)
-    blocks.update(rewritten)
-    _commit(spark, root, blocks)
-    return read_current(spark, root, batch.schema)
+    size = block_size(spark, root) or size or fitting_block_size(batch, key)
+    touched = touched_blocks(batch, key, size)
+    stored = read_current(spark, root, batch.schema, touched)
+    rows = batch if stored is None else stored.unionByName(batch)
+    merged = (latest_rows if newest else first_rows)(rows, key, order)
+    written = _write_blocks(merged.withColumn("_block", block_of(key, size)), root, "_block")
+    _commit(spark, root, manifest(spark, root) | written, size)
+    current = read_current(spark, root, batch.schema)
+    return spark.createDataFrame([], batch.schema) if current is None else current
+
+
+def touched_blocks(batch: DataFrame, key: str, size: int) -> list[int]:
+    """Numbers of the blocks that hold keys of ``batch``."""
+    return [r[0] for r in batch.select(block_of(key, size)).distinct().collect()]

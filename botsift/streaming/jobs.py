@@ -1,4 +1,4 @@
-"""Streaming upsert, daily class counts and scoring of collected posts."""
+"""Streaming upsert, daily class counts and scoring of collected posts; alerts on retweets."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from botsift.functions.labels import post_class
 from botsift.functions.profiles import date_utc
+from botsift.operators.dedup import first_rows
 from botsift.sources import versioned
-from botsift.sources.tables import shared_dir, table_path
+from botsift.sources.tables import kept, shared_dir, table_path
 
 
 def post_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,24 +63,24 @@ def daily_class_counts(first_rows: DataFrame, late_after_days: int = 2, group_by
 
 
 def run_daily_class_counts(spark: SparkSession, source: str, work: str, checkpoint: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None, block_size: int | None = None) -> DataFrame:
     """Running distinct posts per day and class, each post counted by its first row.
 
     The first row of every post (least ``ingested_at``) is kept in a table laid
     out by tweet_id block.  After each micro-batch only the blocks it touched
-    are recounted: partial counts per (block, day, class) are replaced for
-    those blocks, and the result sums the partial counts over blocks.
+    are read and recounted: partial counts per (block, day, class) are replaced
+    for those blocks, and the result sums the partial counts over blocks.
     """
     stream = post_stream(spark, source, max_files_per_trigger).select(*FIRST_COLUMNS)
-    block_size = versioned.DEFAULT_BLOCK
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        block = F.floor(F.col("tweet_id") / F.lit(block_size)).cast("bigint")
-        touched = [r[0] for r in batch.select(block).distinct().collect()]
-        firsts = versioned.merge_keyed(s, f"{work}/first_rows", batch, "tweet_id", "ingested_at", newest=False,
-                                       block_size=block_size)
-        fresh = firsts.withColumn("block", block).where(F.col("block").isin(touched))
+        s, table = batch.sparkSession, f"{work}/first_rows"
+        if batch.isEmpty():
+            return
+        versioned.merge_keyed(s, table, batch, "tweet_id", "ingested_at", newest=False, size=block_size)
+        size = versioned.block_size(s, table)
+        touched = versioned.touched_blocks(batch, "tweet_id", size)
+        fresh = versioned.read_current(s, table, batch.schema, touched).withColumn("block", versioned.block_of("tweet_id", size))
         partial = daily_class_counts(fresh, group_by=["block"])
         versioned.replace_blocks(s, f"{work}/partial_counts", partial, touched, "block")
 
@@ -93,26 +94,75 @@ def run_daily_class_counts(spark: SparkSession, source: str, work: str, checkpoi
 
 def run_scoring(spark: SparkSession, source: str, model, sink: str, checkpoint: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Score every post with a text once, with a fitted model.
-
-    ``model`` maps a DataFrame with ``tweet_id`` and ``text`` to one with
-    ``tweet_id``, ``probability`` and ``prediction``.  The stream drops posts
-    already seen with Spark's stateful deduplication, whose state is
-    partitioned by ``tweet_id`` across executors and kept in the checkpoint,
-    so a post is scored once across batches and restarts.  Each micro-batch
-    writes its own folder ``batch_id=<n>``; a replayed batch rewrites it.
+    """Keep one score per post with a text: that of its first collected row seen so far.
+
+    ``model`` adds ``probability`` and ``prediction`` to rows with a ``text``.
+    Scores are merged into a table keyed by post, where the least
+    ``ingested_at`` wins, so neither the order of arrival nor a replayed batch
+    changes the result.
     """
-    stream = (post_stream(spark, source, max_files_per_trigger)
-              .where(F.col("text").isNotNull())
-              .select("tweet_id", "text")
-              .dropDuplicates(["tweet_id"]))
+    stream = post_stream(spark, source, max_files_per_trigger).where(F.col("text").isNotNull()).select(
+        "tweet_id", "ingested_at", "text")
 
     def score(batch: DataFrame, batch_id: int) -> None:
-        model(batch).select("tweet_id", "probability", "prediction") \
-            .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        scored = kept(model(first_rows(batch)).select("tweet_id", "ingested_at", "probability", "prediction"))
+        versioned.merge_keyed(batch.sparkSession, sink, scored, "tweet_id", "ingested_at", newest=False)
 
     _run(stream, score, checkpoint, "score_tweets")
-    return spark.read.parquet(sink).select("tweet_id", "probability", "prediction")
+    scores = versioned.read_current(spark, sink, "tweet_id bigint, probability double, prediction int")
+    return spark.createDataFrame([], "tweet_id bigint, probability double, prediction int") if scores is None else scores
+
+
+RETWEET_COLUMNS = ["retweet_id", "source_id", "user_id", "retweeted_at"]
+BURST_DDL = "source_id bigint, minute timestamp, accounts bigint, retweets bigint, first_retweet timestamp"
+_MINUTE = 60_000_000  # microseconds
+
+
+def retweet_bursts(retweets: DataFrame, least_accounts: int = 5) -> DataFrame:
+    """Sources that at least ``least_accounts`` accounts passed on within one UTC minute.
+
+    ``retweets`` has one row per retweet, with a source and a time.
+    """
+    minute = F.timestamp_micros(F.floor(F.unix_micros("retweeted_at") / _MINUTE).cast("bigint") * _MINUTE)
+    accounts = retweets.groupBy("source_id", minute.alias("minute"), "user_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("retweeted_at").alias("first"))
+    return accounts.groupBy("source_id", "minute").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("n").alias("retweets"), F.min("first").alias("first_retweet")
+    ).where(F.col("accounts") >= least_accounts)
+
+
+def run_retweet_bursts(spark: SparkSession, source: str, work: str, checkpoint: str, least_accounts: int = 5,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raise an alert once for every source and minute with many accounts, while retweets arrive.
+
+    Distinct retweets are kept in a table laid out by hour, and a micro-batch
+    reads and rewrites only the hours it has rows of, however late they are.
+    Its new alerts go to ``work/alerts/batch_id=<n>``; a replayed batch writes
+    the same ones again in the same place.  Returns all bursts with their final counts.
+    """
+    table, alerts = f"{work}/retweets", f"{work}/alerts"
+    stream = post_stream(spark, source, max_files_per_trigger).select(*RETWEET_COLUMNS).where(
+        "source_id IS NOT NULL AND retweeted_at IS NOT NULL")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        rows = batch.withColumn("hour", F.floor(F.unix_micros("retweeted_at") / (60 * _MINUTE)).cast("bigint"))
+        hours = [r[0] for r in rows.select("hour").distinct().collect()]
+        if not hours:
+            return
+        stored = versioned.read_current(s, table, batch.schema, hours)
+        if stored is not None:
+            rows = rows.unionByName(stored.withColumn("hour", F.floor(F.unix_micros("retweeted_at") / (60 * _MINUTE)).cast("bigint")))
+        versioned.replace_blocks(s, table, rows.dropDuplicates(["retweet_id"]), hours, "hour")
+        bursts = retweet_bursts(versioned.read_current(s, table, batch.schema, hours), least_accounts)
+        known = [f"{alerts}/{name}" for name in versioned.folders(s, alerts) if int(name.split("=")[1]) < batch_id]
+        if known:
+            bursts = bursts.join(s.read.schema(BURST_DDL).parquet(*known).select("source_id", "minute"), ["source_id", "minute"], "left_anti")
+        bursts.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
+
+    _run(stream, merge, checkpoint, "retweet_bursts")
+    rows = versioned.read_current(spark, table, stream.schema)
+    return spark.createDataFrame([], BURST_DDL) if rows is None else retweet_bursts(rows, least_accounts)
 
 
 # Jobs over a table folder ---------------------------------------------------------
@@ -133,9 +183,15 @@ def stream_daily_class_counts(spark: SparkSession, base: str) -> DataFrame:
     return run_daily_class_counts(spark, table_path(base, "tweets"), work, f"{work}/checkpoint")
 
 
+def stream_retweet_bursts(spark: SparkSession, base: str) -> DataFrame:
+    """Sources that at least five accounts passed on within one minute, from the retweet stream."""
+    work = _work(spark, "stream_retweet_bursts")
+    return run_retweet_bursts(spark, table_path(base, "retweets"), work, f"{work}/checkpoint")
+
+
 def stream_score_tweets(spark: SparkSession, base: str, cutoff: str = "2015-07-01") -> DataFrame:
     """Fit the text model on posts collected before ``cutoff`` (a UTC date), then score the
-    post stream, each post once."""
+    post stream, each post by its first collected row with a text."""
     from botsift.functions import text as tx
     from botsift.operators import textmodel as txm
     from botsift.plans.common import classed_posts, stop_list
@@ -167,3 +223,10 @@ SELECT CAST(created_at AS DATE) AS day,
 FROM (SELECT * FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at) = 1)
 WHERE created_at IS NOT NULL GROUP BY 1, 2
 """
+
+STREAM_RETWEET_BURSTS_SQL = """
+SELECT source_id, date_trunc('minute', retweeted_at) AS minute, count(DISTINCT user_id) AS accounts,
+       count(DISTINCT retweet_id) AS retweets, min(retweeted_at) AS first_retweet
+FROM retweets WHERE source_id IS NOT NULL AND retweeted_at IS NOT NULL
+GROUP BY 1, 2 HAVING count(DISTINCT user_id) >= 5
+"""

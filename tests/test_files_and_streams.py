@@ -194,8 +194,7 @@ def test_stream_scoring_scores_each_post_once_across_restarts(spark):
     os.makedirs(folder)
 
     def model(df):
-        return df.select("tweet_id", F.length("text").cast("double").alias("probability"),
-                         F.lit(1).alias("prediction"))
+        return df.withColumns({"probability": F.length("text").cast("double"), "prediction": F.lit(1)})
 
     for i in range(3):
         shutil.copy(f"{staged}/part-{i}.parquet", f"{folder}/part-{i}.parquet")
@@ -207,21 +206,21 @@ def test_stream_scoring_scores_each_post_once_across_restarts(spark):
 def test_merge_rewrites_only_touched_blocks(spark):
     root = fresh("table-") + "/t"
     versioned.write_version(spark, root, _posts(spark, [(1, ts(1), 1), (15, ts(1), 1), (25, ts(1), 1)]),
-                            block_size=10)
+                            size=10)
     before = versioned.manifest(spark, root)
-    merged = versioned.merge_keyed(spark, root, _posts(spark, [(16, ts(2), 2), (15, ts(3), 3)]), block_size=10)
+    merged = versioned.merge_keyed(spark, root, _posts(spark, [(16, ts(2), 2), (15, ts(3), 3)]), size=10)
     after = versioned.manifest(spark, root)
     assert sorted(before) == [0, 1, 2] and after[0] == before[0] and after[2] == before[2]
     assert after[1] != before[1]
     assert sorted((r.tweet_id, r.n) for r in merged.collect()) == [(1, 1), (15, 3), (16, 2), (25, 1)]
 
 
-def test_daily_counts_with_small_blocks_match_one_pass(spark, monkeypatch):
+def test_daily_counts_with_small_blocks_match_one_pass(spark):
     base = fresh("stream-")
     folder = _split_files(spark, base, STREAM_ROWS, 3)
     whole = jobs.run_daily_class_counts(spark, folder, base + "/w1", base + "/c1")
-    monkeypatch.setattr(versioned, "DEFAULT_BLOCK", 2)  # many blocks, each batch touching a few
-    blocked = jobs.run_daily_class_counts(spark, folder, base + "/w2", base + "/c2", max_files_per_trigger=1)
+    blocked = jobs.run_daily_class_counts(spark, folder, base + "/w2", base + "/c2", max_files_per_trigger=1,
+                                          block_size=2)  # many blocks, each batch touching a few
     assert sorted(whole.collect()) == sorted(blocked.collect())
 
 
@@ -233,3 +232,45 @@ def test_balance_rates(spark):
     assert n[1] == 1000 and 850 < n[0] < 1150
     fixed = sampling.balance_classes(df, "tweet_id", "class", rate=0.5)
     assert fixed.where("class = 0").count() > 1300
+
+
+def test_one_new_row_leaves_most_blocks_in_place(spark):
+    root = fresh("table-") + "/t"
+    versioned.write_version(spark, root, _posts(spark, [(i * 1000, ts(1), 1) for i in range(200)]))
+    before = versioned.manifest(spark, root)
+    versioned.merge_keyed(spark, root, _posts(spark, [(5, ts(2), 2)]))
+    after = versioned.manifest(spark, root)
+    assert len(before) >= 25 and sum(after[b] != p for b, p in before.items()) == 1
+
+
+def test_scores_come_from_the_first_collected_text(spark):
+    base = fresh("stream-")
+    rows = [(1, 10, "later", "1", ts(1), ts(9)), (1, 10, None, "1", ts(1), ts(1)), (1, 10, "one", "1", ts(1), ts(2)),
+            (2, 10, "b", "1", ts(1), ts(3))]
+    folder = base + "/arrivals"
+    os.makedirs(folder)
+    import shutil
+
+    for i, row in enumerate(rows):  # the later collection arrives first
+        shutil.copytree(_split_files(spark, base, [row], 1, f"staged{i}"), folder, dirs_exist_ok=True,
+                        copy_function=lambda a, b, i=i: shutil.copy(a, b.replace("part-0", f"file-{i}")))
+        out = jobs.run_scoring(spark, folder, lambda df: df.withColumns(
+            {"probability": F.length("text").cast("double"), "prediction": F.lit(1)}), base + "/scores", base + "/ckpt")
+    assert {r.tweet_id: r.probability for r in out.collect()} == {1: 3.0, 2: 1.0}
+
+
+def test_burst_alerts_are_raised_once(spark):
+    import glob
+    import shutil
+
+    base = fresh("stream-")
+    first = ts(1)
+    rows = [(i, 7, i, first.replace(second=i)) for i in range(8)] + [(20, 8, 1, first), (21, None, 2, first), (22, 7, 3, None)]
+    df = spark.createDataFrame(rows + rows[:3], "retweet_id bigint, source_id bigint, user_id bigint, retweeted_at timestamp")
+    os.makedirs(base + "/arrivals")
+    for i in range(3):  # restarted for every file; account 5 completes the burst, later ones do not repeat it
+        df.where(F.col("retweet_id") % 3 == i).coalesce(1).write.parquet(f"{base}/staged{i}")
+        shutil.copy(glob.glob(f"{base}/staged{i}/*.parquet")[0], f"{base}/arrivals/{i}.parquet")
+        out = jobs.run_retweet_bursts(spark, base + "/arrivals", base + "/w", base + "/c")
+    assert [(r.source_id, r.accounts, r.retweets) for r in out.collect()] == [(7, 8, 8)]
+    assert [(r.source_id, r.accounts) for r in spark.read.parquet(base + "/w/alerts").collect()] == [(7, 6)]
