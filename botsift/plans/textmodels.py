@@ -19,7 +19,7 @@ from botsift.operators import terms as tm
 from botsift.operators import textmodel as txm
 from botsift.plans import duck as _d
 from botsift.plans.common import classed_posts, stop_list
-from botsift.sources.tables import job_dir
+from botsift.sources.tables import job_dir, kept
 
 
 def prepared_posts(spark: SparkSession, base: str, lang: str | None = None, seed: int = 100,
@@ -196,16 +196,14 @@ def _classification_row(spark: SparkSession, dropped: int, train_rows: int, scor
         "dropped bigint, train_rows bigint, test_rows bigint, weighted_f1 double, accuracy double")
 
 
-def run_tfidf_naive_bayes(spark: SparkSession, base: str, out: str, buckets: int = 20, seed: int = 100,
-                          train_share: float = 0.7) -> DataFrame:
-    """Hashed TF-IDF and multinomial naive Bayes (Spark ML), weighted F1 and accuracy.
+def _fit_hashed_tfidf(spark: SparkSession, base: str, out: str, classifier, buckets: int, seed: int, train_share: float):
+    """Fit ``classifier`` on hashed TF-IDF vectors of training posts and score the held-out ones.
 
     Posts without text or class are dropped once, before the split; the IDF
-    weights and the model see training posts only.  Writes ``model`` and
-    ``metrics`` under ``out``.
+    weights and the model see training posts only.  Writes ``model`` under
+    ``out``; returns the numbers of dropped and training posts and the scored ones.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import NaiveBayes
     from pyspark.ml.feature import IDF, HashingTF
 
     p = (prepared_posts(spark, base, None, seed, train_share)
@@ -215,15 +213,24 @@ def run_tfidf_naive_bayes(spark: SparkSession, base: str, out: str, buckets: int
         "label_d", F.col("class").cast("double"))
     train, test = ok.where(F.col("split") == "train"), ok.where(F.col("split") == "test")
     txm.require_both_classes(train)
-    pipe = Pipeline(stages=[
+    model = Pipeline(stages=[
         HashingTF(inputCol="simple_tokens", outputCol="tf", numFeatures=buckets),
         IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label_d", smoothing=1.0, modelType="multinomial"),
-    ])
-    model = pipe.fit(train)
+        classifier.setFeaturesCol("features").setLabelCol("label_d"),
+    ]).fit(train)
     model.write().overwrite().save(f"{out}/model")
-    scored = model.transform(test).select(F.col("class").alias("label"), F.col("prediction").cast("int"))
-    row = _classification_row(spark, dropped, train.count(), scored)
+    scored = model.transform(test).withColumn("label", F.col("class")).withColumn("prediction", F.col("prediction").cast("int"))
+    return dropped, train.count(), scored
+
+
+def run_tfidf_naive_bayes(spark: SparkSession, base: str, out: str, buckets: int = 20, seed: int = 100,
+                          train_share: float = 0.7) -> DataFrame:
+    """Hashed TF-IDF and multinomial naive Bayes: weighted F1 and accuracy.  Writes ``model`` and ``metrics`` under ``out``."""
+    from pyspark.ml.classification import NaiveBayes
+
+    classifier = NaiveBayes(smoothing=1.0, modelType="multinomial")
+    dropped, train_rows, scored = _fit_hashed_tfidf(spark, base, out, classifier, buckets, seed, train_share)
+    row = _classification_row(spark, dropped, train_rows, scored.select("label", "prediction"))
     row.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
 
@@ -233,6 +240,27 @@ def tfidf_naive_bayes_job(spark: SparkSession, base: str) -> DataFrame:
     return run_tfidf_naive_bayes(spark, base, job_dir(spark, "tfidf_naive_bayes_job", base))
 
 
+def run_tfidf_logreg(spark: SparkSession, base: str, out: str, buckets: int = 20, seed: int = 24,
+                     train_share: float = 0.7, max_iter: int = 10, reg: float = 0.0) -> DataFrame:
+    """Hashed TF-IDF and logistic regression: AUC and accuracy.  Writes ``model`` and ``metrics`` under ``out``."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import vector_to_array
+
+    classifier = LogisticRegression(maxIter=max_iter, regParam=reg)
+    dropped, train_rows, scored = _fit_hashed_tfidf(spark, base, out, classifier, buckets, seed, train_share)
+    scored = kept(scored.select("label", "prediction", vector_to_array("probability")[1].alias("score")))
+    (ev.classification_metrics(scored).join(ev.auc(scored))
+     .select(F.lit(dropped).cast("bigint").alias("dropped"), F.lit(train_rows).cast("bigint").alias("train_rows"),
+             F.col("rows").alias("test_rows"), F.col("auc").alias("auc_test"), "accuracy")
+     .write.mode("overwrite").parquet(f"{out}/metrics"))
+    return spark.read.parquet(f"{out}/metrics")
+
+
+def tfidf_logreg_job(spark: SparkSession, base: str) -> DataFrame:
+    """Hashed TF-IDF features and logistic regression, evaluated on held-out posts."""
+    return run_tfidf_logreg(spark, base, job_dir(spark, "tfidf_logreg_job", base))
+
+
 def run_count_naive_bayes(spark: SparkSession, base: str, out: str, seed: int = 100, train_share: float = 0.7,
                           min_df: int = 5, size: int = 10_000) -> DataFrame:
     """Vocabulary count vectors and naive Bayes in closed form; writes ``model`` tables and ``metrics``."""
