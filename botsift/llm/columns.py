@@ -1,16 +1,13 @@
-"""Helpers shared by the text operators: per-row kernels, byte-level words, kept tables."""
+"""Helpers shared by the text operators: per-row kernels and byte-level words."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from botsift.sources.tables import shared_dir
-
 #: Maps A-Z to a-z and every ASCII character that is neither a letter nor a digit to a space.
 #: Bytes of characters beyond ASCII stay, so they belong to words.
 ALPHANUMERIC = bytes(
@@ -56,13 +53,3 @@ def as_lists(column: pa.Array) -> list:
     if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
         column = column.cast(pa.large_binary())
     return column.to_pylist()
-
-
-def kept(df: DataFrame) -> DataFrame:
-    """``df`` written once to a new folder below ``spark.checkpoint.dir`` and read back.
-
-    Later steps then start from the written rows, also after an executor is lost.
-    """
-    path = f"{shared_dir(df.sparkSession)}/botsift/llm/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from botsift.llm import decontaminate, language, mixing, reports, simhash
-from botsift.llm.columns import kept
-from botsift.sources.tables import read_table
+from botsift.sources.tables import kept, read_table
 
 
 def beside_text(docs: DataFrame) -> DataFrame:
