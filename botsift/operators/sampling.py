@@ -74,13 +74,15 @@ def balance_classes(df: DataFrame, key: str, class_col: str = "class", seed: int
         f = min(n0, n1) / max(n0, n1)
     else:
         f = float(rate)
-    minority_rows = df.where(F.col(class_col) == minority).withColumn(copy_col, F.lit(1))
-    majority = df.where(F.col(class_col) == 1 - minority)
-    if replace:
-        majority_rows = poisson_copies(majority, key, f, seed, tag, copy_col)
-    else:
-        majority_rows = sample_fraction(majority, key, min(f, 1.0), seed, tag).withColumn(copy_col, F.lit(1))
-    return minority_rows.unionByName(majority_rows)
+    drawn = keyed_uniform(key, tag, seed)
+    copies = poisson_count(drawn, f) if replace else (drawn < F.lit(f)).cast("int")
+    return (
+        df.where(F.col(class_col).isin(0, 1))
+        .withColumn("_k", F.when(F.col(class_col) == minority, F.lit(1)).otherwise(copies))
+        .where(F.col("_k") >= 1)
+        .withColumn(copy_col, F.explode(F.sequence(F.lit(1), F.col("_k"))))
+        .drop("_k")
+    )
 
 
 def stack_batches(first: DataFrame, *others: DataFrame) -> DataFrame:

@@ -1,57 +1,25 @@
-"""Stop-word removal with a size-checked in-row path and a join fallback."""
+"""Dropping stop words from token tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest stop list kept as an in-plan literal set; longer lists are joined.
-MAX_INLINE_WORDS = 50_000
-
 
 class StopList:
     """The words of a stop-word table, compared without regard to case.
 
-    Stop lists are small (a few hundred words), so they are normally read once
-    to the driver and embedded in the plan as a hash set -- filtering tokens
-    then needs no join or shuffle.  The size is checked: a list longer than
-    ``max_inline`` is kept as a DataFrame and applied with a join instead.
+    Lists of any length take the same way: a join, which Spark broadcasts if
+    the list is small.
     """
 
-    def __init__(self, words: DataFrame, column: str = "word", max_inline: int = MAX_INLINE_WORDS):
-        lowered = words.select(F.lower(F.col(column)).alias("word")).where(F.col("word").isNotNull()).distinct()
-        head = [r["word"] for r in lowered.limit(max_inline + 1).collect()]
-        if len(head) <= max_inline:
-            self.words: list[str] | None = sorted(head)
-            self.table: DataFrame | None = None
-        else:
-            self.words = None
-            self.table = lowered
-
-    @property
-    def inline(self) -> bool:
-        return self.words is not None
+    def __init__(self, words: DataFrame, column: str = "word"):
+        self.table = words.select(F.lower(F.col(column)).alias("_stop")).where(F.col("_stop").isNotNull()).distinct()
 
     def all_words(self) -> list[str]:
         """The whole list, as state of a model."""
-        return self.words if self.words is not None else sorted(r["word"] for r in self.table.collect())
-
-    def is_stop(self, token: Column) -> Column:
-        """True when a token is a stop word (in-row path only)."""
-        if self.words is None:
-            raise ValueError("stop list too long to inline; use drop_from on exploded tokens")
-        if not self.words:
-            return F.lit(False)
-        return F.lower(token).isin(self.words)
-
-    def filter_array(self, tokens: Column) -> Column:
-        """The token array without stop words, order and repeats kept."""
-        if self.words is not None and not self.words:
-            return tokens
-        return F.filter(tokens, lambda t: ~self.is_stop(t))
+        return sorted(r["_stop"] for r in self.table.collect())
 
     def drop_from(self, df: DataFrame, term: str = "term") -> DataFrame:
         """Rows of an exploded token table whose ``term`` is not a stop word."""
-        if self.words is not None:
-            return df.where(~self.is_stop(F.col(term))) if self.words else df
-        return df.join(self.table, F.lower(df[term]) == self.table["word"], "left_anti")
+        return df.join(self.table, F.lower(df[term]) == self.table["_stop"], "left_anti")

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from botsift.operators.ordered import running_totals
 
-# Vocabularies up to this size are broadcast to the tasks that join them.
-MAX_BROADCAST_TERMS = 2_000_000
-
 
 def term_counts(posts: DataFrame, key: str, tokens: Column, weight: str | None = None,
                 keep: list[str] | None = None) -> DataFrame:
@@ -80,18 +77,14 @@ def alphabetical_index(terms: DataFrame, term: str = "term") -> DataFrame:
     return ranked.select(term, (F.col("_c_rows") - 1).cast("int").alias("idx"))
 
 
-_VECTOR_JSON = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
-
 def vector_entries(df: DataFrame, vector: str, keep: list[str], index: str = "idx", value: str = "value") -> DataFrame:
     """Non-zero entries of a Spark ML vector column as (keep..., index, value) rows.
 
-    The vector's JSON form exposes its sparse indices, so a sparse vector is
-    expanded without ever materializing its zeros.
+    A sparse vector is expanded without ever materializing its zeros.
     """
-    parsed = df.select(*keep, F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _VECTOR_JSON).alias("_j"))
-    vals = F.col("_j.v.values")
+    parsed = df.select(*keep, F.unwrap_udt(vector).alias("_v"))
+    vals = F.col("_v.values")
     positions = F.when(F.size(vals) > 0, F.sequence(F.lit(0), F.size(vals) - 1)).otherwise(F.array().cast("array<int>"))
-    idx = F.when(F.col("_j.v.type") == 0, F.col("_j.v.indices")).otherwise(positions)
+    idx = F.when(F.col("_v.type") == 0, F.col("_v.indices")).otherwise(positions)
     pairs = parsed.select(*keep, F.inline(F.arrays_zip(idx.alias("i"), vals.alias("x"))))
     return pairs.where(F.col("x") != 0).select(*keep, F.col("i").cast("int").alias(index), F.col("x").alias(value))

@@ -91,9 +91,6 @@ def remove_stopwords(spark: SparkSession, base: str) -> DataFrame:
     """White-space tokens without stop words, order and repeats kept."""
     stops = stop_list(spark, base)
     p = posts(spark, base, "text").where(F.col("text").isNotNull())
-    if stops.inline:
-        kept = p.select("tweet_id", F.posexplode(stops.filter_array(tx.tokens_whitespace("text"))).alias("pos", "token"))
-        return kept.select("tweet_id", F.col("pos").cast("int"), "token")
     exploded = p.select("tweet_id", F.posexplode(tx.tokens_whitespace("text")).alias("p0", "term"))
     kept = stops.drop_from(exploded, "term")
     w = Window.partitionBy("tweet_id").orderBy("p0")
@@ -111,8 +108,6 @@ def _content_terms(spark: SparkSession, base: str, *columns: str, classed: bool
     if sample_posts is not None:
         p = sampling.sample_n(p, "tweet_id", sample_posts, 100, "pick")
     keep = [*columns, *(["class"] if classed else [])]
-    if stops.inline:
-        return p.select("tweet_id", *keep, F.explode(stops.filter_array(tx.tokens_whitespace("text"))).alias("term"))
     return stops.drop_from(p.select("tweet_id", *keep, F.explode(tx.tokens_whitespace("text")).alias("term")))
 
 
@@ -221,14 +216,8 @@ def _post_term_counts(spark: SparkSession, base: str, tokenizer=tx.tokens_whites
     """(latest posts, per-post term counts) with stop words removed."""
     p = posts(spark, base, "text", *extra)
     toks = tokenizer("text")
-    stops = stop_list(spark, base) if stop else None
-    if stops is not None and stops.inline:
-        counts = tm.term_counts(p, "tweet_id", stops.filter_array(toks))
-    else:
-        counts = tm.term_counts(p, "tweet_id", toks)
-        if stops is not None:
-            counts = stops.drop_from(counts)
-    return p, counts
+    counts = tm.term_counts(p, "tweet_id", toks)
+    return p, stop_list(spark, base).drop_from(counts) if stop else counts
 
 
 def vocabulary_fit(spark: SparkSession, base: str, min_df: int = 5, size: int = 10_000) -> DataFrame:

@@ -136,31 +136,58 @@ def infer_types(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(F.array(*out)))
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of every record, exactly as it stands in the files, as column ``record``.
+
+    Spark keeps the text of records that do not fit the schema; a date format
+    that no field follows makes that all of them.
+    """
+    reader = _reader(spark, uuid.uuid4().hex).option("timestampFormat", f"'{uuid.uuid4().hex}'")
+    rows = reader.option("columnNameOfCorruptRecord", "record").schema("first TIMESTAMP, record STRING").csv(path)
+    return rows.select(F.coalesce("record", F.col("first").cast("string"), F.lit("")).alias("record"))
+
+
+def parse_records(records: DataFrame, names: list[str]) -> DataFrame:
+    """``records`` with the fields of each ``record`` as text columns; missing fields are null, surplus ones ignored."""
+    empty = uuid.uuid4().hex
+    options = {"quote": '"', "escape": '"', "multiLine": "true", "emptyValue": empty, "nullValue": "",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    fields = ", ".join(f"`{n}` STRING" for n in names)
+    parsed = records.select("record", F.from_csv("record", fields, options).alias("_f"))
+    return _unmark(parsed.select("record", "_f.*"), empty)
+
+
 def ingest_csv(spark: SparkSession, src: str, out: str, schema: T.StructType, required: list[str],
                partition_by: str | None = None) -> DataFrame:
     """Read CSV files under ``schema``; quarantine bad records; write good ones as Parquet.
 
     A record is bad when a ``required`` field is missing or does not parse.
-    Bad records are written whole, as their CSV text, to ``out/quarantine``;
-    good rows go to ``out/table`` (partitioned by ``partition_by``) and
-    ``out/counts`` holds the numbers of good and bad records.  Outputs are
-    replaced on a re-run.  Returns the good rows.
+    ``out/quarantine`` holds the text of each bad record as it stood in its
+    file (column ``record``), ``out/table`` the good rows and ``out/counts``
+    the numbers of good and bad records.  Outputs are replaced on a re-run.
+    Returns the good rows.
+
+    With ``partition_by`` (a text column) the table has a folder per value,
+    ``(empty)`` for the empty text.  Folder names cannot tell all values apart,
+    so the exact one is stored as ``<partition_by>_value``.
     """
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    raw = read_csv_strings(spark, src, text_schema)
-    typed = raw.select(*[F.col(f.name).alias(f"_raw_{f.name}") for f in schema.fields],
-                       *[convert(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
-    bad_cond = F.lit(False)
+    names = schema.fieldNames()
+    parsed = parse_records(read_records(spark, src), names)
+    typed = parsed.select("record", *[convert(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+    bad = F.lit(False)
     for r in required:
-        bad_cond = bad_cond | F.col(r).isNull()
-    flagged = typed.withColumn("_bad", bad_cond).checkpoint(eager=True)
-    bad = flagged.where("_bad").select(*[F.col(f"_raw_{f.name}").alias(f.name) for f in schema.fields])
-    csv_lines(bad).write.mode("overwrite").text(f"{out}/quarantine")
-    good = flagged.where(~F.col("_bad")).select(*[f.name for f in schema.fields])
-    w = good.write.mode("overwrite")
+        bad = bad | F.col(r).isNull()
+    typed.where(bad).select("record").write.mode("overwrite").parquet(f"{out}/quarantine")
+    good, stored = typed.where(~bad).select(*names), list(schema.fields)
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(f"{out}/table")
-    counts = flagged.groupBy().agg(F.count_if(~F.col("_bad")).alias("good"), F.count_if("_bad").alias("bad"))
-    counts.write.mode("overwrite").parquet(f"{out}/counts")
-    return spark.read.schema(schema).parquet(f"{out}/table").select(*[f.name for f in schema.fields])
+        exact = f"{partition_by}_value"
+        good = good.withColumn(exact, F.col(partition_by)).withColumn(
+            partition_by, F.when(F.col(exact) == "", "(empty)").otherwise(F.col(exact)))
+        stored = [T.StructField(exact, f.dataType) if f.name == partition_by else f for f in stored]
+        good.write.mode("overwrite").partitionBy(partition_by).parquet(f"{out}/table")
+    else:
+        good.write.mode("overwrite").parquet(f"{out}/table")
+    table = spark.read.schema(T.StructType(stored)).parquet(f"{out}/table")
+    n_bad = spark.read.schema("record STRING").parquet(f"{out}/quarantine").agg(F.count("*").alias("bad"))
+    table.agg(F.count("*").alias("good")).select("good", n_bad.scalar().alias("bad")).write.mode("overwrite").parquet(f"{out}/counts")
+    return table.select(*[F.col(f.name).alias(n) for f, n in zip(stored, names, strict=True)])

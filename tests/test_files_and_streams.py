@@ -75,13 +75,27 @@ def test_ingest_quarantines_bad_records(spark):
     good = csv.ingest_csv(spark, src + "/in", out, schema, ["tweet_id", "ingested_at"], "lang")
     assert sorted(r.tweet_id for r in good.collect()) == [1, 4]
     assert {r.tweet_id: r.text for r in good.collect()}[4] == "multi\nline"
-    bad = spark.read.text(out + "/quarantine", wholetext=False).collect()
-    assert sorted(r.value for r in bad) == ['"3","no time",,', '"x2","bad id","2015-01-02T03:04:05Z","en"']
+    bad = spark.read.parquet(out + "/quarantine").collect()
+    assert sorted(r.record for r in bad) == ['"3","no time",,', '"x2","bad id","2015-01-02T03:04:05Z","en"']
     counts = spark.read.parquet(out + "/counts").first()
     assert (counts.good, counts.bad) == (2, 2)
     assert os.path.isdir(out + "/table/lang=it") and os.path.isdir(out + "/table/lang=__HIVE_DEFAULT_PARTITION__")
 
 
+def test_ingest_keeps_the_text_of_bad_records(spark):
+    # Made-up records: odd quoting, too few and too many fields, line breaks, a lone field.
+    bad = ['"x1",plain,"en","MORE"', 'x2,plain,en', ',"no id\r\n, two lines","en"', 'lone', '"x3","say ""hi""",', 'x4,,,']
+    good = ['1,plain,""', '"2","two\nlines",', '3,"surplus",en,more', '"4","\x01","(empty)"']
+    src = fresh("ingest-")
+    with open(src + "/posts.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(["id,text,lang", *bad, *good]) + "\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("lang", T.StringType())])
+    rows = csv.ingest_csv(spark, src + "/posts.csv", src + "/out", schema, ["id"], "lang")
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, "plain", ""), (2, "two\nlines", None), (3, "surplus", "en"), (4, "\x01", "(empty)")]
+    assert sorted(r.record for r in spark.read.parquet(src + "/out/quarantine").collect()) == sorted(bad)
+
+
 def _posts(spark, rows):
     return spark.createDataFrame(rows, "tweet_id bigint, ingested_at timestamp, n int")
 
