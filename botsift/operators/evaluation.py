@@ -30,7 +30,14 @@ def score_counts(df: DataFrame, score: str = "score", label: str = "label", grou
 
 def curve_counts(df: DataFrame, score: str = "score", label: str = "label", groups: Sequence[str] = ()) -> DataFrame:
     """Per distinct score, descending: tp/fp of 'score >= s', point number and totals P, N."""
-    counts = score_counts(df, score, label, groups)
+    return curve_from_counts(score_counts(df, score, label, groups), score, groups)
+
+
+def curve_from_counts(counts: DataFrame, score: str = "score", groups: Sequence[str] = ()) -> DataFrame:
+    """``curve_counts`` from the output of ``score_counts``.
+
+    It is read twice, once to choose value ranges, so counts that are costly to compute should be checkpointed.
+    """
     return (
         running_totals(counts, score, ["pos", "neg"], groups, descending=True, with_grand_totals=True)
         .withColumnRenamed("cum_pos", "tp")

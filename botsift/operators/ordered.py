@@ -22,7 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 64
+#: The most ranges used by default: each is a branch of the expression that finds a row's range.
+MOST_BUCKETS = 1000
 _SAMPLE_PER_BUCKET = 16
 
 
@@ -70,7 +71,7 @@ def running_totals(
     sums: Sequence[str],
     groups: Sequence[str] = (),
     descending: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     prefix: str = "cum_",
     with_grand_totals: bool = False,
 ) -> DataFrame:
@@ -78,7 +79,10 @@ def running_totals(
 
     Also adds ``<prefix>rows`` (the position from 1).  With
     ``with_grand_totals``, each row also carries ``total_<col>`` per group.
+    By default there are as many ranges as the session has shuffle partitions.
     """
+    if buckets is None:
+        buckets = min(MOST_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     groups = list(groups)
     cuts = _boundaries(df, value, buckets)
     b = bucket_of(F.col(value), cuts)

@@ -161,7 +161,8 @@ def run_text_classifier(spark: SparkSession, base: str, out: str, lang: str | No
             .unionByName(txm.score_logistic(model, ok.where(F.col("split") == "test")
                                             .select("class", "tokens").withColumn("side", F.lit("test"))))
             .select("side", F.col("probability").alias("score"), F.col("class").alias("label")))
-    curve = ev.curve_counts(both, groups=["side"]).checkpoint(eager=True)
+    counted = ev.score_counts(both, groups=["side"]).checkpoint(eager=True)
+    curve = ev.curve_from_counts(counted, groups=["side"]).checkpoint(eager=True)
     train_curve = curve.where(F.col("side") == "train")
     ev.roc_from_curve(train_curve).write.mode("overwrite").parquet(f"{out}/roc")
     ev.pr_from_curve(train_curve).write.mode("overwrite").parquet(f"{out}/pr")
