@@ -34,7 +34,7 @@ def license_notices(spark: SparkSession, base: str) -> DataFrame:
     phrases = F.filter("places", lambda p: p["phrase"])
     labels = lambda places: F.concat_ws(",", F.array_sort(F.array_distinct(F.transform(places, lambda p: p["label"]))))
     starts = F.transform(phrases, lambda p: p["first"])
-    return found.select("doc_id", F.size(phrases).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
+    return found.select("doc_id", "n_words", F.size(phrases).cast("bigint").alias("n_base"), F.array_min(starts).alias("first_word"),
                         F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("places")).alias("labels"),
                         F.col("covered").alias("score"))
 

@@ -43,9 +43,9 @@ def test_license_notices(spark, base, docs):
     for key, text, *_ in docs:
         places = plain.phrase_places(text, licenses.PHRASES)
         starts = [at for _, at in places]
-        want.append((key, len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for x, _ in places}))))
+        want.append((key, len(plain.words(text)), len(places), min(starts, default=None), max(starts, default=None), ",".join(sorted({x for x, _ in places}))))
     got = reports.license_notices(spark, base).collect()
-    assert bag(r[:5] for r in got) == bag(want)
+    assert got[0].__fields__[:2] == ["doc_id", "n_words"] and bag(r[:6] for r in got) == bag(want)
     assert all(set(filter(None, r.base_labels.split(","))) <= set(r.labels.split(",")) and 0 <= r.score <= 1 for r in got)
 
 
