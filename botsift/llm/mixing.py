@@ -2,10 +2,11 @@
 
 Each source gets a token target; its documents are dealt into shards, and the
 Sainte-Lague method gives each source a whole number of equal-token blocks in
-each shard.  A source's quotients are its target divided by 1/2, 3/2, 5/2, ...
-blocks; the highest quotients win, and with blocks of a fixed size those are
-exactly the quotients of at least one block, so rounding the target to whole
-blocks gives the same seats without listing quotients.
+the shards up to each one.  A source's quotients are its target divided by 1/2,
+3/2, 5/2, ... blocks; the highest quotients win, and with blocks of a fixed size
+those are exactly the quotients of at least one block, so rounding the target to
+whole blocks gives the same seats without listing quotients.  What rounding
+leaves over in one shard carries over to the next.
 """
 
 from __future__ import annotations
@@ -49,6 +50,29 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], budget: float
     )
 
 
+def shard_words(cells: DataFrame, block_words: int, most: int) -> DataFrame:
+    """Add ``_words``, what the mix takes of each source in each shard.
+
+    ``cells`` has a row per source and shard with its words, ``_all``.  The sum
+    over the shards so far is the target so far, rounded to whole blocks.  A
+    shard gives at most ``most`` times its words; what it can't give comes from
+    its neighbours, so each source's words add up to its target.
+    """
+    so_far = Window.partitionBy("_name", "_none").orderBy("_shard").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("_name", "_none").orderBy("_shard")
+    total = F.floor(F.col("target") + 0.5)
+    share = F.coalesce(F.try_divide(F.col("target") * F.col("_room"), F.col("source_size") * most), F.lit(0.0))
+    rounded = F.least(total, F.floor(share / block_words + 0.5) * block_words)
+    return (
+        cells.withColumn("_room", F.sum("_all").over(so_far) * most)
+        # Never so little that the shards to come couldn't give the rest.
+        .withColumn("_due", F.greatest(rounded, total - (F.col("source_size") * most - F.col("_room"))))
+        .withColumn("_sum", F.col("_room") + F.least(F.lit(0), F.min(F.col("_due") - F.col("_room")).over(so_far)))
+        .withColumn("_words", F.col("_sum") - F.lag("_sum", 1, 0).over(before))
+        .drop("_room", "_due", "_sum")
+    )
+
+
 def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[float, ...] = (3, 1, 2), budget: float = 1.5, most: int = 2, block_words: int = 64,
                 shard_docs: int = 600, seed: int = 7) -> DataFrame:
@@ -68,19 +92,16 @@ def mix_sources(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text",
     shards = max(1, -(-sized.count() // shard_docs))
     key = [F.coalesce("source", F.lit("")).alias("_name"), F.col("source").isNull().alias("_none")]
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, budget, most)
-    # One row per source and shard: the join then has no hot key and deals rows as the windows below need them.
-    targets = targets.select(*key, "source_size", "target", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"))
     draw = F.xxhash64(F.lit(seed), F.col(doc_id), F.col("size"))
-    cell = Window.partitionBy("_name", "_none", "_shard")
-    line = cell.orderBy("_draw", doc_id, "size").rowsBetween(Window.unboundedPreceding, -1)
-    block = F.lit(block_words)
+    dealt = sized.select("*", *key, draw.alias("_draw"),
+                         F.pmod(F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.col("size")), F.lit(shards)).cast("int").alias("_shard"))
+    cells = shard_words(dealt.groupBy("_name", "_none", "_shard").agg(F.sum("size").alias("_all"))
+                        .join(targets.select(*key, "source_size", "target"), ["_name", "_none"]), block_words, most)
+    line = Window.partitionBy("_name", "_none", "_shard").orderBy("_draw", doc_id, "size").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        sized.select("*", *key, draw.alias("_draw"), F.pmod(F.xxhash64(F.lit(seed + 1), F.col(doc_id), F.col("size")), F.lit(shards)).cast("int").alias("_shard"))
-        .join(targets, ["_name", "_none", "_shard"])
-        .withColumn("_all", F.sum("size").over(cell))
+        # One row per source and shard: the join has no hot key and deals rows as the window below needs them.
+        dealt.join(cells, ["_name", "_none", "_shard"])
         .withColumn("_start", F.coalesce(F.sum("size").over(line), F.lit(0)))
-        .withColumn("_blocks", F.floor(F.col("target") * F.col("_all") / F.col("source_size") / block + 0.5))
-        .withColumn("_words", F.least(F.col("_blocks") * block, F.col("_all") * most))
         .withColumn("_rounds", F.floor(F.try_divide("_words", "_all")))
         .withColumn("_rest", F.col("_words") - F.col("_rounds") * F.col("_all"))
         .withColumn("taken", F.coalesce(

@@ -113,6 +113,15 @@ def test_mixing_on_odd_rows(odd_docs):
     assert len(got) == odd_docs.count() and all(0 <= r.taken <= 2 * r["size"] for r in got)
 
 
+@pytest.mark.parametrize("n_rare", [1, 40])
+def test_rare_source_of_short_texts_meets_its_target_over_many_shards(spark, n_rare):
+    rows = [(i, "word " * 300, "common") for i in range(400)] + [(1000 + i, "word " * 12, "rare") for i in range(n_rare)]
+    docs = spark.createDataFrame(rows, "doc_id INT, text STRING, source STRING")
+    got = mixing.mix_sources(docs, shard_docs=10).groupBy("source", "target").agg({"taken": "sum"}).collect()
+    assert {r.source: r["sum(taken)"] for r in got} == {r.source: round(r.target) for r in got}
+    assert {r.source: r.target for r in got}["rare"] == 24 * n_rare
+
+
 def test_unknown_hosts_borrow_from_their_domain(spark):
     outcomes = spark.createDataFrame([("a.bad.test", False)] * 60 + [("b.good.test", True)] * 60 + [("x.good.test", None)], "host STRING, good BOOLEAN")
     pages = spark.createDataFrame([(1, "http://new.bad.test/x"), (2, "http://new.good.test/x"), (3, None), (3, "no scheme"), (None, "HTTP://A.BAD.test?q")],
