@@ -25,15 +25,57 @@ PHRASES = {
     "CC BY-NC": "cc-by-nc",
 }
 
-#: Longer notices: (label, wording with markup).
-NOTICES = [
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files <<beginOptional>>(the \"Software\")<<endOptional>>, to deal in the Software "
-            "without restriction"),
-    ("isc", "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any "
-            "purpose with or without fee is hereby granted"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met"),
+MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+    "documentation files <<beginOptional>>(the \"Software\")<<endOptional>>, to deal in the Software without restriction, "
+    "including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies "
+    "of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions: "
+    "The above copyright notice and this permission notice <<beginOptional>>(including the next paragraph)<<endOptional>> "
+    "shall be included in all copies or substantial portions of the Software. ")
+MIT_DISCLAIMER = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE "
+    "WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL <<var;20>> BE "
+    "LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT "
+    "OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.")
+ISC_GRANT = (
+    "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any purpose with or "
+    "without fee is hereby granted")
+ISC_DISCLAIMER = (
+    "THE SOFTWARE IS PROVIDED \"AS IS\" AND <<var;20>> DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL "
+    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL <<var;20>> BE LIABLE FOR ANY SPECIAL, DIRECT, "
+    "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
+    "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
+    "THIS SOFTWARE.")
+BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: <<var;1>> Redistributions of source code must retain the above copyright notice, this list "
+    "of conditions and the following disclaimer. <<var;1>> Redistributions in binary form must reproduce the above copyright "
+    "notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with "
+    "the distribution. ")
+BSD_NAMES = (
+    "<<var;1>> Neither the name <<var;20>> nor the names of <<var;8>> contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission. ")
+BSD_DISCLAIMER = (
+    "THIS SOFTWARE IS PROVIDED BY <<var;20>> \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE "
+    "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL <<var;20>> BE "
+    "LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, "
+    "PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON "
+    "ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY "
+    "WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+
+#: Whole licences, with all their mandatory wording: (label, wording with markup).
+LICENSES = [
+    ("mit", MIT_GRANT + MIT_DISCLAIMER),
+    ("mit", MIT_GRANT + MIT_DISCLAIMER.replace("NONINFRINGEMENT", "NON-INFRINGEMENT")),
+    ("json", MIT_GRANT + "The Software shall be used for Good, not Evil. " + MIT_DISCLAIMER),
+    ("isc", ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies. " + ISC_DISCLAIMER),
+    ("0bsd", ISC_GRANT + ". " + ISC_DISCLAIMER),
+    ("bsd", BSD_GRANT + BSD_DISCLAIMER),
+    ("bsd", BSD_GRANT + BSD_NAMES + BSD_DISCLAIMER),
+]
+
+#: Mentions of a licence by name, in the wordings that notices use.
+MENTIONS = [
     ("gpl-2", "<<beginOptional>>under the terms of the<<endOptional>> GNU General Public License <<beginOptional>>as "
               "published by the Free Software Foundation; either<<endOptional>> version 2"),
     ("gpl-3", "<<beginOptional>>under the terms of the<<endOptional>> GNU General Public License <<beginOptional>>as "
@@ -48,6 +90,7 @@ NOTICES = [
     ("cc0", "CC0 1.0 <<beginOptional>>Universal<<endOptional>>"),
     ("proprietary", "Copyright <<var;8>> All rights reserved"),
 ]
+NOTICES = LICENSES + MENTIONS
 
 
 @dataclass(frozen=True)
