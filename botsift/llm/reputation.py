@@ -14,6 +14,36 @@ from pyspark.sql import functions as F
 from botsift.sources.tables import kept
 
 
+#: Suffixes of two labels under which anyone can register a name, by country.
+SECOND_LEVEL = {
+    "ac co gov ltd me net nhs org plc police sch": "uk",
+    "asn com edu gov id net org": "au",
+    "ac co geek gen govt iwi maori net org school": "nz",
+    "ac ad co ed go gr lg ne or": "jp",
+    "ac co go ne or pe re": "kr",
+    "ac co edu firm gen gov ind net nic org res": "in",
+    "ac co edu gov law net nom org school web": "za",
+    "ac co gov k12 muni net org": "il",
+    "ac co go in mi net or": "th",
+    "ac co desa go mil my net or sch web": "id",
+    "ac co go me mobi ne or sc": "ke tz ug",
+    "ac co gv or": "at",
+    "ac co ed fi go or sa": "cr",
+    "adv art blog com edu eng gov ind inf jus leg mil net org tv": "br",
+    "asso com gouv nom prm tm": "fr",
+    "av bel com edu gen gov info k12 net org web": "tr",
+    "com edu gob net org": "ar bo ec es gt hn mx ni pa pe py sv uy ve",
+    "com edu gov idv net org": "bd bh cn co cy do eg gh gr hk jo kw lb lk ly mm mt my ng np om ph pk pl pt qa ro ru sa sg tw ua vn",
+}
+SUFFIX = "(?:" + "".join(f"(?:{'|'.join(names.split())})[.](?:{'|'.join(countries.split())})|" for names, countries in SECOND_LEVEL.items()) + "[^.:]+)"
+
+
+def host_suffix(host: Column, labels: int = 0) -> Column:
+    """Public suffix of ``host`` with up to ``labels`` labels before it, without a port; ``host`` itself if it has none."""
+    found = F.regexp_extract(host, rf"(?:^|[.])((?:[^.:]+[.]){{0,{labels}}}{SUFFIX})[.]?(?::\d*)?$", 1)
+    return F.when(found == "", host).otherwise(found)
+
+
 def url_host(url: Column) -> Column:
     """Text between the first ``://`` and the next ``/``, ``?`` or ``#``, A-Z lower-cased; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
@@ -58,11 +88,9 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, confidence: float = 1
     any outcome, all rates are 1/2.  Columns: ``host``, ``n``, ``rate``,
     ``low``, ``high``.
     """
-    suffix = F.substring_index("host", ".", -1)
-    domain = F.substring_index("host", ".", -2)
     counted = outcomes.where("good IS NOT NULL").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
     level = kept(hosts.select("host").distinct().join(counted, "host", "full").na.fill(0, ["n", "good"])
-                 .withColumns({"domain": domain, "suffix": suffix}))
+                 .withColumns({"domain": host_suffix(F.col("host"), 1), "suffix": host_suffix(F.col("host"))}))
     n, good = level.agg(F.sum("n"), F.sum("good")).first()
     level = level.withColumn("m", F.lit(((good or 0) + 1) / ((n or 0) + 2)))
     for group in ("suffix", "domain", "host"):

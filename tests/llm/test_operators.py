@@ -157,6 +157,17 @@ def test_unknown_hosts_borrow_from_their_domain(spark):
     assert reputation.judge_urls(pages, outcomes.limit(0), []).where("verdict = 'allow'").count() == 5
 
 
+def test_sites_under_a_shared_suffix_are_judged_apart(spark):
+    outcomes = spark.createDataFrame([("www.bad.co.uk", False)] * 300 + [(f"www.site{i}.co.uk", True) for i in range(30)], "host STRING, good BOOLEAN")
+    hosts = ["new.bad.co.uk", "www.site3.co.uk", "new.site3.co.uk:80", "co.uk", "a.b.example.com", "localhost", ""]
+    known = spark.createDataFrame([(h,) for h in hosts], "host STRING")
+    parts = known.select("host", reputation.host_suffix(known.host, 1), reputation.host_suffix(known.host)).collect()
+    assert [tuple(r)[1:] for r in parts] == [("bad.co.uk", "co.uk"), ("site3.co.uk", "co.uk"), ("site3.co.uk", "co.uk"), ("co.uk", "co.uk"),
+                                             ("example.com", "com"), ("localhost", "localhost"), ("", "")]
+    rate = {r.host: r.rate for r in reputation.host_reputation(outcomes, known).collect()}
+    assert rate["new.bad.co.uk"] < rate["co.uk"] < rate["new.site3.co.uk:80"] < rate["www.site3.co.uk"]
+
+
 def test_substrings_on_odd_rows(odd_docs):
     short = odd_docs.where("text IS NULL OR length(text) < 10000").dropDuplicates(["text"])
     texts = [r.text for r in short.collect()]
