@@ -1,11 +1,12 @@
 """Main text of web pages, from page templates deduced per host.
 
-Tokens of a page are its containers, named by their path, and the text blocks
-outside an article.  Tokens that occur the same number of times on the same
-pages of a host form an equivalence class.  The class of the page frame is the
-host's template: its texts are furniture, and its containers, nested by path,
-leave slots.  The innermost slot that holds most of the host's text is the
-main one.
+Tokens of a page are its containers and its text blocks, each named by its
+path.  Tokens that occur the same number of times on the same pages of a host
+form an equivalence class.  The class of the page frame is the host's
+template: its texts are furniture, and their containers, nested by path,
+leave slots.  The innermost slot that holds most of the host's text is the main
+one.  Names and tags that suggest furniture are hints, which never remove a
+container that holds the main slot.
 """
 
 from __future__ import annotations
@@ -32,39 +33,49 @@ INLINE = frozenset("a abbr b bdi bdo big cite code del em font i img ins kbd lab
 CONTAINERS = frozenset("html body div article main section nav header footer aside form ul ol dl table figure details "
                        "dialog menu".split())
 ARTICLE = frozenset(["article", "main"])
-FURNITURE = frozenset("nav footer aside form dialog menu".split())
-#: Words in a class, id or role that mark a container as furniture.
+FURNITURE = frozenset("nav footer aside dialog menu".split())
+#: Words of a page's head; an article has a head too, which belongs to it.
+HEAD_NAMES = frozenset(["header", "masthead"])
+#: Words in a class, id or role that suggest that a container is furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo "
+    "cookie cookies footer menu modal nav navbar navigation newsletter notice notices pagination popup promo "
     "related search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 
 
-def container_name(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """Name of a container with its classes, and whether it is furniture."""
-    hints = " ".join(x for m in HINTS.finditer(attributes) for x in m.groups() if x)
-    names = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", hints).lower()))
-    plain = tag in ("html", "body", "article", "main")
-    drop = tag in FURNITURE or tag == "header" and not in_article or not plain and bool(names & FURNITURE_NAMES)
-    return f"{tag}.{hints}" if hints else tag, drop
+Path = tuple[str, ...]
+#: Path of a text block, its hints (length of the path to a container, kind of hint), and the text.
+Block = tuple[Path, tuple[tuple[int, str], ...], str]
 
 
-def page_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
-    """(path, inside an article, text) of each block of text outside furniture."""
-    blocks: list = []
-    stack: list[tuple[str, str, bool]] = []  # tag, name, furniture
+def container_name(tag: str, attributes: str) -> tuple[str, str]:
+    """Name of a container with its classes, numbers left out, and what suggests that it is furniture: tag, name, head or nothing."""
+    hints = " ".join(x for m in HINTS.finditer(attributes) for x in m.groups() if x)
+    names = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", hints).lower()))
+    kind = ""
+    if tag in FURNITURE:
+        kind = "tag"
+    elif tag not in ("html", "body", "article", "main"):
+        kind = "name" if tag == "form" or names & FURNITURE_NAMES else "head" if tag == "header" or names & HEAD_NAMES else ""
+    return re.sub(r"[0-9]+", "0", f"{tag}.{hints}" if hints else tag), kind
+
+
+def page_blocks(page: str) -> list[Block]:
+    """Blocks of text of a page, in order."""
+    blocks: list[Block] = []
+    stack: list[tuple[str, str, str]] = []  # tag, name, hint
     pieces: list[str] = []
-    at = furniture = articles = 0
+    at = 0
 
     def close_block() -> None:
         if pieces:
             text = " ".join(entities.unescape("".join(pieces)).split())
             if text:
-                blocks.append((tuple(name for _, name, _ in stack), articles > 0, text))
+                blocks.append((tuple(name for _, name, _ in stack), tuple((k, hint) for k, (_, _, hint) in enumerate(stack, 1) if hint), text))
             pieces.clear()
 
     for m in MARKUP.finditer(page):
-        if not furniture and m.start() > at:
+        if m.start() > at:
             pieces.append(page[at:m.start()])
         at = m.end()
         tag = (m[3] or "").lower()
@@ -73,71 +84,82 @@ def page_blocks(page: str) -> list[tuple[tuple[str, ...], bool, str]]:
         elif tag and tag not in INLINE:
             close_block()
             if tag in CONTAINERS and not m[2]:
-                name, drop = container_name(tag, m[4], articles > 0)
-                stack.append((tag, name, drop))
-                furniture += drop
-                articles += tag in ARTICLE
+                name, hint = container_name(tag, m[4])
+                if hint == "head" and any(open_tag in ARTICLE for open_tag, _, _ in stack):
+                    hint = ""
+                stack.append((tag, name, hint))
             elif tag in CONTAINERS and any(tag == open_tag for open_tag, _, _ in stack):
-                while True:
-                    ended, _, drop = stack.pop()
-                    furniture -= drop
-                    articles -= ended in ARTICLE
-                    if ended == tag:
-                        break
-    if not furniture:
-        pieces.append(page[at:])
+                while stack.pop()[0] != tag:
+                    pass
+    pieces.append(page[at:])
     close_block()
     return blocks
 
 
-def text_token(text: str) -> str:
-    return "text " + md5(text.encode()).hexdigest()
+def text_token(path: Path, text: str) -> str:
+    return "text " + md5(">".join((*path, text)).encode()).hexdigest()[:16]
+
+
+def chars_below(blocks: list[Block]) -> Counter:
+    """Characters of text below each path."""
+    chars: Counter = Counter()
+    for path, _, text in blocks:
+        for depth in range(len(path) + 1):
+            chars[path[:depth]] += len(text)
+    return chars
+
+
+def without_furniture(blocks: list[Block], slot: Path = (), confirmed: set[str] | None = None) -> list[Block]:
+    """Blocks outside containers that are furniture by their tag or name; one that holds the main slot is not."""
+    return [b for b in blocks if all(b[0][:k] == slot[:k] for k, _ in b[1])]
 
 
 def page_tokens(pages: list[bytes | None]) -> tuple[list]:
-    """Tokens of each page: name, occurrences, depth of containers, characters below them."""
+    """Tokens of each page: name, occurrences, depth of containers, whether their name is a hint, characters below them."""
     out = []
     for page in pages:
-        counts: Counter = Counter()
-        chars: Counter = Counter({"": 0})
-        for path, article, text in page_blocks((page or b"").decode("utf-8", "replace")):
-            for depth in range(len(path) + 1):
-                chars[">".join(path[:depth])] += len(text)
-            if not article:
-                counts[text_token(text)] += 1
-        out.append([{"token": t, "n": 1, "depth": t.count(">") + bool(t), "chars": c} for t, c in chars.items()]
-                   + [{"token": t, "n": n, "depth": -1, "chars": 0} for t, n in counts.items()])
+        blocks = page_blocks((page or b"").decode("utf-8", "replace"))
+        body = without_furniture(blocks)
+        chars = chars_below(body)
+        named = {path[:k] for path, hints, _ in blocks for k, kind in hints if kind != "tag"}
+        texts = Counter(text_token(path, text) for path, _, text in body)
+        out.append([{"token": ">".join(p), "n": 1, "depth": len(p), "named": p in named, "chars": chars[p]} for p in {*chars, *named}]
+                   + [{"token": t, "n": n, "depth": -1, "named": False, "chars": 0} for t, n in texts.items()])
     return (out,)
 
 
 def host_templates(pages: DataFrame, html: str, least_pages: int, slot_share: float) -> DataFrame:
-    """One row per host: ``slot``, the path of its main slot, and ``furniture``, its template's text tokens."""
+    """One row per host with text: ``slot``, the path of its main slot, ``furniture``, its template's text
+    tokens, and ``confirmed``, its recurring containers with names of furniture (null if the host has too few pages)."""
     tokens = (
-        with_columns(pages.select("_host", html), "tokens ARRAY<STRUCT<token: STRING, n: INT, depth: INT, chars: BIGINT>>",
+        with_columns(pages.select("_host", html), "tokens ARRAY<STRUCT<token: STRING, n: INT, depth: INT, named: BOOLEAN, chars: BIGINT>>",
                      page_tokens, html)
         .select("_host", F.xxhash64(html).alias("_page"), F.explode("tokens").alias("t")).select("_host", "_page", "t.*")
         .groupBy("_host", "token", "depth")
         # The occurrence vector, folded into one number; repeated pages count by support.
-        .agg(F.bit_xor(F.xxhash64("_page", "n")).alias("vector"), F.count("*").alias("support"), F.sum("chars").alias("chars"))
+        .agg(F.bit_xor(F.xxhash64("_page", "n")).alias("vector"), F.count("*").alias("support"), F.max("named").alias("named"),
+             F.sum("chars").alias("chars"))
+        .where((F.col("depth") >= 0) | (F.col("support") >= least_pages))
     )
     tokens = kept(tokens)
-    frame = tokens.where("token = ''").select("_host", F.col("vector").alias("_vector"), F.col("support").alias("_pages"),
-                                              F.col("chars").alias("_chars"))
-    same = (F.col("vector") == F.col("_vector")) & (F.col("support") == F.col("_pages"))
+    frame = tokens.where("depth = 0").select("_host", F.col("vector").alias("_vector"), F.col("support").alias("_pages"), F.col("chars").alias("_chars"))
     slot = (F.col("depth") >= 0) & (F.col("support") * 2 >= F.col("_pages")) & (F.col("chars") >= F.col("_chars") * slot_share)
-    return tokens.join(frame, "_host").where(slot | (F.col("depth") < 0) & same & (F.col("_pages") >= least_pages)).groupBy("_host").agg(
-        F.max_by(F.when(F.col("depth") >= 0, F.col("token")), F.struct("depth", "chars")).alias("slot"),
-        F.collect_list(F.when(F.col("depth") < 0, F.col("token"))).alias("furniture"))
+    furniture = (F.col("depth") < 0) & (F.col("vector") == F.col("_vector")) & (F.col("support") == F.col("_pages"))
+    confirmed = F.col("named") & (F.col("support") >= least_pages)
+    return (
+        tokens.join(frame, "_host").where(slot | furniture | confirmed).groupBy("_host").agg(
+            F.max_by(F.when(slot, F.col("token")), F.when(slot, F.struct("depth", "chars"))).alias("slot"),
+            F.collect_list(F.when(furniture, F.col("token"))).alias("furniture"),
+            F.when(F.max("_pages") >= least_pages, F.collect_list(F.when(confirmed, F.col("token")))).alias("confirmed")))
 
 
-def main_text(page: str, slot: str, furniture: set[str]) -> str:
-    """Text of the page's article, or else of the host's main slot, without the template's texts."""
-    blocks = page_blocks(page)
-    if any(article for _, article, _ in blocks):
-        return "\n\n".join(text for _, article, text in blocks if article)
-    start = tuple(slot.split(">")) if slot else ()
-    inside = [b for b in blocks if b[0][:len(start)] == start] or blocks
-    return "\n\n".join(text for _, _, text in inside if text_token(text) not in furniture)
+def main_text(page: str, slot: Path, furniture: set[str], confirmed: set[str] | None, slot_share: float) -> str:
+    """Text in the host's main slot without the template's texts; on pages that have most text elsewhere, in their own innermost slot."""
+    body = [b for b in without_furniture(page_blocks(page), slot, confirmed) if text_token(b[0], b[2]) not in furniture]
+    chars = chars_below(body)
+    if chars[slot] < (1 - slot_share) * chars[()]:
+        slot = max((p for p, n in chars.items() if n >= slot_share * chars[()]), key=len)
+    return "\n\n".join(text for path, _, text in body if path[:len(slot)] == slot)
 
 
 def extract_text(pages: DataFrame, *, url: str = "url", html: str = "html", least_pages: int = 5,
@@ -146,17 +168,17 @@ def extract_text(pages: DataFrame, *, url: str = "url", html: str = "html", leas
 
     Blocks are joined by an empty line; white space inside a block is one
     space.  Menus, headers, footers, sidebars, notices, adverts, forms,
-    scripts, styles and reader comments are left out.  A text outside an
-    article that stands on every page of its host is left out if the host has
-    ``least_pages`` pages or more.  Null and empty pages have an empty text;
-    pages without a url share one template.
+    scripts, styles and reader comments are left out.  So is a text that stands
+    in the same place on all pages of its host with text, if these are ``least_pages`` or more.  Null
+    and empty pages have an empty text; pages without a url share one template.
     """
     hosted = pages.withColumn("_host", url_host(F.col(url)))
     templates = kept(host_templates(hosted, html, least_pages, slot_share))
 
-    def extract(sources, slots, furniture):
-        return ([main_text((s or b"").decode("utf-8", "replace"), (t or b"").decode(), set(f or ()))
-                 for s, t, f in zip(sources, slots, furniture, strict=True)],)
+    def extract(sources, slots, furniture, confirmed):
+        return ([main_text((s or b"").decode("utf-8", "replace"), tuple(t.decode().split(">")) if t else (), set(f or ()),
+                           None if c is None else set(c), slot_share)
+                 for s, t, f, c in zip(sources, slots, furniture, confirmed, strict=True)],)
 
-    return (with_columns(hosted.join(templates, "_host", "left"), "main_text STRING", extract, html, "slot", "furniture")
-            .drop("_host", "slot", "furniture"))
+    return (with_columns(hosted.join(templates, "_host", "left"), "main_text STRING", extract, html, "slot", "furniture", "confirmed")
+            .drop("_host", "slot", "furniture", "confirmed"))

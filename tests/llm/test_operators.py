@@ -118,6 +118,21 @@ def test_pages_without_article_use_the_template_of_their_host(spark):
     assert (got[90], got[91], got[92], got[93]) == ("", "", "Only & text", "")
 
 
+def texts_of(spark, bodies):
+    rows = [(i, f"http://a.example/{i}", None if b is None else f"<html><body>{b}</body></html>") for i, b in enumerate(bodies)]
+    return [r.main_text for r in extract.extract_text(spark.createDataFrame(rows, "page_id INT, url STRING, html STRING")).orderBy("page_id").collect()]
+
+
+LONG_PART = "The story of number {i} goes on for a while, so that most of the text stands here."
+
+
+def test_teaser_in_an_article_tag_does_not_replace_the_body(spark):
+    page = f"<article><p>Read more {{i}}</p></article><div class='body'><p>{LONG_PART}</p></div>"
+    assert texts_of(spark, [page.format(i=i) for i in range(6)]) == [LONG_PART.format(i=i) for i in range(6)]
+    usual = [f"<article><p>{LONG_PART.format(i=i)}</p></article>" for i in range(8)]
+    assert texts_of(spark, [*usual, page.format(i=8)])[7:] == [LONG_PART.format(i=7), LONG_PART.format(i=8)]
+
+
 @given(st.lists(st.sampled_from("abc"), max_size=40))
 @settings(max_examples=150, deadline=None)
 def test_repeat_lengths_equal_brute_force(letters):
