@@ -110,8 +110,29 @@ def chars_below(blocks: list[Block]) -> Counter:
 
 
 def without_furniture(blocks: list[Block], slot: Path = (), confirmed: set[str] | None = None) -> list[Block]:
-    """Blocks outside containers that are furniture by their tag or name; one that holds the main slot is not."""
-    return [b for b in blocks if all(b[0][:k] == slot[:k] for k, _ in b[1])]
+    """Blocks outside containers that are furniture by their hints.
+
+    Names count only for containers in ``confirmed``, if given.  A container
+    that holds the main slot is never furniture; on pages without that slot,
+    neither is one that is named so but holds an article or half of the text.
+    """
+    has_slot = bool(slot) and any(path[:len(slot)] == slot for path, _, _ in blocks)
+    chars = chars_below([b for b in blocks if all(kind != "tag" for _, kind in b[1])])
+    holds_article = {path[:k] for path, _, _ in blocks for i, name in enumerate(path) if name.partition(".")[0] in ARTICLE for k in range(i + 1)}
+
+    def furniture(path: Path, k: int, kind: str) -> bool:
+        container = path[:k]
+        if container == slot[:k]:
+            return False
+        if kind == "tag":
+            return True
+        if confirmed is not None and ">".join(container) not in confirmed:
+            return False
+        if has_slot:
+            return kind == "name" or path[:len(slot)] != slot
+        return container not in holds_article and 2 * chars[container] < chars[()]
+
+    return [b for b in blocks if not any(furniture(b[0], k, kind) for k, kind in b[1])]
 
 
 def page_tokens(pages: list[bytes | None]) -> tuple[list]:

@@ -133,6 +133,19 @@ def test_teaser_in_an_article_tag_does_not_replace_the_body(spark):
     assert texts_of(spark, [*usual, page.format(i=8)])[7:] == [LONG_PART.format(i=7), LONG_PART.format(i=8)]
 
 
+@pytest.mark.parametrize("n", [1, 8])
+def test_names_of_furniture_do_not_remove_the_article(spark, n):
+    page = (f"<div class='content-sidebar-wrap'><main><div class='entry-header'><h1>Title {{i}}</h1></div><p>{LONG_PART}</p>"
+            "<div class='comments'><p>Nice {i}!</p></div></main><div class='sidebar'>Other {i}</div></div>")
+    assert texts_of(spark, [page.format(i=i) for i in range(n)]) == [f"Title {i}\n\n{LONG_PART.format(i=i)}" for i in range(n)]
+
+
+def test_names_of_furniture_need_a_recurring_container(spark):
+    pages = [f"<main><p>{LONG_PART.format(i=i)}</p></main>" for i in range(8)]
+    pages[3] = pages[3].replace("</main>", "<div class='related-work'><p>Earlier studies.</p></div></main>")
+    assert texts_of(spark, pages)[3] == LONG_PART.format(i=3) + "\n\nEarlier studies."
+
+
 @given(st.lists(st.sampled_from("abc"), max_size=40))
 @settings(max_examples=150, deadline=None)
 def test_repeat_lengths_equal_brute_force(letters):
