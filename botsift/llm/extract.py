@@ -2,8 +2,8 @@
 
 Tokens of a page are its containers and its text blocks, each named by its
 path.  Tokens that occur the same number of times on the same pages of a host
-form an equivalence class.  The class of the page frame is the host's
-template: its texts are furniture, and their containers, nested by path,
+form an equivalence class.  Classes with enough support are the host's
+template: their texts are furniture, and their containers, nested by path,
 leave slots.  The innermost slot that holds most of the host's text is the main
 one.  Names and tags that suggest furniture are hints, which never remove a
 container that holds the main slot.
@@ -16,7 +16,7 @@ import re
 from collections import Counter
 from hashlib import md5
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.llm.columns import with_columns
@@ -163,12 +163,14 @@ def host_templates(pages: DataFrame, html: str, least_pages: int, slot_share: fl
         .where((F.col("depth") >= 0) | (F.col("support") >= least_pages))
     )
     tokens = kept(tokens)
-    frame = tokens.where("depth = 0").select("_host", F.col("vector").alias("_vector"), F.col("support").alias("_pages"), F.col("chars").alias("_chars"))
+    frame = tokens.where("depth = 0").select("_host", F.col("support").alias("_pages"), F.col("chars").alias("_chars"))
+    framed = F.max(F.col("depth") >= 0).over(Window.partitionBy("_host", "vector", "support"))
     slot = (F.col("depth") >= 0) & (F.col("support") * 2 >= F.col("_pages")) & (F.col("chars") >= F.col("_chars") * slot_share)
-    furniture = (F.col("depth") < 0) & (F.col("vector") == F.col("_vector")) & (F.col("support") == F.col("_pages"))
+    # Copies of an article recur too, but not on most pages, and they bring no containers of their own.
+    furniture = (F.col("depth") < 0) & (F.col("support") * F.when(F.col("_framed"), 5).otherwise(2) >= F.col("_pages"))
     confirmed = F.col("named") & (F.col("support") >= least_pages)
     return (
-        tokens.join(frame, "_host").where(slot | furniture | confirmed).groupBy("_host").agg(
+        tokens.withColumn("_framed", framed).join(frame, "_host").where(slot | furniture | confirmed).groupBy("_host").agg(
             F.max_by(F.when(slot, F.col("token")), F.when(slot, F.struct("depth", "chars"))).alias("slot"),
             F.collect_list(F.when(furniture, F.col("token"))).alias("furniture"),
             F.when(F.max("_pages") >= least_pages, F.collect_list(F.when(confirmed, F.col("token")))).alias("confirmed")))
@@ -190,7 +192,8 @@ def extract_text(pages: DataFrame, *, url: str = "url", html: str = "html", leas
     Blocks are joined by an empty line; white space inside a block is one
     space.  Menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and reader comments are left out.  So is a text that stands
-    in the same place on all pages of its host with text, if these are ``least_pages`` or more.  Null
+    in the same place on ``least_pages`` pages of its host or more, if these are
+    half of its pages with text, or a fifth that also share a container.  Null
     and empty pages have an empty text; pages without a url share one template.
     """
     hosted = pages.withColumn("_host", url_host(F.col(url)))

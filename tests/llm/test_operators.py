@@ -146,6 +146,12 @@ def test_names_of_furniture_need_a_recurring_container(spark):
     assert texts_of(spark, pages)[3] == LONG_PART.format(i=3) + "\n\nEarlier studies."
 
 
+@pytest.mark.parametrize("odd", [None, "", "<p>Error 500</p>"])
+def test_notices_go_although_one_page_lacks_them(spark, odd):
+    page = f"<div class='post'><p>Support our work.</p><p>{LONG_PART}</p></div>"
+    assert texts_of(spark, [odd, *(page.format(i=i) for i in range(1, 9))])[1:] == [LONG_PART.format(i=i) for i in range(1, 9)]
+
+
 @given(st.lists(st.sampled_from("abc"), max_size=40))
 @settings(max_examples=150, deadline=None)
 def test_repeat_lengths_equal_brute_force(letters):
