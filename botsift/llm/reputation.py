@@ -86,13 +86,14 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, confidence: float = 1
     ``outcomes`` has a row per labelled page: ``host`` and ``good`` (boolean).
     Hosts without outcomes get what their domain or suffix suggests.  Without
     any outcome, all rates are 1/2.  Columns: ``host``, ``n``, ``rate``,
-    ``low``, ``high``.
+    ``low``, ``high``, and ``overall``, the rate of all hosts together.
     """
     counted = outcomes.where("good IS NOT NULL").groupBy("host").agg(F.count("*").alias("n"), F.sum(F.col("good").cast("int")).alias("good"))
     level = kept(hosts.select("host").distinct().join(counted, "host", "full").na.fill(0, ["n", "good"])
                  .withColumns({"domain": host_suffix(F.col("host"), 1), "suffix": host_suffix(F.col("host"))}))
     n, good = level.agg(F.sum("n"), F.sum("good")).first()
-    level = level.withColumn("m", F.lit(((good or 0) + 1) / ((n or 0) + 2)))
+    overall = ((good or 0) + 1) / ((n or 0) + 2)
+    level = level.withColumn("m", F.lit(overall))
     for group in ("suffix", "domain", "host"):
         groups = level.groupBy(group, "m").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
         strength = prior_strength(groups, "m")
@@ -101,23 +102,24 @@ def host_reputation(outcomes: DataFrame, hosts: DataFrame, confidence: float = 1
                                F.sqrt(a * b / ((a + b) * (a + b) * (a + b + 1))).alias("error"))
         level = kept(level.drop("m", "error", "group_n").join(groups, group).withColumnRenamed("rate", "m"))
     return level.select("host", "n", F.col("m").alias("rate"), (F.col("m") - confidence * F.col("error")).alias("low"),
-                        (F.col("m") + confidence * F.col("error")).alias("high"))
+                        (F.col("m") + confidence * F.col("error")).alias("high"), F.lit(overall).alias("overall"))
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: list[tuple[str, str]], *, page_id: str = "page_id",
-               url: str = "url", least_rate: float = 0.25) -> DataFrame:
+               url: str = "url", least_rate: float | None = None) -> DataFrame:
     """Verdict (``allow`` or ``block``) for each page's url.
 
     The longest fitting rule decides.  Without one, a host is blocked if even
     the upper bound of its expected rate of good pages is below
-    ``least_rate``.  One row per page: the id, ``host``, ``path``, ``rule``
+    ``least_rate``, by default half the rate of all hosts together.  One row per page: the id, ``host``, ``path``, ``rule``
     (null if none fits), ``verdict``, ``rate``.  A null url, or one without a
     scheme, has an empty host and path, and its host's reputation is that of
     other such urls.  Rows that repeat an id are judged each.
     """
     located = pages.select(F.col(page_id).alias(page_id), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     known = host_reputation(outcomes, located)
+    limit = F.col("overall") / 2 if least_rate is None else F.lit(least_rate)
     rule, verdict = longest_rule(rules, F.col("host"), F.col("path"))
     return located.join(known, "host", "left").select(
         page_id, "host", "path", rule.alias("rule"),
-        F.coalesce(verdict, F.when(F.col("high") < least_rate, "block").otherwise("allow")).alias("verdict"), "rate")
+        F.coalesce(verdict, F.when(F.col("high") < limit, "block").otherwise("allow")).alias("verdict"), "rate")

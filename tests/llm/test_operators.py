@@ -202,6 +202,14 @@ def test_sites_under_a_shared_suffix_are_judged_apart(spark):
     assert rate["new.bad.co.uk"] < rate["co.uk"] < rate["new.site3.co.uk:80"] < rate["www.site3.co.uk"]
 
 
+def test_clearly_bad_host_is_blocked_by_default(spark):
+    outcomes = spark.range(12_000).selectExpr("if(id % 4 = 0, 'bad.test', concat('site', id % 30, '.test')) AS host",
+                                              "pmod(xxhash64(id), 10) < if(id % 4 = 0, 3, 9) AS good")
+    pages = spark.createDataFrame([(1, "http://bad.test/x"), (2, "http://site3.test/x"), (3, "http://new.test/x")], "page_id INT, url STRING")
+    got = {r.page_id: r.verdict for r in reputation.judge_urls(pages, outcomes, []).collect()}
+    assert got == {1: "block", 2: "allow", 3: "allow"}
+
+
 def test_substrings_on_odd_rows(odd_docs):
     short = odd_docs.where("text IS NULL OR length(text) < 10000").dropDuplicates(["text"])
     texts = [r.text for r in short.collect()]
