@@ -12,6 +12,9 @@ Each module is one operator on a DataFrame of documents or web pages:
 * ``language``       language of a text
 * ``tokenstore``     token ids in compressed blocks
 * ``simhash``        groups of documents with close SimHash fingerprints
+* ``toxicity``       toxicity of a text by its nearest labelled examples
+* ``infill``         training texts whose middle part stands behind the suffix
+* ``prefixtrie``     openings that conversations share
 
 ``reports`` applies them to the tables in one folder.
 """

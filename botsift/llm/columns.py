@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -53,3 +54,22 @@ def as_lists(column: pa.Array) -> list:
     if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
         column = column.cast(pa.large_binary())
     return column.to_pylist()
+
+
+def stream_rows(df: DataFrame, columns: str, run: Callable[[Iterator[tuple]], Iterator[tuple]]) -> DataFrame:
+    """Rows (``columns``, DDL) that ``run`` makes of the rows of each partition, read and written in order.
+
+    Rows are tuples, with text as UTF-8 bytes.  Only what ``run`` holds and
+    about 1,000 rows stay in memory.
+    """
+    schema = StructType.fromDDL(columns)
+
+    def batches_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyspark.sql.pandas.types import to_arrow_schema
+
+        target = to_arrow_schema(schema)
+        made = run(row for b in batches for row in zip(*map(as_lists, b.columns), strict=True))
+        while rows := list(islice(made, 1000)):
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows, strict=True), target, strict=True)], schema=target)
+
+    return df.mapInArrow(batches_of, schema)

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from botsift.llm import decontaminate, extract, language, licenses, mixing, repetition, reputation, simhash, substrings, tokenstore
+from botsift.llm import decontaminate, extract, infill, language, licenses, mixing, repetition, reputation, simhash, substrings, tokenstore, toxicity
 from botsift.sources.tables import read_table, shared_dir
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -104,3 +104,18 @@ def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near copies that it belongs to."""
     groups = simhash.group_near_copies(read_table(spark, base, "documents").select("doc_id", "text"))
     return groups.select("doc_id", simhash.hex_digits("fingerprint").alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Toxicity of each document, learnt from labelled ones of which every fifth is held out."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    labels = read_table(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def infill_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of each document's fill-in-the-middle text, and of the document rebuilt from it."""
+    pieces = infill.move_middles(read_table(spark, base, "documents").select("doc_id", "text"))
+    return infill.restore_texts(pieces).withColumnRenamed("n_lines", "n")

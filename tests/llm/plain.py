@@ -101,3 +101,35 @@ def source_targets(sizes, weights=(3, 1, 2), budget=1.5, most=2):
         left -= sum(most * sizes[s] for s in full)
         open_sources -= full
     return target
+
+
+def infill(key, text, seed=7):
+    """lines, form, prefix and middle characters, output, for a text whose middle is moved behind its suffix."""
+    text = text or ""
+    lines = re.findall("[^\n]*\n|[^\n]+", text)
+    digest = hashlib.sha256(f"{seed}:{'' if key is None else key}".encode()).hexdigest()
+    h = [int(digest[8 * i:8 * i + 8], 16) for i in range(4)]
+    first, second = sorted((h[0] % (len(lines) + 1), h[1] % (len(lines) + 1)))
+    prefix, middle, suffix = ("".join(part) for part in (lines[:first], lines[first:second], lines[second:]))
+    if not text or any(mark in text for mark in ("<P>", "<S>", "<M>")):
+        return len(lines), "plain", None, None, text
+    if h[3] % 100 < 50:
+        return len(lines), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(lines), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def trie(conversations):
+    """Rows of the prefix trie over {id: [(role, text), ...]}, as the operator returns them."""
+    members = {}
+    for key, turns in conversations.items():
+        for d in range(len(turns) + 1):
+            members.setdefault(tuple(turns[:d]), []).append(key)
+    children = Counter(node[:-1] for node in members if node)
+    saved, leaves = Counter(), Counter()
+    for node, keys in members.items():
+        for d in range(len(node) + 1):
+            saved[node[:d]] += (len(keys) - 1) * len(node[-1][1].encode()) if node else 0
+            leaves[node[:d]] += not children[node]
+    return [(min(keys), len(node), min(members[node[:-1]]) if node else None, len(keys), children[node], leaves[node], saved[node],
+             hashlib.sha256(",".join(map(str, sorted(k for k in keys if len(conversations[k]) == len(node)))).encode()).hexdigest())
+            for node, keys in members.items()]

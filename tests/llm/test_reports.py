@@ -132,3 +132,25 @@ def test_url_verdicts(spark, base):
         fits = [x for x in rules for d, _, p in [x.partition("/")] if (r.host == d or r.host.endswith("." + d)) and path.startswith("/" + p)]
         assert r.rule == max(fits, key=len, default=None)
         assert r.verdict in ("allow", "block") and (r.rule is None or r.verdict == rules[r.rule])
+
+
+def test_toxicity_scores(spark, data_root):
+    """Held-out accuracy: toxic documents score higher than others."""
+    base = f"{data_root}/sf0.1"
+    toxic = {r.doc_id: r.toxic for r in spark.read.parquet(f"{base}/labels.parquet").collect()}
+    got = reports.toxicity_scores(spark, base).collect()
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) and r.predicted == (r.score >= 0.5) and 0 <= r.score <= 1 for r in got)
+    held = sorted((r.score, toxic[r.doc_id]) for r in got if r.held_out and toxic.get(r.doc_id) is not None)
+    ranks = defaultdict(list)
+    for place, (score, _) in enumerate(held):
+        ranks[score].append(place)
+    ones = [sum(ranks[s]) / len(ranks[s]) for s, y in held if y == 1]
+    auc = (sum(ones) - len(ones) * (len(ones) - 1) / 2) / (len(ones) * (len(held) - len(ones)))
+    assert auc >= 0.93
+    assert sum(s < 0.5 for s, y in held if y == 0) >= 0.97 * (len(held) - len(ones))
+
+
+def test_infill_texts(spark, base, docs):
+    digest = lambda text: hashlib.sha256((text or "").encode()).hexdigest()
+    want = [(key, *row[:4], digest(row[4]), digest(text)) for key, text, *_ in docs for row in [plain.infill(key, text)]]
+    assert bag(reports.infill_texts(spark, base).collect()) == bag(want)
