@@ -104,3 +104,8 @@ def tokens_match(text: Column | str) -> Column:
 def tokens_unicode_words(text: Column | str) -> Column:
     """Runs of two or more Unicode letters, digits or underscores, lower-cased."""
     return F.regexp_extract_all(F.lower(_col(text)), F.lit(r"([\p{L}\p{N}_]{2,})"), 1)
+
+
+def hashtags(text: Column | str) -> Column:
+    """Distinct hashtags in lower case: runs of letters, digits and underscores right after a '#'."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(r"#([\p{L}\p{Nd}_]+)"), 1), F.lower))

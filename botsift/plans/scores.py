@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from botsift.functions.keyed import keyed_uniform
 from botsift.operators import evaluation as ev
-from botsift.sources.tables import read_table
+from botsift.plans import duck as _d
+from botsift.sources.tables import kept, read_table
 
 
 def scored_rows(spark: SparkSession, base: str, chosen: Column | None = None) -> DataFrame:
@@ -95,6 +99,35 @@ def top_confident(spark: SparkSession, base: str, run: str = "nb_tfidf_v1", n: i
                       F.col("label").cast("int"))
 
 
+def calibrated_scores(spark: SparkSession, base: str, seed: int = 100) -> DataFrame:
+    """Held-out scores of every run turned into the share of bots among posts that score alike.
+
+    The share is a never-decreasing curve of the score (isotonic regression,
+    linear between scores).  Posts are dealt to two folds, and each fold's
+    curve comes from the other one, so no label affects its own probability;
+    null if the other fold has no rows.
+    """
+    from pyspark.ml.regression import IsotonicRegression
+
+    rows = kept(_side(spark, base, "test").select("run_id", "tweet_id", "score", F.col("label").cast("double").alias("label"),
+                                                  (keyed_uniform("tweet_id", "fold", seed) >= 0.5).cast("int").alias("fold")))
+    # Equal scores become one point first, so a fit sees as many rows as there are distinct scores.
+    points = kept(rows.groupBy("run_id", "fold", "score").agg(F.avg("label").alias("label"), F.count(F.lit(1)).cast("double").alias("n")))
+    sides = {(r.run_id, r.fold) for r in points.select("run_id", "fold").distinct().collect()}
+    parts = []
+    for run, fold in sorted(sides):
+        part = rows.where((F.col("run_id") == run) & (F.col("fold") == fold)).select("run_id", "tweet_id", "score")
+        if (run, 1 - fold) in sides:
+            other = points.where((F.col("run_id") == run) & (F.col("fold") == 1 - fold))
+            curve = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="n", predictionCol="probability").fit(other)
+            parts.append(curve.transform(part))
+        else:
+            parts.append(part.withColumn("probability", F.lit(None).cast("double")))
+    if not parts:
+        return rows.select("run_id", "tweet_id", "score", F.lit(None).cast("double").alias("probability"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------
 
 _ROWS = "(SELECT DISTINCT ON (run_id, tweet_id) * FROM tweet_scores)"
@@ -197,3 +230,23 @@ SELECT CAST(row_number() OVER (ORDER BY score, tweet_id) AS INT) AS rank, tweet_
   SELECT tweet_id, score, label FROM {_ROWS}
   WHERE run_id = 'nb_tfidf_v1' AND prediction = 0 AND score IS NOT NULL ORDER BY score, tweet_id LIMIT 10)
 """
+
+# The curve at score i is the greatest, over starts up to i, of the least mean label from there to any end from i on.
+CALIBRATED_SCORES_SQL = f"""
+WITH r AS (SELECT run_id, tweet_id, score, label, CASE WHEN {_d.keyed_u('tweet_id', 'fold')} < 0.5 THEN 0 ELSE 1 END AS fold
+           FROM {_ROWS} WHERE split = 'test' AND score IS NOT NULL),
+g AS (SELECT run_id, fold, score, count(*) AS n, sum(label) AS ones FROM r GROUP BY ALL),
+c AS (SELECT *, row_number() OVER w AS i, sum(n) OVER w AS n_to, sum(ones) OVER w AS ones_to FROM g
+      WINDOW w AS (PARTITION BY run_id, fold ORDER BY score ROWS UNBOUNDED PRECEDING)),
+spans AS (SELECT a.run_id, a.fold, a.i AS first, b.i AS last, (b.ones_to - a.ones_to + a.ones) / (b.n_to - a.n_to + a.n) AS mean
+          FROM c a JOIN c b ON a.run_id = b.run_id AND a.fold = b.fold AND a.i <= b.i),
+least AS (SELECT run_id, fold, last, min(mean) OVER (PARTITION BY run_id, fold, first ORDER BY last DESC) AS value FROM spans),
+curve AS (SELECT c.run_id, 1 - c.fold AS fold, c.score, v.value
+          FROM c JOIN (SELECT run_id, fold, last, max(value) AS value FROM least GROUP BY ALL) v
+          ON c.run_id = v.run_id AND c.fold = v.fold AND c.i = v.last)
+SELECT r.run_id, r.tweet_id, r.score,
+       CASE WHEN lo.score IS NULL THEN hi.value WHEN hi.score IS NULL OR hi.score = lo.score THEN lo.value
+            ELSE lo.value + (hi.value - lo.value) * (r.score - lo.score) / (hi.score - lo.score) END AS probability
+FROM r ASOF LEFT JOIN curve lo ON r.run_id = lo.run_id AND r.fold = lo.fold AND r.score >= lo.score
+       ASOF LEFT JOIN curve hi ON r.run_id = hi.run_id AND r.fold = hi.fold AND r.score <= hi.score
+"""

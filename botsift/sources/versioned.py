@@ -123,11 +123,12 @@ def write_version(spark: SparkSession, root: str, df: DataFrame, key: str = "twe
     return current_path(spark, root)
 
 
-def replace_blocks(spark: SparkSession, root: str, df: DataFrame, blocks: list[int], block_col: str) -> None:
+def replace_blocks(spark: SparkSession, root: str, df: DataFrame, blocks: list[int], block_col: str, size: int | None = None) -> None:
     """Replace the rows of ``blocks`` with ``df`` (whose ``block_col`` holds the
-    block number) and commit; other blocks keep their folders."""
+    block number) and commit; other blocks keep their folders.  ``size`` is
+    stored as the table's block size."""
     stay = {b: p for b, p in manifest(spark, root).items() if b not in set(blocks)}
-    _commit(spark, root, stay | _write_blocks(df, root, block_col), None)
+    _commit(spark, root, stay | _write_blocks(df, root, block_col), size)
 
 
 def merge_keyed(spark: SparkSession, root: str, batch: DataFrame, key: str = "tweet_id",
@@ -139,17 +140,25 @@ def merge_keyed(spark: SparkSession, root: str, batch: DataFrame, key: str = "tw
     the block size of a new table.  Returns the new committed version.
     Idempotent: merging the same batch again gives the same rows.
     """
-    size = block_size(spark, root) or size or fitting_block_size(batch, key)
-    touched = touched_blocks(batch, key, size)
-    stored = read_current(spark, root, batch.schema, touched)
-    rows = batch if stored is None else stored.unionByName(batch)
-    merged = (latest_rows if newest else first_rows)(rows, key, order)
-    written = _write_blocks(merged.withColumn("_block", block_of(key, size)), root, "_block")
-    _commit(spark, root, manifest(spark, root) | written, size)
+    merge_blocks(spark, root, batch, key, order, newest, size)
     current = read_current(spark, root, batch.schema)
     return spark.createDataFrame([], batch.schema) if current is None else current
 
 
+def merge_blocks(spark: SparkSession, root: str, batch: DataFrame, key: str = "tweet_id", order: str = "ingested_at",
+                 newest: bool = True, size: int | None = None) -> tuple[dict[int, str], int]:
+    """Merge as ``merge_keyed``; returns the folder of every block that the batch touched, and the block size."""
+    rows = _manifest_rows(spark, root)
+    size = next((r["size"] for r in rows), None) or size or fitting_block_size(batch, key)
+    touched = set(touched_blocks(batch, key, size))
+    stored = [r["path"] for r in rows if r["block"] in touched]
+    merged = spark.read.schema(batch.schema).parquet(*stored).unionByName(batch) if stored else batch
+    merged = (latest_rows if newest else first_rows)(merged, key, order)
+    written = _write_blocks(merged.withColumn("_block", block_of(key, size)), root, "_block")
+    _commit(spark, root, {r["block"]: r["path"] for r in rows} | written, size)
+    return written, size
+
+
 def touched_blocks(batch: DataFrame, key: str, size: int) -> list[int]:
     """Numbers of the blocks that hold keys of ``batch``."""
     return [r[0] for r in batch.select(block_of(key, size)).distinct().collect()]

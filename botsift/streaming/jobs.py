@@ -1,10 +1,10 @@
-"""Streaming upsert, daily class counts and scoring of collected posts; alerts on retweets."""
+"""Streaming upsert, daily class counts, posting sessions and scoring of collected posts; alerts on retweets."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from botsift.functions.labels import post_class
@@ -72,18 +72,7 @@ def run_daily_class_counts(spark: SparkSession, source: str, work: str, checkpoi
     for those blocks, and the result sums the partial counts over blocks.
     """
     stream = post_stream(spark, source, max_files_per_trigger).select(*FIRST_COLUMNS)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s, table = batch.sparkSession, f"{work}/first_rows"
-        if batch.isEmpty():
-            return
-        versioned.merge_keyed(s, table, batch, "tweet_id", "ingested_at", newest=False, size=block_size)
-        size = versioned.block_size(s, table)
-        touched = versioned.touched_blocks(batch, "tweet_id", size)
-        fresh = versioned.read_current(s, table, batch.schema, touched).withColumn("block", versioned.block_of("tweet_id", size))
-        partial = daily_class_counts(fresh, group_by=["block"])
-        versioned.replace_blocks(s, f"{work}/partial_counts", partial, touched, "block")
-
+    merge = _partials_of_first_rows(work, "partial_counts", block_size, lambda f: daily_class_counts(f, group_by=["block"]))
     _run(stream, merge, checkpoint, "daily_class_counts")
     partial = versioned.read_current(spark, f"{work}/partial_counts")
     if partial is None:
@@ -92,6 +81,64 @@ def run_daily_class_counts(spark: SparkSession, source: str, work: str, checkpoi
                                                F.sum("late_posts").cast("bigint").alias("late_posts"))
 
 
+def _partials_of_first_rows(work: str, name: str, block_size: int | None, partials):
+    """Batch handler: keeps each post's first row in ``work/first_rows``, laid out by tweet_id block, and
+    in ``work/<name>`` what ``partials`` makes of the rows of each block, which have their number in ``block``."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        s = batch.sparkSession
+        # The source is read once per batch, however often the merge needs its rows.
+        rows = kept(first_rows(batch))
+        if rows.isEmpty():
+            return
+        blocks, size = versioned.merge_blocks(s, f"{work}/first_rows", rows, newest=False, size=block_size)
+        fresh = s.read.schema(rows.schema).parquet(*blocks.values()).withColumn("block", versioned.block_of("tweet_id", size))
+        versioned.replace_blocks(s, f"{work}/{name}", partials(fresh), list(blocks), "block")
+
+    return merge
+
+
+def posting_sessions(spans: DataFrame, pause_minutes: int = 30, group_by: list[str] | None = None) -> DataFrame:
+    """Join ``spans`` (``user_id``, ``session_start``, ``session_end``, ``posts``) into sessions.
+
+    Spans of an account that overlap, or follow each other by at most
+    ``pause_minutes``, are one session.  Joining parts of the spans first (per
+    ``group_by``) and the outcome later gives the same sessions.
+    """
+    groups = ["user_id", *(group_by or [])]
+    order = Window.partitionBy(*groups).orderBy("session_start", "session_end")
+    before = F.max("session_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = before.isNull() | (F.col("session_start") > before + F.expr(f"INTERVAL {pause_minutes} MINUTES"))
+    numbered = spans.withColumn("begins", begins).withColumn("session", F.count_if("begins").over(order))
+    return numbered.groupBy(*groups, "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("posts").alias("posts")).drop("session")
+
+
+def run_posting_sessions(spark: SparkSession, source: str, work: str, checkpoint: str, pause_minutes: int = 30,
+                         max_files_per_trigger: int | None = None, block_size: int | None = None) -> DataFrame:
+    """How long each account writes without a pause, kept up to date while posts arrive.
+
+    Each post counts by its first row (least ``ingested_at``).  Posts are kept
+    by tweet_id block, and a micro-batch rejoins the posts of the blocks that
+    it touched into spans, so a late post lengthens or joins sessions, and a
+    busy account's posts are never all read at once.  Sessions are the spans
+    of all blocks, joined again.
+    """
+    stream = post_stream(spark, source, max_files_per_trigger).select("tweet_id", "user_id", "created_at", "ingested_at")
+
+    def spans(rows: DataFrame) -> DataFrame:
+        single = rows.where("created_at IS NOT NULL").select(
+            "block", "user_id", F.col("created_at").alias("session_start"), F.col("created_at").alias("session_end"),
+            F.lit(1).cast("bigint").alias("posts"))
+        return posting_sessions(single, pause_minutes, ["block"])
+
+    _run(stream, _partials_of_first_rows(work, "spans", block_size, spans), checkpoint, "posting_sessions")
+    stored = versioned.read_current(spark, f"{work}/spans")
+    if stored is None:
+        return spark.createDataFrame([], "user_id bigint, session_start timestamp, session_end timestamp, posts bigint")
+    return posting_sessions(stored.drop("block"), pause_minutes)
+
+
 def run_scoring(spark: SparkSession, source: str, model, sink: str, checkpoint: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep one score per post with a text: that of its first collected row seen so far.
@@ -135,10 +182,10 @@ def run_retweet_bursts(spark: SparkSession, source: str, work: str, checkpoint:
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Raise an alert once for every source and minute with many accounts, while retweets arrive.
 
-    Distinct retweets are kept in a table laid out by hour, and a micro-batch
-    reads and rewrites only the hours it has rows of, however late they are.
-    Its new alerts go to ``work/alerts/batch_id=<n>``; a replayed batch writes
-    the same ones again in the same place.  Returns all bursts with their final counts.
+    Distinct retweets are kept in a table laid out by blocks of time, and a
+    micro-batch reads and rewrites only the blocks it has rows of, however late
+    they are.  Its new alerts go to ``work/alerts/block=<b>/batch_id=<n>``; a
+    replayed batch writes the same ones again in the same place.  Returns all bursts with their final counts.
     """
     table, alerts = f"{work}/retweets", f"{work}/alerts"
     stream = post_stream(spark, source, max_files_per_trigger).select(*RETWEET_COLUMNS).where(
@@ -146,19 +193,22 @@ def run_retweet_bursts(spark: SparkSession, source: str, work: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        rows = batch.withColumn("hour", F.floor(F.unix_micros("retweeted_at") / (60 * _MINUTE)).cast("bigint"))
-        hours = [r[0] for r in rows.select("hour").distinct().collect()]
-        if not hours:
+        rows = kept(batch.dropDuplicates(["retweet_id"]).withColumn("minute_no", F.floor(F.unix_micros("retweeted_at") / _MINUTE)))
+        if rows.isEmpty():
             return
-        stored = versioned.read_current(s, table, batch.schema, hours)
-        if stored is not None:
-            rows = rows.unionByName(stored.withColumn("hour", F.floor(F.unix_micros("retweeted_at") / (60 * _MINUTE)).cast("bigint")))
-        versioned.replace_blocks(s, table, rows.dropDuplicates(["retweet_id"]), hours, "hour")
-        bursts = retweet_bursts(versioned.read_current(s, table, batch.schema, hours), least_accounts)
-        known = [f"{alerts}/{name}" for name in versioned.folders(s, alerts) if int(name.split("=")[1]) < batch_id]
+        size = versioned.block_size(s, table) or versioned.fitting_block_size(rows, "minute_no")
+        touched = versioned.touched_blocks(rows, "minute_no", size)
+        stored = versioned.read_current(s, table, rows.schema, touched)
+        merged = rows if stored is None else rows.unionByName(stored).dropDuplicates(["retweet_id"])
+        versioned.replace_blocks(s, table, merged.withColumn("block", versioned.block_of("minute_no", size)), touched, "block", size)
+        bursts = retweet_bursts(versioned.read_current(s, table, batch.schema, touched), least_accounts)
+        alerted = {f"block={b}" for b in touched}.intersection(versioned.folders(s, alerts))
+        known = [f"{alerts}/{b}/{name}" for b in sorted(alerted) for name in versioned.folders(s, f"{alerts}/{b}") if int(name.split("=")[1]) < batch_id]
         if known:
             bursts = bursts.join(s.read.schema(BURST_DDL).parquet(*known).select("source_id", "minute"), ["source_id", "minute"], "left_anti")
-        bursts.write.mode("overwrite").parquet(f"{alerts}/batch_id={batch_id}")
+        block = F.floor(F.unix_micros("minute") / _MINUTE / size).cast("bigint")
+        (bursts.withColumns({"block": block, "batch_id": F.lit(batch_id)}).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("block", "batch_id").parquet(alerts))
 
     _run(stream, merge, checkpoint, "retweet_bursts")
     rows = versioned.read_current(spark, table, stream.schema)
@@ -183,6 +233,12 @@ def stream_daily_class_counts(spark: SparkSession, base: str) -> DataFrame:
     return run_daily_class_counts(spark, table_path(base, "tweets"), work, f"{work}/checkpoint")
 
 
+def stream_posting_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Posts that each account wrote without a pause of over 30 minutes, from the post stream."""
+    work = _work(spark, "stream_posting_sessions")
+    return run_posting_sessions(spark, table_path(base, "tweets"), work, f"{work}/checkpoint")
+
+
 def stream_retweet_bursts(spark: SparkSession, base: str) -> DataFrame:
     """Sources that at least five accounts passed on within one minute, from the retweet stream."""
     work = _work(spark, "stream_retweet_bursts")
@@ -224,6 +280,16 @@ FROM (SELECT * FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id ORDE
 WHERE created_at IS NOT NULL GROUP BY 1, 2
 """
 
+STREAM_POSTING_SESSIONS_SQL = """
+WITH p AS (SELECT user_id, created_at, created_at > lag(created_at) OVER w + INTERVAL 30 MINUTE AS begins
+           FROM (SELECT * FROM tweets QUALIFY row_number() OVER (PARTITION BY tweet_id ORDER BY ingested_at) = 1)
+           WHERE created_at IS NOT NULL WINDOW w AS (PARTITION BY user_id ORDER BY created_at)),
+s AS (SELECT user_id, created_at, sum(CASE WHEN begins THEN 1 ELSE 0 END) OVER
+             (PARTITION BY user_id ORDER BY created_at ROWS UNBOUNDED PRECEDING) AS session FROM p)
+SELECT user_id, min(created_at) AS session_start, max(created_at) AS session_end, count(*) AS posts
+FROM s GROUP BY user_id, session
+"""
+
 STREAM_RETWEET_BURSTS_SQL = """
 SELECT source_id, date_trunc('minute', retweeted_at) AS minute, count(DISTINCT user_id) AS accounts,
        count(DISTINCT retweet_id) AS retweets, min(retweeted_at) AS first_retweet

@@ -2,11 +2,11 @@
 
 import pytest
 
-from botsift.plans import files, posts, profiles, retweets, scores, text, textmodels
+from botsift.plans import behaviour, files, hashtags, posts, profiles, retweets, scores, text, textmodels
 from botsift.streaming import jobs
 from compare import assert_same_bag, duck
 
-MODULES = [posts, text, profiles, retweets, scores, textmodels, files, jobs]
+MODULES = [behaviour, posts, text, hashtags, profiles, retweets, scores, textmodels, files, jobs]
 CASES = sorted(
     (m.__name__.rsplit(".", 1)[1], name[: -len("_SQL")].lower())
     for m in MODULES
