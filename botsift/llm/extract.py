@@ -24,7 +24,7 @@ from botsift.sources.tables import kept
 from botsift.llm.reputation import url_host
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|select|textarea|title|head)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|select|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*+)>|<[!?][^>]*>", re.S | re.I)
 HINTS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
@@ -114,7 +114,8 @@ def without_furniture(blocks: list[Block], slot: Path = (), confirmed: set[str]
 
     Names count only for containers in ``confirmed``, if given.  A container
     that holds the main slot is never furniture; on pages without that slot,
-    neither is one that is named so but holds an article or half of the text.
+    neither is one that is named so but holds an article, or half of the text
+    of a page without articles.
     """
     has_slot = bool(slot) and any(path[:len(slot)] == slot for path, _, _ in blocks)
     chars = chars_below([b for b in blocks if all(kind != "tag" for _, kind in b[1])])
@@ -130,7 +131,7 @@ def without_furniture(blocks: list[Block], slot: Path = (), confirmed: set[str]
             return False
         if has_slot:
             return kind == "name" or path[:len(slot)] != slot
-        return container not in holds_article and 2 * chars[container] < chars[()]
+        return container not in holds_article and (bool(holds_article) or 2 * chars[container] < chars[()])
 
     return [b for b in blocks if not any(furniture(b[0], k, kind) for k, kind in b[1])]
 
@@ -156,8 +157,10 @@ def host_templates(pages: DataFrame, html: str, least_pages: int, slot_share: fl
         with_columns(pages.select("_host", html), "tokens ARRAY<STRUCT<token: STRING, n: INT, depth: INT, named: BOOLEAN, chars: BIGINT>>",
                      page_tokens, html)
         .select("_host", F.xxhash64(html).alias("_page"), F.explode("tokens").alias("t")).select("_host", "_page", "t.*")
+        # A page that was collected more than once counts once.
+        .groupBy("_host", "token", "depth", "_page").agg(F.max("n").alias("n"), F.max("named").alias("named"), F.max("chars").alias("chars"))
         .groupBy("_host", "token", "depth")
-        # The occurrence vector, folded into one number; repeated pages count by support.
+        # The occurrence vector, folded into one number.
         .agg(F.bit_xor(F.xxhash64("_page", "n")).alias("vector"), F.count("*").alias("support"), F.max("named").alias("named"),
              F.sum("chars").alias("chars"))
         .where((F.col("depth") >= 0) | (F.col("support") >= least_pages))
@@ -177,9 +180,16 @@ def host_templates(pages: DataFrame, html: str, least_pages: int, slot_share: fl
 
 
 def main_text(page: str, slot: Path, furniture: set[str], confirmed: set[str] | None, slot_share: float) -> str:
-    """Text in the host's main slot without the template's texts; on pages that have most text elsewhere, in their own innermost slot."""
-    body = [b for b in without_furniture(page_blocks(page), slot, confirmed) if text_token(b[0], b[2]) not in furniture]
+    """Text in the host's main slot without the template's texts; on pages that have most text elsewhere, in their own innermost slot.
+
+    Texts of the template that make up most of the slot are an article that many pages hold, and stay.
+    """
+    whole = without_furniture(page_blocks(page), slot, confirmed)
+    body = [b for b in whole if text_token(b[0], b[2]) not in furniture]
     chars = chars_below(body)
+    if 2 * chars[slot] < chars_below(whole)[slot]:
+        body = [b for b in whole if b[0][:len(slot)] == slot or text_token(b[0], b[2]) not in furniture]
+        chars = chars_below(body)
     if chars[slot] < (1 - slot_share) * chars[()]:
         slot = max((p for p, n in chars.items() if n >= slot_share * chars[()]), key=len)
     return "\n\n".join(text for path, _, text in body if path[:len(slot)] == slot)
@@ -193,8 +203,10 @@ def extract_text(pages: DataFrame, *, url: str = "url", html: str = "html", leas
     space.  Menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and reader comments are left out.  So is a text that stands
     in the same place on ``least_pages`` pages of its host or more, if these are
-    half of its pages with text, or a fifth that also share a container.  Null
-    and empty pages have an empty text; pages without a url share one template.
+    half of its pages with text, or a fifth that also share a container, and if
+    such texts aren't most of what the page has to say.  Null and empty pages
+    have an empty text; pages without a url share one template; repeated pages
+    count once.
     """
     hosted = pages.withColumn("_host", url_host(F.col(url)))
     templates = kept(host_templates(hosted, html, least_pages, slot_share))
@@ -204,5 +216,6 @@ def extract_text(pages: DataFrame, *, url: str = "url", html: str = "html", leas
                            None if c is None else set(c), slot_share)
                  for s, t, f, c in zip(sources, slots, furniture, confirmed, strict=True)],)
 
-    return (with_columns(hosted.join(templates, "_host", "left"), "main_text STRING", extract, html, "slot", "furniture", "confirmed")
-            .drop("_host", "slot", "furniture", "confirmed"))
+    made = {"slot": "_slot", "furniture": "_furniture", "confirmed": "_confirmed"}
+    hosted = hosted.join(templates.withColumnsRenamed(made), "_host", "left")
+    return with_columns(hosted, "main_text STRING", extract, html, *made.values()).drop("_host", *made.values())

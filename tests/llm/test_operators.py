@@ -273,3 +273,17 @@ def test_pipeline_stages_keep_columns_and_clean_rows(odd_docs, items, tmp_path,
         docs = stage(odd_docs.sparkSession, docs, str(tmp_path))
         assert docs.columns == odd_docs.columns
     assert pipeline.STAGES[-1][1](odd_docs.sparkSession, docs, str(tmp_path)).count() == docs.count() > 0
+
+
+def test_an_article_on_many_pages_of_a_host_stays(spark):
+    article = f"<article><h1>News</h1><p>{LONG_PART.format(i=0)}</p></article>"
+    kept = f"News\n\n{LONG_PART.format(i=0)}"
+    assert texts_of(spark, [article] * 6) == [kept] * 6  # the same page under six addresses
+    related = [f"{article}<aside>Read {i}</aside><footer>End</footer>" for i in range(6)]
+    assert texts_of(spark, related) == [kept] * 6
+
+
+def test_pages_without_closed_head_keep_their_text(spark):
+    rows = [(i, "http://a.example/", f"<html><head><title>no</title><style>p{{}}</style>{end}<p>{LONG_PART}") for i, end in enumerate(("", "<body>", "</head>"))]
+    got = extract.extract_text(spark.createDataFrame(rows, "slot INT, url STRING, html STRING")).collect()
+    assert {r.main_text for r in got} == {LONG_PART} and got[0].slot in (0, 1, 2)
