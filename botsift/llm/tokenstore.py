@@ -28,10 +28,12 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, count, islice
+from itertools import chain, compress, count, islice
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,6 +41,8 @@ from pyspark.sql import functions as F
 BLOCK, LANES = 1024, 32
 FITTING = 0.98
 SEGMENT_TOKENS = 1_000_000
+#: Bytes of text that are encoded together.
+SLICE_BYTES = 4_000_000
 #: Words whose ids a worker remembers.
 REMEMBERED = 250_000
 
@@ -106,6 +110,11 @@ def unpack(data: bytes) -> np.ndarray:
     return out[:n]
 
 
+def joined(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Lists of ids as one array, and their lengths."""
+    return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+
 class Encoder:
     """Token ids of whole texts, each distinct word encoded once while it is remembered.
 
@@ -115,11 +124,16 @@ class Encoder:
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        # For words that are in lower case and cut already; it has the same model.
+        self.splitter = Tokenizer(self.tokenizer.model)
+        self.splitter.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = self.tokenizer.get_vocab()
         self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.marks = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.places: defaultdict[bytes, int] = defaultdict(count().__next__)  # word to its row in the arrays below; new ones get the next
         self.pool = np.zeros(0, np.uint32)
         self.starts, self.sizes, self.uses = (np.zeros(0, np.int64) for _ in range(3))
@@ -140,40 +154,69 @@ class Encoder:
     def ids_of(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def ids_of_words(self, words: list[str]) -> list[list[int]]:
-        """Ids of words of letters: encoded together, and cut where a token closes a word."""
-        ids = [i for part in self.ids_of([" ".join(words[k:k + 1000]) for k in range(0, len(words), 1000)]) for i in part]
-        ends = (np.flatnonzero(self.closing[ids]) + 1).tolist() if ids else []
-        if len(ends) != len(words):
-            return self.ids_of(words)
-        return [ids[a:b] for a, b in zip([0, *ends], ends, strict=False)]
+    def ids_of_letters(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of letters, one after the other, and the number of ids per word.
+
+        Words are encoded a thousand at a time, and cut where a token closes a word.
+        """
+        texts = [" ".join(words[k:k + 1000]) for k in range(0, len(words), 1000)]
+        ready = all(t.islower() and is_normalized("NFC", t) for t in texts)
+        parts = (self.splitter if ready else self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in parts), np.uint32)
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else joined(self.ids_of(words))
 
     def learn(self, words: list[bytes]) -> None:
         """Add the ids of new ``words`` to the arrays."""
-        cut = [(w[:-1], w[-1:]) if len(w) > 1 and w[-1] in b".," and 97 <= w[-2] <= 122 else (w, b"") for w in words]
-        stems = {s: s.decode("utf-8", "replace") for s in {s for s, _ in cut} | {b".", b","}}
-        letters = [s for s, text in stems.items() if text.isalpha()]
-        others = [s for s, text in stems.items() if not text.isalpha()]
-        known = dict(zip(letters + others, self.ids_of_words([stems[s] for s in letters]) + self.ids_of([stems[s] for s in others]), strict=True))
-        found = [known[stem] + known[mark] if mark else known[stem] for stem, mark in cut]
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(sizes) - sizes])
+        texts = b" ".join(words).decode("utf-8", "replace").split(" ")
+        letters = np.fromiter(map(str.isalpha, texts), bool, len(texts))
+        sizes = np.zeros(len(texts), np.int64)
+        plain, sizes[letters] = self.ids_of_letters(list(compress(texts, letters)))
+        others, sizes[~letters] = joined(self.ids_of(list(compress(texts, ~letters))))
+        starts = np.zeros(len(texts), np.int64)
+        starts[letters] = np.cumsum(sizes[letters]) - sizes[letters]
+        starts[~letters] = len(plain) + np.cumsum(sizes[~letters]) - sizes[~letters]
+        self.starts = np.concatenate([self.starts, len(self.pool) + starts])
         self.sizes = np.concatenate([self.sizes, sizes])
         self.uses = np.concatenate([self.uses, np.zeros(len(words), np.int64)])
-        self.pool = np.concatenate([self.pool, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
+        self.pool = np.concatenate([self.pool, plain, others])
 
-    def encode(self, texts: list[bytes], end: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all ``texts``, each closed by ``end``, and the number of ids per text."""
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``texts`` (UTF-8), each closed by ``end``, and the number of ids per text.
+
+        Each distinct word is looked up once.  Texts that hold the mark of an
+        added token in any case go to the library whole: it finds such marks
+        before it ignores case.
+        """
         if len(self.places) > REMEMBERED:
             self.forget_rare()
-        split = [t.lower().split() for t in texts]
-        counts = np.fromiter(map(len, split), np.int64, len(split))
-        words = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
+        # Arrow misreads slices when it changes case, so the texts are copied first.
+        texts = pa.concat_arrays([texts]).cast(pa.large_string())
+        lowered = pc.ascii_lower(texts)
+        marked = np.flatnonzero(np.logical_or.reduce([pc.match_substring(lowered, m).to_numpy(zero_copy_only=False) for m in self.marks])) if self.marks else []
+        if len(marked):
+            lowered = pc.if_else(pa.array(np.isin(np.arange(len(texts)), marked)), "", lowered)
+        # "Word" and "word." need one entry then, and so does the full stop.
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, r"(\pL)([.,])(\s|$)", r"\1 \2\3"))
+        found = split.flatten().dictionary_encode()
+        places = self.places_of(found.dictionary.cast(pa.large_binary()).to_pylist())
+        codes = found.indices.to_numpy()
+        self.uses[places] += np.bincount(codes, minlength=len(places))
+        words = places[codes]
+        before = np.concatenate([[0], np.cumsum(self.sizes[words])])
+        ends = before[np.cumsum(pc.list_value_length(split).to_numpy())]
+        ids, sizes = self.gather(words), np.diff(ends, prepend=0)
+        if len(marked):
+            whole, sizes[marked] = joined(self.ids_of(texts.take(pa.array(marked)).to_pylist()))
+            ids = np.insert(ids, np.repeat(ends[marked], sizes[marked]), whole)
+        return np.insert(ids, np.cumsum(sizes), end), sizes + 1
+
+    def places_of(self, words: list[bytes]) -> np.ndarray:
+        """Rows of distinct ``words``; new ones are learnt."""
+        places = np.fromiter(map(self.places.__getitem__, words), np.int64, len(words))
         if len(self.places) > len(self.sizes):
             self.learn(list(islice(self.places, len(self.sizes), None)))
-        self.uses += np.bincount(words, minlength=len(self.uses))
-        ends = np.concatenate([[0], np.cumsum(self.sizes[words])])[np.cumsum(counts)]
-        return np.insert(self.gather(words), ends, end), np.diff(np.concatenate([[0], ends])) + 1
+        return places
 
 
 @lru_cache(maxsize=1)
@@ -207,8 +250,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, doc_id: str = "d
 
         for batch in batches:
             texts, at = batch.column("text"), 0
-            for stop in cut_by_size(texts, 1_000_000):
-                found, sizes = encoder.encode(texts.slice(at, stop - at).to_pylist(), end)
+            for stop in cut_by_size(texts, SLICE_BYTES):
+                found, sizes = encoder.encode(texts.slice(at, stop - at), end)
                 ids += batch.column("id").slice(at, stop - at).to_pylist()
                 parts.append(found)
                 lengths.append(sizes)
@@ -224,8 +267,6 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, *, doc_id: str = "d
 
 def cut_by_size(texts: pa.Array, most: int) -> list[int]:
     """Ends of slices of at most ``most`` bytes, or of one longer text."""
-    import pyarrow.compute as pc
-
     ends, held = [], 0
     for i, size in enumerate(pc.binary_length(texts).to_pylist()):
         if held and held + size > most:
