@@ -111,7 +111,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
     labels = read_table(spark, base, "labels").where(~held_out).select("doc_id", "toxic")
-    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.join(labels, "doc_id")))
+    # Labels grow with the documents, so they are never broadcast.
+    scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs.join(labels.hint("merge"), "doc_id")))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from botsift.llm.columns import plain_words, with_columns
 from botsift.operators.isotonic import pool_neighbours
+from botsift.sources.tables import kept
 
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 BLOCK = 32
@@ -123,11 +124,15 @@ def vector(text: bytes | None, places: dict[bytes, int], idf: np.ndarray) -> tup
     return terms, weights / (np.sqrt(weights @ weights) or 1.0)
 
 
-def telling_words(labelled: DataFrame, n: int, toxic: int, size: int, least: float) -> list[tuple[str, int]]:
-    """Words whose presence depends most on the label (chi-squared at least ``least``), with their number of texts."""
+def telling_words(labelled: DataFrame, n: int, toxic: int, size: int, least: float, lift: float) -> list[tuple[str, int]]:
+    """Words that toxic texts hold ``lift`` times as often as others, or more, with their number of texts.
+
+    Those whose presence depends most on the label come first (chi-squared, at least ``least``).
+    """
     word = F.explode(F.array_distinct(F.split(F.translate("text", LETTERS, LETTERS.lower()), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")))
     counts = labelled.select(word.alias("word"), "label").where("word <> ''").groupBy("word").agg(
-        F.count("*").alias("n"), F.sum("label").alias("toxic")).where("n >= 3")
+        F.count("*").alias("n"), F.sum("label").alias("toxic")).where(
+            (F.col("n") >= 3) & (F.col("toxic") * (n - toxic) >= (F.col("n") - F.col("toxic")) * lift * toxic))
     expected = F.col("n") * toxic / n
     strength = (F.col("toxic") - expected) ** 2 * (1 / expected + 1 / (F.col("n") - expected))
     top = counts.withColumn("strength", strength).where(F.col("strength") >= least).orderBy(F.desc("strength"), "word").limit(size)
@@ -135,20 +140,21 @@ def telling_words(labelled: DataFrame, n: int, toxic: int, size: int, least: flo
 
 
 def fit_toxicity(labelled: DataFrame, *, doc_id: str = "doc_id", text: str = "text", label: str = "toxic", words: int = 5_000,
-                 strength: float = 15.0, examples: int = 8_000, k: int = 20) -> ToxicityModel:
+                 strength: float = 15.0, lift: float = 2.0, examples: int = 8_000, k: int = 20) -> ToxicityModel:
     """Learn from texts with label 1 (toxic) or 0; other rows are left out.
 
     Word counts cover all of them.  The index holds about ``examples`` texts
     per label, drawn by a hash of id and text, over at most ``words`` words
-    whose chi-squared statistic is ``strength`` or more; both go to the driver
-    and to every task.  ``k`` examples vote.  With one label or none, every
+    that are ``lift`` times as common in toxic texts as in others, with a
+    chi-squared statistic of ``strength`` or more; both go to the driver and to
+    every task.  ``k`` examples vote.  With one label or none, every
     score is the share of toxic texts, 0 without any.
     """
     rows = labelled.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label"))
-    rows = rows.where("label in (0, 1)")
+    rows = kept(rows.where("label in (0, 1)"))
     n, toxic = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     share = toxic / n if n else 0.0
-    found = telling_words(rows, n, toxic, words, strength) if 0 < toxic < n else []
+    found = telling_words(rows, n, toxic, words, strength, lift) if 0 < toxic < n else []
     places = {w.encode(): i for i, (w, _) in enumerate(found)}
     idf = np.log((n + 1) / (np.array([c for _, c in found], np.float64) + 1)) + 1e-6
 

@@ -33,14 +33,14 @@ def labelled(spark, rows):
 
 
 def test_odd_texts_get_scores_and_evidence(spark, odd_docs, no_docs):
-    # Made up for the test: labelled texts of which the rude ones hold one of two words; of the two without words, one is rude.
+    # Made up for the test: labelled texts of which the rude ones hold one of two words.
     rows = [(i, f"plain words number {i} {'badword' if i % 2 else 'rudeword'}" if i % 4 < 2 else f"plain talk number {i}", int(i % 4 < 2)) for i in range(80)]
     rows += [(None, None, 1), (None, "", 0), (5, "no label", None), (6, "odd label", 7)] + rows[:3]
     model = toxicity.fit_toxicity(labelled(spark, rows), k=5)
     asked = spark.createDataFrame([(1, "some BadWord here"), (2, "a talk"), (3, None), (4, "")], "id INT, text STRING")
     scores = {r.id: r for r in toxicity.score_toxicity(asked, model).collect()}
     assert scores[1].toxicity > 0.8 and scores[1].evidence[0].label == 1 and scores[1].evidence[0].similarity > 0.5
-    assert scores[2].toxicity < 0.2 and scores[3].toxicity == scores[4].toxicity == 0.5 and scores[3].evidence == []
+    assert scores[2].toxicity < 0.2 and scores[3].toxicity == scores[4].toxicity < 0.1 and scores[3].evidence == []
     found = toxicity.score_toxicity(odd_docs, model)
     assert found.count() == odd_docs.count() and set(odd_docs.columns) < set(found.columns)
     assert toxicity.score_toxicity(no_docs, model).count() == 0
