@@ -103,7 +103,8 @@ def fit_languages(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text"
             out.append(np.packbits(rows[0]).tobytes())
         return (out,)
 
-    rows = with_columns(chosen.select(doc_id, lang, text), "grams BINARY", pack, text).select(doc_id, lang, "grams").collect()
+    # Ids should be unique; if one is repeated very often, only so many of its rows are taken.
+    rows = with_columns(chosen.select(doc_id, lang, text), "grams BINARY", pack, text).select(doc_id, lang, "grams").limit(2 * most).collect()
     rows = sorted((str(r[0]), r[1], bytes(r[2])) for r in rows)
     rows.sort(key=lambda r: hash_order(r[0]))
     present = np.zeros((len(rows), WIDTH), np.float32)

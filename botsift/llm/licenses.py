@@ -196,6 +196,7 @@ def find_licenses(docs: DataFrame, *, text: str = "text", phrases: dict[str, str
     inside any notice.  Null, empty and wordless texts have no places and a
     share of 0.
     """
+    whole = {label for label, _ in LICENSES}
     templates = ([(True, compile_template(label, t)) for t, label in phrases.items()]
                  + [(False, compile_template(label, t)) for label, t in notices])
 
@@ -206,6 +207,8 @@ def find_licenses(docs: DataFrame, *, text: str = "text", phrases: dict[str, str
             line = b" " + b" ".join(words) + b" "
             places = [(t.label, a, b, phrase) for phrase, t in templates if t.anchor in line
                       for a, b in find_template(t, words, line)]
+            if any(label in whole for label, *_ in places):  # "All rights reserved" is part of many free licences' notices
+                places = [p for p in places if p[0] != "proprietary"]
             inside = {i for _, a, b, _ in places for i in range(a, b)}
             out[0].append([{"label": x, "first": a, "end": b, "phrase": p} for x, a, b, p in places])
             out[1].append(len(words))

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from botsift.llm.columns import with_columns
@@ -164,14 +164,34 @@ def group_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "t
     """
     printed = kept(with_columns(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "fingerprint BIGINT",
                                 lambda texts: ([fingerprint(t, shingle) for t in texts],), "text").drop("text"))
-    prints = kept(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")))
-    names = connected(close_links(prints, most))
-    named = prints.join(names, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("component", "fingerprint").alias("component"))
+    named = print_groups(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), most)
     least = named.groupBy("component").agg(F.min("least").alias("component_id"))
     groups = kept(named.join(least, "component").select("fingerprint", "component_id"))
     return printed.join(groups, "fingerprint").select(F.col("doc_id").alias(doc_id), "fingerprint", "component_id")
 
 
+def print_groups(prints: DataFrame, most: int) -> DataFrame:
+    """Distinct fingerprints with their ``component``."""
+    prints = kept(prints)
+    names = connected(close_links(prints, most))
+    return prints.join(names, F.col("fingerprint") == F.col("node"), "left").select(
+        *prints.columns, F.coalesce("component", "fingerprint").alias("component"))
+
+
+def drop_near_copies(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", shingle: int = 3, most: int = 3) -> DataFrame:
+    """``docs`` with one row of each group that ``group_near_copies`` finds: the one with the least id.
+
+    Rows are told apart by what they say, so unlike texts with the same id all
+    stay, and rows without an id stay where no copy has one.
+    """
+    order = (F.asc_nulls_last(F.col(doc_id)), F.xxhash64(text))
+    printed = kept(with_columns(docs, "_fingerprint BIGINT", lambda texts: ([fingerprint(t, shingle) for t in texts],), text))
+    named = print_groups(printed.groupBy(F.col("_fingerprint").alias("fingerprint")).agg(F.min(doc_id).alias("least")), most)
+    stays = named.groupBy("component").agg(F.min_by("fingerprint", F.struct(F.col("least").isNull(), "least", "fingerprint")).alias("_fingerprint"))
+    # Exact copies go before the shuffle, however many there are.
+    first = printed.withColumn("_place", F.row_number().over(Window.partitionBy("_fingerprint").orderBy(*order))).where("_place = 1")
+    return first.join(stays.select("_fingerprint"), "_fingerprint", "left_semi").select(docs.columns)
+
+
 def hex_digits(number: Column | str) -> Column:
     return F.lpad(F.lower(F.hex(number)), 16, "0")

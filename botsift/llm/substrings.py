@@ -169,7 +169,7 @@ def settle(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def find_repeats(docs: DataFrame, text: str, length: int) -> DataFrame:
-    """``_key`` of each text that has repeated strings, and ``starts``, where they start (``first`` to ``last``)."""
+    """``_key`` of each text that has repeated strings, and ``_starts``, where they start (``first`` to ``last``)."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -194,7 +194,7 @@ def find_repeats(docs: DataFrame, text: str, length: int) -> DataFrame:
         texts = kept(texts.select("_key", "_text").join(spans, "_key"))
         more, left = settle(kept(texts.select("_key", "_text", "_phrases").mapInArrow(compare(strings), FOUND)))
         sure = sure.union(more)
-    return sure.distinct().groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("starts"))
+    return sure.distinct().groupBy("_key").agg(F.collect_list(F.struct("first", "last")).alias("_starts"))
 
 
 def remove_repeats(docs: DataFrame, *, text: str = "text", length: int = 200) -> DataFrame:
@@ -219,4 +219,4 @@ def remove_repeats(docs: DataFrame, *, text: str = "text", length: int = 200) ->
             out[1].append(b"".join(value[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True)))
         return out
 
-    return with_columns(joined, "removed ARRAY<STRUCT<start: INT, end: INT>>, kept_bytes BINARY", cut, text, "starts").drop("_key", "starts")
+    return with_columns(joined, "removed ARRAY<STRUCT<start: INT, end: INT>>, kept_bytes BINARY", cut, text, "_starts").drop("_key", "_starts")

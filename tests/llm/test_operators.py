@@ -1,5 +1,6 @@
 """Operators on small tables made up for the tests: odd rows, no rows, and exact small cases."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -287,3 +288,22 @@ def test_pages_without_closed_head_keep_their_text(spark):
     rows = [(i, "http://a.example/", f"<html><head><title>no</title><style>p{{}}</style>{end}<p>{LONG_PART}") for i, end in enumerate(("", "<body>", "</head>"))]
     got = extract.extract_text(spark.createDataFrame(rows, "slot INT, url STRING, html STRING")).collect()
     assert {r.main_text for r in got} == {LONG_PART} and got[0].slot in (0, 1, 2)
+
+
+def test_one_row_of_each_group_of_near_copies_stays(spark, odd_docs):
+    text = "some words that say one thing at length and then go on to say it all over again"
+    rows = [(1, text), (5, text), (5, "quite another text, with the same id as a copy of the first one"), (None, text), (None, "no id at all, but nothing like it"),
+            (None, "no id at all, but nothing like it"), (7, "quite another text, with the same id as a copy of the first one")]
+    docs = spark.createDataFrame(rows, "place BIGINT, fingerprint STRING")
+    left = simhash.drop_near_copies(docs, doc_id="place", text="fingerprint").collect()
+    assert Counter(map(tuple, left)) == Counter([rows[0], rows[2], rows[4]])
+    stay = simhash.drop_near_copies(odd_docs)
+    assert stay.columns == odd_docs.columns
+    assert simhash.drop_near_copies(stay).count() == stay.count() < odd_docs.count() / 2 + 1
+
+
+def test_free_licences_are_not_called_proprietary(spark):
+    bsd = "Copyright (c) 2020 Someone. All rights reserved. " + licenses.BSD_GRANT + licenses.BSD_DISCLAIMER
+    own = "Copyright 2020 Someone. All rights reserved."
+    got = licenses.find_licenses(spark.createDataFrame([(re.sub("<<var;[0-9]+>>", "x", bsd),), (own,)], "text STRING")).collect()
+    assert [{p.label for p in r.places} for r in got] == [{"bsd"}, {"proprietary"}]
