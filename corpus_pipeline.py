@@ -26,14 +26,10 @@ def keep_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document of each group of near copies: the one with the least id.
-
-    Documents without an id stay; of rows that share the kept id, one stays.
-    """
-    groups = simhash.group_near_copies(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return docs.join(copies, "doc_id", "left_anti").withColumn("_alone", alone).dropDuplicates(["doc_id", "_alone"]).select(docs.columns)
+    """One document of each group of near copies: the one with the least id."""
+    row = F.col("_row")
+    found = simhash.drop_near_copies(beside_text(docs).withColumn("_id", row["doc_id"]), doc_id="_id")
+    return found.select("_row.*", "text").select(docs.columns)
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
