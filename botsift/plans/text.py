@@ -10,6 +10,7 @@ from botsift.operators import sampling
 from botsift.operators import terms as tm
 from botsift.plans import duck as _d
 from botsift.plans.common import classed_posts, posts, stop_list
+from botsift.sources.tables import kept
 
 
 def strip_artifacts(spark: SparkSession, base: str) -> DataFrame:
@@ -237,8 +238,9 @@ def count_vectorize(spark: SparkSession, base: str, min_df: int = 5, size: int =
 def doc_term_matrix(spark: SparkSession, base: str) -> DataFrame:
     """Unpruned matrix: terms of 2+ word characters, indexed alphabetically, with its shape."""
     p = posts(spark, base, "text")
-    counts = tm.term_counts(p, "tweet_id", tx.tokens_unicode_words("text"))
-    index = tm.alphabetical_index(counts)
+    # The index needs the terms before the matrix can be numbered: posts are tokenized once and their counts kept.
+    counts = kept(tm.term_counts(p, "tweet_id", tx.tokens_unicode_words("text")))
+    index = kept(tm.alphabetical_index(kept(counts.select("term").distinct())))
     n_docs = p.select(F.count(F.lit(1))).scalar()
     n_terms = index.select(F.count(F.lit(1))).scalar()
     return counts.join(index, "term").select(

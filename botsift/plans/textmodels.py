@@ -48,12 +48,22 @@ def usable(p: DataFrame) -> DataFrame:
     return p.where(F.col("class").isNotNull() & F.col("has_text"))
 
 
-def _fit_logistic(spark: SparkSession, base: str, min_df: int, size: int, max_iter: int, reg: float):
+def training_posts(p: DataFrame, balance: bool, seed: int = 100) -> DataFrame:
+    """Usable training posts with the number of their ``copy``.
+
+    Balanced, each minority post stands once and each majority post as often as
+    a keyed draw says; otherwise all stand once.
+    """
+    train = usable(p).where(F.col("split") == "train")
+    return sampling.balance_classes(train, "tweet_id", "class", seed, "balance") if balance else train.withColumn("copy", F.lit(1))
+
+
+def _fit_logistic(spark: SparkSession, base: str, min_df: int, size: int, max_iter: int, reg: float, balance: bool = False):
     # Prepared posts feed the vocabulary, the fit and the scoring: cut the
     # lineage once instead of deduplicating and tokenizing three times.
     p = token_posts(prepared_posts(spark, base)).checkpoint(eager=True)
-    train = usable(p).where(F.col("split") == "train")
-    vocab = txm.fit_vocabulary(train, ["tweet_id"], F.col("tokens"), stop_list(spark, base), min_df, size)
+    train = training_posts(p, balance)
+    vocab = txm.fit_vocabulary(train, ["tweet_id", "copy"], F.col("tokens"), stop_list(spark, base), min_df, size)
     model = txm.fit_logistic(train, vocab, "tokens", "class", max_iter, reg)
     return p, vocab, model
 
@@ -146,11 +156,7 @@ def run_text_classifier(spark: SparkSession, base: str, out: str, lang: str | No
     # Labels are validated once: posts without class or text are counted and set aside.
     p = token_posts(p).checkpoint(eager=True)
     ok = usable(p)
-    train = ok.where(F.col("split") == "train")
-    if balance:
-        train = sampling.balance_classes(train, "tweet_id", "class", seed, "balance")
-    else:
-        train = train.withColumn("copy", F.lit(1))
+    train = training_posts(p, balance, seed)
     vocab = txm.fit_vocabulary(train, ["tweet_id", "copy"], F.col("tokens"), stop_list(spark, base), min_df, size)
     model = txm.fit_logistic(train, vocab, "tokens", "class", max_iter, reg)
     model.write().overwrite().save(f"{out}/model")
@@ -290,8 +296,8 @@ def count_naive_bayes_job(spark: SparkSession, base: str) -> DataFrame:
 def score_unlabelled_tweets(spark: SparkSession, base: str, out: str | None = None, min_df: int = 5,
                             size: int = 10_000, max_iter: int = 10, reg: float = 0.001) -> DataFrame:
     """Bot probability of every post without a usable label, from a model fitted
-    on labelled training posts only; written as a table and returned."""
-    p, _, model = _fit_logistic(spark, base, min_df, size, max_iter, reg)
+    on balanced, labelled training posts only; written as a table and returned."""
+    p, _, model = _fit_logistic(spark, base, min_df, size, max_iter, reg, balance=True)
     target = out or job_dir(spark, "score_unlabelled_tweets", base)
     todo = p.where(F.col("class").isNull() & F.col("has_text")).select("tweet_id", "user_id", "tokens")
     scored = txm.score_logistic(model, todo).select("tweet_id", "user_id", "probability", "prediction")

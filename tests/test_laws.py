@@ -62,6 +62,31 @@ def test_unlabelled_scores_agree_with_profiles(spark, base):
     assert ev.auc(with_profile).first()["auc"] >= 0.85
 
 
+def test_unlabelled_scores_come_from_balanced_posts(spark, base):
+    """The model is fitted on as many rows as that of the text classifier job, copies included."""
+    p = textmodels.token_posts(textmodels.prepared_posts(spark, base))
+    rows = textmodels.training_posts(p, balance=True).groupBy("class").count().collect()
+    assert sum(r["count"] for r in rows) == textmodels.text_classifier_job(spark, base).first().train_rows
+    plain = textmodels.training_posts(p, balance=False).groupBy("class").count().collect()
+    assert min(r["count"] for r in plain) in [r["count"] for r in rows] and len({r["class"] for r in rows}) == 2
+
+
+def test_hashed_tfidf_logreg_ranks_held_out_posts(spark, base):
+    m = textmodels.tfidf_logreg_job(spark, base).first()
+    p = classed_posts(spark, base, "text")
+    usable = p.where("class IS NOT NULL AND text IS NOT NULL").count()
+    assert m.auc_test >= 0.6 and m.accuracy >= 0.5
+    assert m.train_rows + m.test_rows == usable and m.dropped == p.count() - usable
+
+
+def test_boosted_profiles(spark, base):
+    rows = profilemodels.boosted_profile_job(spark, base).join(users(spark, base).select("user_id", "label"), "user_id")
+    assert ev.auc(rows.withColumnRenamed("probability", "score")).first()["auc"] >= 0.95
+    side = profilemodels.labelled_accounts(spark, base).where("split = 'test'")
+    assert rows.count() == side.count() == rows.join(side.select("user_id"), "user_id").count()
+    assert rows.where("prediction <> cast(probability > 0.5 as int)").count() == 0
+
+
 def test_stream_scores_each_post_once(spark, base):
     scored = jobs.stream_score_tweets(spark, base)
     assert scored.count() == scored.select("tweet_id").distinct().count()
