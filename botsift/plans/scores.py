@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from botsift.functions.keyed import keyed_uniform
 from botsift.operators import evaluation as ev
+from botsift.operators.resampling import drawn_differences
 from botsift.plans import duck as _d
+from botsift.plans.common import posts
 from botsift.sources.tables import kept, read_table
 
 
@@ -128,6 +130,27 @@ def calibrated_scores(spark: SparkSession, base: str, seed: int = 100) -> DataFr
     return reduce(DataFrame.unionByName, parts)
 
 
+def run_comparison(spark: SparkSession, base: str, draws: int = 1_000, seed: int = 100) -> DataFrame:
+    """Whether one run ranks the same held-out posts better than another, or only by the chance of which authors were drawn.
+
+    ``low`` and ``high`` hold 95 % of the differences in AUC when authors are
+    drawn anew with all their posts.  Differences are null if a label is missing.
+    """
+    rows = _side(spark, base, "test").select("run_id", "tweet_id", "score", F.col("label").cast("int").alias("label"))
+    authors = posts(spark, base, "user_id").select("tweet_id", "user_id")
+    a, b = (rows.withColumnsRenamed({"run_id": f"run_{x}", "score": f"score_{x}"}) for x in "ab")
+    # A post has one row per run, so it meets itself once per two runs.
+    both = kept(a.join(b, ["tweet_id", "label"]).where("run_a < run_b").join(authors, "tweet_id"))
+    pair = ["run_a", "run_b"]
+    sizes = both.groupBy(*pair).agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("user_id").alias("authors"))
+    exact = [ev.auc(both, f"score_{x}", "label", pair).withColumnRenamed("auc", f"auc_{x}") for x in "ab"]
+    spans = drawn_differences(both, pair, draws, seed).groupBy(*pair).agg(F.percentile("difference", F.lit([0.025, 0.975])).alias("span"))
+    compared = sizes.join(exact[0], pair).join(exact[1], pair).join(spans, pair, "left")
+    known = F.col("auc_a").isNotNull()
+    return compared.select(*pair, "posts", "authors", "auc_a", "auc_b", (F.col("auc_a") - F.col("auc_b")).alias("difference"),
+                           F.when(known, F.col("span")[0]).alias("low"), F.when(known, F.col("span")[1]).alias("high"))
+
+
 # Reference SQL (DuckDB) ---------------------------------------------------------
 
 _ROWS = "(SELECT DISTINCT ON (run_id, tweet_id) * FROM tweet_scores)"
