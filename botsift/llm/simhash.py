@@ -93,10 +93,9 @@ class GrayIndex:
         return root
 
     def search(self, queries: np.ndarray, nodes: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-        """(query, later fingerprint) pairs that link each query to all it is close to.
+        """(query, fingerprint) pairs of each query and all it is close to.
 
-        A node whose fingerprints are all within ``most`` bits of the query gives one
-        pair: they are linked to each other by way of the query.
+        Differences add up from node to node, and a node is left once they exceed ``most``.
         """
         apart = np.zeros(len(queries), np.int64)
         for depth in range(len(self.levels) - 1, -1, -1):
