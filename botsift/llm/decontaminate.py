@@ -8,7 +8,6 @@ document does not depend on the number of benchmark items.
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -51,18 +50,6 @@ def automaton(windows: dict) -> ahocorasick.Automaton:
     return a
 
 
-#: The automaton that this Python worker used last, by its key.
-_BUILT: dict[str, ahocorasick.Automaton] = {}
-
-
-def shared_automaton(key: str, windows: dict) -> ahocorasick.Automaton:
-    """The automaton of ``windows``, built once per Python worker; ``key`` names them."""
-    if key not in _BUILT:
-        _BUILT.clear()
-        _BUILT[key] = automaton(windows)
-    return _BUILT[key]
-
-
 def find_windows(a: ahocorasick.Automaton, text: bytes) -> tuple[int, list, list, set]:
     """Word count, hit word runs, their character spans in ``text``, and item ids."""
     words = plain_words(text)
@@ -126,8 +113,11 @@ def find_benchmark(docs: DataFrame, items: DataFrame, *, text: str = "text", ite
             work = (work.withColumnRenamed("hit_words", before[0]).withColumnRenamed("spans", before[1])
                     .withColumnRenamed("items", before[2]))
 
-        def scan(texts, *earlier, windows=windows, key=uuid.uuid4().hex):
-            a = shared_automaton(key, windows)
+        def scan(texts, *earlier, windows=windows, built=[]):
+            # Every task gets a copy of ``built``, so it makes one automaton for all its batches and frees it at its end.
+            if not built:
+                built.append(automaton(windows))
+            a = built[0]
             out = ([], [], [], [])
             for i, value in enumerate(texts):
                 n, runs, spans, ids = find_windows(a, value or b"")

@@ -42,9 +42,9 @@ BLOCK, LANES = 1024, 32
 FITTING = 0.98
 SEGMENT_TOKENS = 1_000_000
 #: Bytes of text that are encoded together.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 3_000_000
 #: Words whose ids a worker remembers.
-REMEMBERED = 250_000
+REMEMBERED = 200_000
 
 STORE = ("shard INT, segment INT, start BIGINT, n_tokens BIGINT, doc_ids ARRAY<BIGINT>, lengths BINARY, tokens BINARY")
 
