@@ -70,14 +70,18 @@ def settled_flow(links: DataFrame, start: DataFrame, damping: float = 0.85, erro
                              F.sum(F.when(F.col("share").isNull(), F.col(v)["held"])).alias("held")).alias(v) for v in values)).select(
                     "node", *(F.struct(F.col(v)["moving"].alias("moving"), (F.col(v)["held"] + F.col(v)["moving"]).alias("held")).alias(v) for v in values))
             state = kept(state)
-            if all(_settled(state, v, damping, error) for v in values):
+            if _settled(state, values, damping, error):
                 return state.select("node", *(F.col(v)["held"].alias(v) for v in values))
     finally:
         links.unpersist()
 
 
-def _settled(state: DataFrame, value: str, damping: float, error: float) -> bool:
-    moving, held = F.col(value)["moving"], F.col(value)["held"]
-    to_come, least, reached = state.agg(F.sum(moving) * damping / (1 - damping), F.min(F.when(held > 0, held)),
-                                        F.count_if((moving > 0) & (moving == held))).first()
-    return least is None or (reached == 0 and to_come <= error * least)
+def _settled(state: DataFrame, values: list[str], damping: float, error: float) -> bool:
+    """Whether what still moves can no longer change any value by more than ``error`` of itself."""
+    checks = []
+    for v in values:
+        moving, held = F.col(v)["moving"], F.col(v)["held"]
+        to_come = F.sum(moving) * damping / (1 - damping)
+        reached = F.count_if((moving > 0) & (moving == held))
+        checks.append(F.coalesce((reached == 0) & (to_come <= error * F.min(F.when(held > 0, held))), F.lit(True)))
+    return all(state.agg(*checks).first())

@@ -43,6 +43,7 @@ LATEST = ("(SELECT * FROM tweets QUALIFY row_number() OVER "
 
 STOP = "(SELECT DISTINCT lower(word) AS word FROM stop_words WHERE word IS NOT NULL)"
 
+
 def strip_artifacts(x: str) -> str:
     out = x
     for a in ("_„Ž", "_„ñ", "_ã_", "_„", "Ã±", "ñ", "ð"):

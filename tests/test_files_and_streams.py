@@ -288,3 +288,25 @@ def test_burst_alerts_are_raised_once(spark):
         out = jobs.run_retweet_bursts(spark, base + "/arrivals", base + "/w", base + "/c")
     assert [(r.source_id, r.accounts, r.retweets) for r in out.collect()] == [(7, 8, 8)]
     assert [(r.source_id, r.accounts) for r in spark.read.parquet(base + "/w/alerts").collect()] == [(7, 6)]
+
+
+def test_sessions_join_over_late_posts_and_restarts(spark):
+    import shutil
+
+    def at(minute):
+        return ts(1) + datetime.timedelta(minutes=minute)
+
+    base = fresh("stream-")
+    # Post 2 joins posts 0 and 4 into one session, but arrives in the last file; post 7 comes 31 minutes after post 4.
+    minutes = {0: 0, 1: 200, 2: 30, 3: 215, 4: 60, 7: 91, 5: 215}
+    rows = [(i, 10, "a", "1", at(m), ts(3)) for i, m in minutes.items()] + [(6, 11, "b", "1", at(5), ts(3)), (8, 11, "no time", "1", None, ts(3))]
+    rows += [(4, 10, "a", "1", at(500), ts(9))]  # a later collection doesn't move the post
+    staged = _split_files(spark, base, rows, 3, "staged")
+    os.makedirs(base + "/arrivals")
+    for i in (0, 1, 2):
+        shutil.copy(f"{staged}/part-{i}.parquet", f"{base}/arrivals/part-{i}.parquet")
+        out = jobs.run_posting_sessions(spark, base + "/arrivals", base + "/w", base + "/c", block_size=2)
+    want = {(10, at(0), at(60), 3), (10, at(91), at(91), 1), (10, at(200), at(215), 3), (11, at(5), at(5), 1)}
+    assert {(r.user_id, r.session_start.replace(tzinfo=UTC), r.session_end.replace(tzinfo=UTC), r.posts) for r in out.collect()} == want
+    once = jobs.run_posting_sessions(spark, staged, base + "/w1", base + "/c1")
+    assert sorted(once.collect()) == sorted(out.collect())
