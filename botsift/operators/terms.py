@@ -1,9 +1,8 @@
 """Term statistics and sparse document-term tables in long form.
 
-A post's terms are exploded to ``(key, term)`` rows and counted with
-``groupBy(key, term)``.  When the posts come out of ``latest_rows`` they are
-already hash-partitioned by the key, so this count runs without a shuffle;
-the only shuffle is the one by term that builds corpus statistics, and it is
+A post's terms are counted inside its row and only then exploded to
+``(key, term)`` rows, so a task holds the terms of one post at a time.  The
+only shuffle is the one by term that builds corpus statistics, and it is
 preceded by map-side partial aggregation.
 """
 
@@ -17,11 +16,15 @@ from botsift.operators.ordered import running_totals
 
 def term_counts(posts: DataFrame, key: str, tokens: Column, weight: str | None = None,
                 keep: list[str] | None = None) -> DataFrame:
-    """(key, [keep...], term, count[, weight]) per post and distinct term."""
-    keep = list(keep or [])
-    extra = [weight] if weight else []
-    exploded = posts.select(key, *keep, *extra, F.explode(tokens).alias("term"))
-    return exploded.groupBy(key, *keep, *extra, "term").agg(F.count(F.lit(1)).alias("count"))
+    """(key, [keep...], term, count[, weight]) per post and distinct term; ``posts`` has one row per post."""
+    columns = [key, *(keep or []), *([weight] if weight else [])]
+    # Sorted, equal tokens stand side by side: the last of each run and where it stands give the counts.
+    ordered = posts.select(*columns, F.sort_array(tokens).alias("_tokens"))
+    places = F.transform("_tokens", lambda token, at: F.struct(token.alias("term"), at.alias("at")))
+    ends = F.filter(places, lambda x: ~x["term"].eqNullSafe(F.get("_tokens", x["at"] + 1)))
+    counted = F.transform("_ends", lambda x, i: F.struct(
+        x["term"].alias("term"), (x["at"] - F.coalesce(F.get("_ends", i - 1)["at"], F.lit(-1))).cast("bigint").alias("count")))
+    return ordered.select(*columns, ends.alias("_ends")).select(*columns, F.inline(counted))
 
 
 def corpus_stats(counts: DataFrame, weight: str | None = None) -> DataFrame:
