@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +42,7 @@ def _follow(df: DataFrame, column: str, into: DataFrame) -> DataFrame:
     return df.join(into, F.col(column) == F.col("old"), "left").withColumn(column, F.coalesce("new", column)).drop("old", "new")
 
 
-def settled_flow(links: DataFrame, start: DataFrame, damping: float = 0.85, error: float = 1e-6, steps: int = 15) -> DataFrame:
+def settled_flow(links: DataFrame, start: DataFrame, damping: float = 0.85, error: float = 1e-6, steps: int = 3) -> DataFrame:
     """Values that a network settles at when every node passes on a share of its own.
 
     ``links`` (``a``, ``b``, ``share``) says which share of its value ``a``
@@ -55,25 +54,23 @@ def settled_flow(links: DataFrame, start: DataFrame, damping: float = 0.85, erro
     Only what is still on its way moves from round to round.  What may yet
     arrive anywhere is at most damping / (1 - damping) times the sum of that,
     so the rounds end once this is small beside the least value and no node is
-    newly reached.
+    newly reached.  The state is written every few ``steps``, so that plans
+    stay short.
     """
     values = [c for c in start.columns if c != "node"]
     # A link from each node to itself, without a share, carries its value so far along.
     stay = start.select(F.col("node").alias("a"), F.col("node").alias("b"), F.lit(None).cast("double").alias("share"))
-    links = links.select("a", "b", F.col("share").cast("double")).union(stay).repartition("a").persist(StorageLevel.MEMORY_AND_DISK)
+    links = kept(links.select("a", "b", F.col("share").cast("double")).union(stay))
     state = kept(start.select("node", *(F.struct(F.col(v).cast("double").alias("moving"), F.col(v).cast("double").alias("held")).alias(v) for v in values)))
-    try:
-        while True:
-            for _ in range(steps):
-                state = state.join(links, F.col("node") == F.col("a")).groupBy(F.col("b").alias("node")).agg(*(
-                    F.struct((F.coalesce(F.sum(F.col(v)["moving"] * F.col("share")), F.lit(0.0)) * damping).alias("moving"),
-                             F.sum(F.when(F.col("share").isNull(), F.col(v)["held"])).alias("held")).alias(v) for v in values)).select(
-                    "node", *(F.struct(F.col(v)["moving"].alias("moving"), (F.col(v)["held"] + F.col(v)["moving"]).alias("held")).alias(v) for v in values))
-            state = kept(state)
-            if _settled(state, values, damping, error):
-                return state.select("node", *(F.col(v)["held"].alias(v) for v in values))
-    finally:
-        links.unpersist()
+    while True:
+        for _ in range(steps):
+            state = state.join(links, F.col("node") == F.col("a")).groupBy(F.col("b").alias("node")).agg(*(
+                F.struct((F.coalesce(F.sum(F.col(v)["moving"] * F.col("share")), F.lit(0.0)) * damping).alias("moving"),
+                         F.sum(F.when(F.col("share").isNull(), F.col(v)["held"])).alias("held")).alias(v) for v in values)).select(
+                "node", *(F.struct(F.col(v)["moving"].alias("moving"), (F.col(v)["held"] + F.col(v)["moving"]).alias("held")).alias(v) for v in values))
+        state = kept(state)
+        if _settled(state, values, damping, error):
+            return state.select("node", *(F.col(v)["held"].alias(v) for v in values))
 
 
 def _settled(state: DataFrame, values: list[str], damping: float, error: float) -> bool:

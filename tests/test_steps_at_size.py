@@ -1,7 +1,8 @@
-"""Steps whose memory must not grow with the number of posts."""
+"""Steps whose memory and plans must not grow with the number of posts or rounds."""
 
 from pyspark.sql import functions as F
 
+from botsift.operators import graph
 from botsift.operators import terms as tm
 
 
@@ -13,3 +14,20 @@ def test_terms_are_counted_inside_each_post(spark, capsys):
     capsys.readouterr()
     counts.explain()
     assert "Aggregate" not in capsys.readouterr().out
+
+
+def test_flow_is_planned_in_short_chains(spark, capsys, monkeypatch):
+    joins, write = [], graph.kept
+
+    def watched(df):
+        capsys.readouterr()
+        df.explain()
+        joins.append(capsys.readouterr().out.count("Join"))
+        return write(df)
+
+    monkeypatch.setattr(graph, "kept", watched)
+    links = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0)], "a int, b int, share double")
+    start = spark.createDataFrame([(1, 1.0), (2, 1.0), (3, 1.0)], "node int, value double")
+    found = {r["node"]: r["value"] for r in graph.settled_flow(links, start, damping=0.5).collect()}
+    assert found == {1: 1.0, 2: 1.5, 3: 1.75}
+    assert max(joins) <= 5
