@@ -1,8 +1,11 @@
 """Steps whose memory and plans must not grow with the number of posts or rounds."""
 
+import random
+from datetime import datetime, timedelta
+
 from pyspark.sql import functions as F
 
-from botsift.operators import graph
+from botsift.operators import behaviour, graph
 from botsift.operators import terms as tm
 
 
@@ -31,3 +34,34 @@ def test_flow_is_planned_in_short_chains(spark, capsys, monkeypatch):
     found = {r["node"]: r["value"] for r in graph.settled_flow(links, start, damping=0.5).collect()}
     assert found == {1: 1.0, 2: 1.5, 3: 1.75}
     assert max(joins) <= 5
+
+
+def test_stretches_are_written_once_whatever_their_lengths(spark, monkeypatch):
+    # Made-up accounts: pairs that do the same for 20 to 59 actions, each pair for another length.
+    draw, spelled = random.Random(5), {}
+    for pair in range(40):
+        same = "".join(draw.choices("ACR", k=20 + pair))
+        for user in (2 * pair, 2 * pair + 1):
+            spelled[user] = "".join(draw.choices("ACR", k=5)) + same + "".join(draw.choices("ACR", k=5))
+    spelled |= {100: "A" * 700, 101: "A" * 600 + "C", 102: "A" * 600, 103: "", 104: "X"}
+    start = datetime(2015, 1, 1)
+    rows = [(u, start + timedelta(minutes=i), i, letter) for u, text in spelled.items() for i, letter in enumerate(text)]
+    written, write = [], behaviour.kept
+
+    def watched(df):
+        out = write(df)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(behaviour, "kept", watched)
+    found = {r.user_id: (r.shared, r.twin) for r in behaviour.shared_stretches(
+        spark.createDataFrame(rows, "user_id bigint, at timestamp, id bigint, letter string")).collect()}
+    assert found.keys() == spelled.keys() - {103}
+    for user, text in spelled.items():
+        n = next((n for n in range(len(text), 0, -1) if any(
+            text[i:i + n] in other for i in range(len(text) - n + 1) for u, other in spelled.items() if u != user)), 0)
+        if n:
+            mine = {text[i:i + n] for i in range(len(text) - n + 1)}
+            assert found[user] == (n, min(u for u, other in spelled.items() if u != user and any(s in other for s in mine)))
+    assert found[104] == (0, None)
+    assert sum(written) < 2 * len(rows)
