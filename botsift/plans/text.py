@@ -258,14 +258,13 @@ def idf_fit(spark: SparkSession, base: str) -> DataFrame:
 def tfidf(spark: SparkSession, base: str) -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) per post and term, not normalized.
 
-    The join with the idf table is by term; adaptive execution turns it into
-    a broadcast when the table is small and splits skewed (very common)
-    terms when it is not.
+    In the join by term, a task holds its part of the idf table (one row per
+    term) and streams the posts' terms past it, so common terms take no memory.
     """
     p, counts = _post_term_counts(spark, base)
     n = p.select(F.count(F.lit(1))).scalar()
     idf = tm.idf_table(tm.corpus_stats(counts), n)
-    return counts.join(idf.select("term", "idf"), "term").select(
+    return counts.join(idf.select("term", "idf").hint("shuffle_hash"), "term").select(
         "tweet_id", "term", F.col("count").cast("bigint").alias("tf"),
         (F.col("count") * F.col("idf")).alias("tfidf"))
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from botsift.operators import behaviour, graph
 from botsift.operators import terms as tm
+from botsift.plans import text
 
 
 def test_terms_are_counted_inside_each_post(spark, capsys):
@@ -19,6 +20,13 @@ def test_terms_are_counted_inside_each_post(spark, capsys):
     assert "Aggregate" not in capsys.readouterr().out
 
 
+def test_weighted_terms_are_joined_without_sorting_them(spark, capsys, data_root):
+    capsys.readouterr()
+    text.tfidf(spark, f"{data_root}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin [term" in plan and "SortMergeJoin [term" not in plan
+
+
 def test_flow_is_planned_in_short_chains(spark, capsys, monkeypatch):
     joins, write = [], graph.kept
 
