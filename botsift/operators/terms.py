@@ -39,6 +39,14 @@ def corpus_stats(counts: DataFrame, weight: str | None = None) -> DataFrame:
     )
 
 
+def token_stats(posts: DataFrame, tokens: Column) -> DataFrame:
+    """``corpus_stats`` straight from the tokens of ``posts`` (one row per post), without a count per post and term."""
+    # A post's tokens, then its distinct ones: the former add up to tf, the latter to df.
+    places = posts.select(tokens.alias("_tokens")).select(
+        F.size("_tokens").alias("_n"), F.posexplode(F.concat("_tokens", F.array_distinct("_tokens"))).alias("_at", "term"))
+    return places.groupBy("term").agg(F.count_if(F.col("_at") < F.col("_n")).alias("tf"), F.count_if(F.col("_at") >= F.col("_n")).alias("df"))
+
+
 def top_vocabulary(stats: DataFrame, min_df: int = 5, size: int = 10_000) -> DataFrame:
     """(idx, term, tf, df): terms in at least ``min_df`` posts, the ``size``
     most frequent by tf, ties by term in code-point order; idx from 0.

@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from botsift.operators import terms as tm
 from botsift.operators.stopwords import StopList
+from botsift.sources.tables import kept
 
 
 @dataclass
@@ -31,9 +33,8 @@ class Vocabulary:
 def fit_vocabulary(rows: DataFrame, key: list[str], tokens: Column, stops: StopList,
                    min_df: int = 5, size: int = 10_000) -> Vocabulary:
     """Vocabulary of ``rows`` (one row per document, ``key`` identifying it)."""
-    k0, rest = key[0], key[1:]
-    counts = stops.drop_from(tm.term_counts(rows, k0, tokens, keep=rest))
-    top = tm.top_vocabulary(tm.corpus_stats(counts), min_df, size)
+    # Stop words are dropped once per term, not once per post.
+    top = tm.top_vocabulary(stops.drop_from(tm.token_stats(rows, tokens)), min_df, size)
     # The fitted vocabulary is model state of at most ``size`` rows: read it
     # once, so later joins use it without recomputing the term statistics.
     rows = top.orderBy("idx").collect()
@@ -54,17 +55,22 @@ def require_both_classes(rows: DataFrame, class_col: str = "class") -> dict:
 def fit_logistic(train: DataFrame, vocab: Vocabulary, tokens: str = "tokens", label: str = "class",
                  max_iter: int = 10, reg: float = 0.001):
     """A fitted ``PipelineModel``: count vectors over ``vocab`` then logistic regression."""
+    return fit_penalties(train, vocab, [reg], tokens, label, max_iter)[0]
+
+
+def fit_penalties(train: DataFrame, vocab: Vocabulary, regs: Sequence[float], tokens: str = "tokens", label: str = "class",
+                  max_iter: int = 10) -> list:
+    """One ``fit_logistic`` model per penalty.  The count vectors are built once and kept, as every fit reads them repeatedly."""
     from pyspark.ml import PipelineModel
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import CountVectorizerModel
 
     require_both_classes(train, label)
     cv = CountVectorizerModel.from_vocabulary(vocab.terms, inputCol=tokens, outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="_label", maxIter=max_iter, regParam=reg,
-                            elasticNetParam=0.0, standardization=True, fitIntercept=True)
-    data = cv.transform(train.withColumn("_label", F.col(label).cast("double")))
-    model = lr.fit(data)
-    return PipelineModel(stages=[cv, model])
+    data = kept(cv.transform(train.select(F.col(label).cast("double").alias("_label"), tokens)).select("_label", "features"))
+    return [PipelineModel(stages=[cv, LogisticRegression(
+        featuresCol="features", labelCol="_label", maxIter=max_iter, regParam=reg, elasticNetParam=0.0,
+        standardization=True, fitIntercept=True).fit(data)]) for reg in regs]
 
 
 def score_logistic(model, rows: DataFrame) -> DataFrame:
@@ -80,6 +86,27 @@ def score_logistic(model, rows: DataFrame) -> DataFrame:
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int")))
 
 
+def score_with_each(models: dict, rows: DataFrame, name: str) -> DataFrame:
+    """Every row once per model, with the model's key in ``name`` and its ``probability`` of class 1.
+
+    The rows are read once, and models that share a vocabulary share the count vectors.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    vectors, found = {}, []
+    out = rows
+    for i, (key, model) in enumerate(models.items()):
+        cv, lr = model.stages
+        if cv.uid not in vectors:
+            vectors[cv.uid] = f"_features_{i}"
+            out = cv.copy().setOutputCol(vectors[cv.uid]).transform(out)
+        # Without names for them, the other outputs are left out.
+        out = (lr.copy().setFeaturesCol(vectors[cv.uid]).setRawPredictionCol("").setPredictionCol("")
+               .setProbabilityCol(f"_probability_{i}").transform(out))
+        found.append(F.struct(F.lit(key).alias(name), vector_to_array(f"_probability_{i}")[1].alias("probability")))
+    return out.select(*rows.columns, F.inline(F.array(*found)))
+
+
 def logistic_weights(spark, model, vocab: Vocabulary) -> DataFrame:
     """(term, weight) per vocabulary term, plus (null, intercept)."""
     lr = model.stages[-1]

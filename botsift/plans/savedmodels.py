@@ -54,12 +54,13 @@ def run_model_selection(spark: SparkSession, base: str, out: str, penalties: tup
     for fold in range(folds):
         rest, held = p.where(F.col("fold") != fold), p.where(F.col("fold") == fold).select("class", "tokens")
         vocab = txm.fit_vocabulary(rest, ["tweet_id"], F.col("tokens"), stop_list(spark, base), min_df, size)
-        for penalty in penalties:
-            model = txm.fit_logistic(rest, vocab, max_iter=max_iter, reg=penalty)
-            scored.append(txm.score_logistic(model, held).select(
-                F.lit(penalty).alias("penalty"), F.lit(fold).alias("fold"), F.col("probability").alias("score"), F.col("class").alias("label")))
+        models = dict(zip(penalties, txm.fit_penalties(rest, vocab, penalties, max_iter=max_iter)))
+        found = txm.score_with_each(models, held.select("class", "tokens"), "penalty")
+        scored.append(found.select("penalty", F.lit(fold).alias("fold"), F.col("probability").alias("score"), F.col("class").alias("label")))
     # one AUC per penalty and fold
-    aucs = ev.auc(kept(sampling.stack_batches(*scored)), groups=["penalty", "fold"]).where("auc IS NOT NULL").collect()
+    groups = ["penalty", "fold"]
+    counted = kept(ev.score_counts(sampling.stack_batches(*scored), groups=groups))
+    aucs = ev.auc_from_curve(ev.curve_from_counts(counted, groups=groups), groups).where("auc IS NOT NULL").collect()
     by_penalty = {q: [r["auc"] for r in aucs if r["penalty"] == q] for q in penalties}
     mean = {q: sum(v) / len(v) for q, v in by_penalty.items() if v}
     if not mean:

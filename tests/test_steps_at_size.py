@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from botsift.operators import behaviour, graph
 from botsift.operators import terms as tm
+from botsift.operators import textmodel as txm
+from botsift.operators.stopwords import StopList
 from botsift.plans import text
 
 
@@ -27,6 +29,30 @@ def test_weighted_terms_are_joined_without_sorting_them(spark, capsys, data_root
     assert "ShuffledHashJoin [term" in plan and "SortMergeJoin [term" not in plan
 
 
+def test_vocabulary_counts_terms_and_their_posts(spark):
+    rows = [(1, ["b", "a", "b", "The"]), (2, []), (3, None), (4, ["b", "the"])]
+    posts = spark.createDataFrame(rows, "id int, tokens array<string>")
+    stops = StopList(spark.createDataFrame([("THE",)], "word string"))
+    vocab = txm.fit_vocabulary(posts, ["id"], F.col("tokens"), stops, min_df=1)
+    assert sorted(map(tuple, vocab.table.collect())) == [(0, "b", 3, 2), (1, "a", 1, 1)]
+
+
+def test_models_share_the_vectors_of_their_posts(spark, monkeypatch):
+    # Made-up posts.
+    rows = [(1, ["love", "lol"], 0), (2, ["love"], 0), (3, ["buy", "lol"], 1), (4, ["buy", "now"], 1), (5, [], 1)]
+    posts = spark.createDataFrame(rows, "id int, tokens array<string>, class int")
+    vocab = txm.fit_vocabulary(posts, ["id"], F.col("tokens"), StopList(spark.createDataFrame([], "word string")), min_df=1)
+    written, write = [], txm.kept
+    monkeypatch.setattr(txm, "kept", lambda df: written.append(df) or write(df))
+    models = dict(zip((0.001, 0.1), txm.fit_penalties(posts, vocab, (0.001, 0.1))))
+    assert len(written) == 1
+    models[1.0] = txm.fit_logistic(posts, txm.fit_vocabulary(posts.where("id < 5"), ["id"], F.col("tokens"), StopList(
+        spark.createDataFrame([("lol",)], "word string")), min_df=1), reg=1.0)
+    found = {(r.penalty, r.id): r.probability for r in txm.score_with_each(models, posts, "penalty").collect()}
+    alone = {(reg, r.id): r.probability for reg, model in models.items() for r in txm.score_logistic(model, posts).collect()}
+    assert found == alone and len(set(found.values())) > 3
+
+
 def test_flow_is_planned_in_short_chains(spark, capsys, monkeypatch):
     joins, write = [], graph.kept
 
