@@ -28,7 +28,7 @@ def run_language_transfer(spark: SparkSession, base: str, out: str, seed: int =
         "tweet_id", "lang", "class", tx.tokens_whitespace("text").alias("tokens"), sampling.split_side("tweet_id", train_share, seed, "split").alias("split")))
     counts = {(r["lang"], r["split"], r["class"]): r["count"] for r in p.groupBy("lang", "split", "class").count().collect()}
     langs = sorted({lang for lang, *_ in counts})
-    test, scored = p.where("split = 'test'").select("lang", "class", "tokens"), []
+    test, models, alike = p.where("split = 'test'").select("lang", "class", "tokens"), {}, []
     for lang in langs:
         if not all(counts.get((lang, "train", c)) for c in (0, 1)):
             continue
@@ -36,14 +36,16 @@ def run_language_transfer(spark: SparkSession, base: str, out: str, seed: int =
         try:
             vocab = txm.fit_vocabulary(train, ["tweet_id", "copy"], F.col("tokens"), stop_list(spark, base), min_df, size)
         except ValueError:  # no term is in enough posts, so all posts look alike
-            found = test.withColumn("probability", F.lit(0.5))
+            alike.append(test.withColumns({"train_lang": F.lit(lang), "probability": F.lit(0.5)}))
         else:
-            model = txm.fit_logistic(train, vocab, max_iter=max_iter, reg=reg)
-            model.write().overwrite().save(f"{out}/{lang}")
-            found = txm.score_logistic(model, test)
-        scored.append(found.select(F.lit(lang).alias("train_lang"), "lang", F.col("probability").alias("score"), F.col("class").alias("label")))
-    aucs = {} if not scored else {(r["train_lang"], r["lang"]): r["auc"] for r in ev.auc(
-        kept(reduce(DataFrame.unionByName, scored)), groups=["train_lang", "lang"]).collect()}
+            models[lang] = txm.fit_logistic(train, vocab, max_iter=max_iter, reg=reg)
+            models[lang].write().overwrite().save(f"{out}/{lang}")
+    scored = [*alike, *([txm.score_with_each(models, test, "train_lang")] if models else [])]
+    groups, aucs = ["train_lang", "lang"], {}
+    if scored:
+        counted = kept(ev.score_counts(reduce(DataFrame.unionByName, scored), "probability", "class", groups))
+        aucs = {(r["train_lang"], r["lang"]): r["auc"] for r in ev.auc_from_curve(
+            ev.curve_from_counts(counted, "probability", groups), groups).collect()}
 
     def posts(lang: str, split: str) -> int:
         return sum(counts.get((lang, split, c), 0) for c in (0, 1))
