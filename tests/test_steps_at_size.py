@@ -22,9 +22,14 @@ def test_terms_are_counted_inside_each_post(spark, capsys):
     assert "Aggregate" not in capsys.readouterr().out
 
 
-def test_weighted_terms_are_joined_without_sorting_them(spark, capsys, data_root):
+def test_weighted_terms_are_joined_without_sorting_them(spark, capsys, tmp_path):
+    rows = [(1, datetime(2015, 1, 1), "love the sun"), (2, datetime(2015, 1, 1), "love"), (3, datetime(2015, 1, 1), None)]
+    spark.createDataFrame(rows, "tweet_id bigint, ingested_at timestamp, text string").write.parquet(f"{tmp_path}/tweets.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    found = text.tfidf(spark, str(tmp_path))
+    assert {(r.tweet_id, r.term, r.tf) for r in found.collect()} == {(1, "love", 1), (1, "sun", 1), (2, "love", 1)}
     capsys.readouterr()
-    text.tfidf(spark, f"{data_root}/sf0.001").explain()
+    found.explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin [term" in plan and "SortMergeJoin [term" not in plan
 
