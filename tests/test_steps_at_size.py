@@ -3,13 +3,14 @@
 import random
 from datetime import datetime, timedelta
 
+from pyspark.ml.clustering import LDAModel, LocalLDAModel
 from pyspark.sql import functions as F
 
 from botsift.operators import behaviour, graph
 from botsift.operators import terms as tm
 from botsift.operators import textmodel as txm
 from botsift.operators.stopwords import StopList
-from botsift.plans import text
+from botsift.plans import text, topics
 
 
 def test_terms_are_counted_inside_each_post(spark, capsys):
@@ -58,6 +59,29 @@ def test_models_share_the_vectors_of_their_posts(spark, monkeypatch):
     assert found == alone and len(set(found.values())) > 3
 
 
+def test_topics_are_judged_by_the_words_of_each_post(spark, monkeypatch, tmp_path):
+    # Made-up posts on two subjects.
+    draw, subjects = random.Random(3), (["goal", "match", "team", "win"], ["vote", "law", "party", "poll"])
+    rows = [(i, datetime(2015, 1 + i % 3, 1), datetime(2015, 6, 1), "it", "1", " ".join(draw.choices(subjects[i % 2], k=12))) for i in range(120)]
+    spark.createDataFrame(rows, "tweet_id bigint, created_at timestamp, ingested_at timestamp, lang string, label string, text string").write.parquet(
+        f"{tmp_path}/tweets.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    judged, judge = [], topics.log_perplexity
+
+    def both(model, posts):
+        own = judge(model, posts)
+        judged.append((own, whole(model, posts), model.vocabSize()))
+        return own
+
+    whole = LDAModel.logPerplexity
+    monkeypatch.setattr(topics, "log_perplexity", both)
+    monkeypatch.setattr(LDAModel, "logPerplexity", None)
+    found = topics.run_bot_topics(spark, str(tmp_path), f"{tmp_path}/out", topics=(2, 3), terms=2, min_df=1, max_iter=5).collect()
+    assert len(judged) == 2 and all(abs(own - spark_s) < 0.005 * spark_s and size == 8 for own, spark_s, size in judged)
+    assert len({r.topic for r in found}) == LocalLDAModel.load(f"{tmp_path}/out/model").getK()
+    assert abs(sum(r.posts for r in found) - 120) < 1e-6
+
+
 def test_flow_is_planned_in_short_chains(spark, capsys, monkeypatch):
     joins, write = [], graph.kept
 
