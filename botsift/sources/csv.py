Parse CSV files once when ingesting posts

Symptom: tweet_csv_ingest read and parsed its CSV files twice, once for the quarantine and once for the table, and then read the table again to count it.
Evidence: over 1.15 million posts the two parsing stages took 36 and 48 task seconds of a run that read 6.90 million rows.
Fix: the typed rows are kept on the executors' disks until both outputs are written, bad records alone keep their text, and each write counts its own rows.
Effect: at 1 GB of input CPU 1775 -> 719 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.25 -> 6.74 GB, longest task 62 -> 29 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8020 -> 3481 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 49.48 -> 40.39 GB, longest task 85 -> 46 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 1311 -> 692 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.29 -> 6.74 GB, longest task 42 -> 25 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -167,6 +168,9 @@ def ingest_csv(spark: SparkSession, src: str, out: str, schema: T.StructType, re
     the numbers of good and bad records.  Outputs are replaced on a re-run.
     Returns the good rows.
 
+    The files are parsed once: the executors keep the typed rows on their disks
+    until both outputs are written, and the writes count their own rows.
+
     With ``partition_by`` (a text column) the table has a folder per value,
     ``(empty)`` for the empty text.  Folder names cannot tell all values apart,
     so the exact one is stored as ``<partition_by>_value``.
@@ -177,17 +181,21 @@ def ingest_csv(spark: SparkSession, src: str, out: str, schema: T.StructType, re
     bad = F.lit(False)
     for r in required:
         bad = bad | F.col(r).isNull()
-    typed.where(bad).select("record").write.mode("overwrite").parquet(f"{out}/quarantine")
-    good, stored = typed.where(~bad).select(*names), list(schema.fields)
+    # Only bad records need their text.
+    rows = typed.select(*names, F.when(bad, F.col("record")).alias("record")).persist(StorageLevel.DISK_ONLY)
+    n_good, n_bad = Observation(), Observation()
+    good, stored = rows.where(F.col("record").isNull()).select(*names).observe(n_good, F.count("*").alias("n")), list(schema.fields)
     if partition_by:
         exact = f"{partition_by}_value"
         good = good.withColumn(exact, F.col(partition_by)).withColumn(
             partition_by, F.when(F.col(exact) == "", "(empty)").otherwise(F.col(exact)))
         stored = [T.StructField(exact, f.dataType) if f.name == partition_by else f for f in stored]
-        good.write.mode("overwrite").partitionBy(partition_by).parquet(f"{out}/table")
-    else:
-        good.write.mode("overwrite").parquet(f"{out}/table")
+    try:
+        rows.where(F.col("record").isNotNull()).select("record").observe(n_bad, F.count("*").alias("n")).write.mode("overwrite").parquet(f"{out}/quarantine")
+        good.write.mode("overwrite").partitionBy(*([partition_by] if partition_by else [])).parquet(f"{out}/table")
+    finally:
+        rows.unpersist()
+    counts = [F.lit(n.get["n"]).cast("bigint").alias(name) for name, n in (("good", n_good), ("bad", n_bad))]
+    spark.range(1).select(*counts).write.mode("overwrite").parquet(f"{out}/counts")
     table = spark.read.schema(T.StructType(stored)).parquet(f"{out}/table")
-    n_bad = spark.read.schema("record STRING").parquet(f"{out}/quarantine").agg(F.count("*").alias("bad"))
-    table.agg(F.count("*").alias("good")).select("good", n_bad.scalar().alias("bad")).write.mode("overwrite").parquet(f"{out}/counts")
     return table.select(*[F.col(f.name).alias(n) for f, n in zip(stored, names, strict=True)])

@@ -96,6 +96,39 @@ def test_ingest_keeps_the_text_of_bad_records(spark):
     assert sorted(r.record for r in spark.read.parquet(src + "/out/quarantine").collect()) == sorted(bad)
 
 
+def test_ingest_parses_each_record_once(spark, monkeypatch):
+    # Made-up records: a repeated row, a missing id, an empty and a missing text.
+    lines = ['"1","a","it"', '"1","a","it"', ',"no id","it"', '"x","odd id",', '"2","",', '"3",,""']
+    src = fresh("ingest-")
+    with open(src + "/posts.csv", "w", encoding="utf-8", newline="") as f:
+        f.write("\n".join(["id,text,lang", *lines]) + "\n")
+    parsed, read = spark.sparkContext.accumulator(0), csv.read_records
+
+    def counted(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(csv, "read_records", lambda *where: read(*where).mapInArrow(counted, "record string"))
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType()), T.StructField("lang", T.StringType())])
+    for out, partition_by in (("/parts", "lang"), ("/whole", None)):
+        parsed.value = 0
+        rows = csv.ingest_csv(spark, src + "/posts.csv", src + out, schema, ["id"], partition_by)
+        assert sorted(map(tuple, rows.collect()), key=str) == [(1, "a", "it"), (1, "a", "it"), (2, "", None), (3, None, "")]
+        assert parsed.value == len(lines)
+        assert spark.read.parquet(src + out + "/counts").collect() == [(4, 2)]
+
+
+def test_ingest_of_files_without_records(spark):
+    src = fresh("ingest-")
+    with open(src + "/posts.csv", "w", encoding="utf-8") as f:
+        f.write("id,lang\n")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("lang", T.StringType())])
+    for _ in range(2):
+        assert csv.ingest_csv(spark, src + "/posts.csv", src + "/out", schema, ["id"], "lang").collect() == []
+        assert spark.read.parquet(src + "/out/counts").collect() == [(0, 0)]
+
+
 def _posts(spark, rows):
     return spark.createDataFrame(rows, "tweet_id bigint, ingested_at timestamp, n int")
 
