Shuffle only rare terms when weighting the terms of posts

Symptom: tfidf sent every term of every post over the network to meet its weight, twice as many bytes as the posts' own deduplication.
Evidence: over 1.15 million posts the join by term wrote 194 of 333 MB of shuffle data, though the 50,000 most common terms make up 89 % of all terms in posts.
Fix: weights of terms found in one of 50,000 posts or more, a number bounded however many posts there are, are broadcast and only rare terms are shuffled. As this reads the posts once more, terms are now counted in about half the CPU time, and not at all where the count is not used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1139 -> 1043 s, shuffle 3.03 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4777 -> 4810 s, shuffle 18.32 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 5.13 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 972 -> 854 s, shuffle 3.03 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -18,13 +18,15 @@ def term_counts(posts: DataFrame, key: str, tokens: Column, weight: str | None =
                 keep: list[str] | None = None) -> DataFrame:
     """(key, [keep...], term, count[, weight]) per post and distinct term; ``posts`` has one row per post."""
     columns = [key, *(keep or []), *([weight] if weight else [])]
-    # Sorted, equal tokens stand side by side: the last of each run and where it stands give the counts.
+    # Sorted, equal tokens stand side by side, so the last places of the runs give the counts.  Most posts hold each of
+    # their terms once and need no places; nor do readers that leave out the count.
     ordered = posts.select(*columns, F.sort_array(tokens).alias("_tokens"))
-    places = F.transform("_tokens", lambda token, at: F.struct(token.alias("term"), at.alias("at")))
-    ends = F.filter(places, lambda x: ~x["term"].eqNullSafe(F.get("_tokens", x["at"] + 1)))
-    counted = F.transform("_ends", lambda x, i: F.struct(
-        x["term"].alias("term"), (x["at"] - F.coalesce(F.get("_ends", i - 1)["at"], F.lit(-1))).cast("bigint").alias("count")))
-    return ordered.select(*columns, ends.alias("_ends")).select(*columns, F.inline(counted))
+    terms = F.array_distinct("_tokens")
+    ends = F.filter(F.sequence(F.lit(0), F.size("_tokens") - 1), lambda at: ~F.get("_tokens", at).eqNullSafe(F.get("_tokens", at + 1)))
+    rows = ordered.select(*columns, "_tokens", F.when(F.size("_tokens") > F.size(terms), ends).alias("_ends")).select(
+        *columns, "_ends", F.posexplode(terms).alias("_at", "term"))
+    count = F.get("_ends", F.col("_at")) - F.coalesce(F.get("_ends", F.col("_at") - 1), F.lit(-1))
+    return rows.select(*columns, "term", F.coalesce(count, F.lit(1)).cast("bigint").alias("count"))
 
 
 def corpus_stats(counts: DataFrame, weight: str | None = None) -> DataFrame:

@@ -255,16 +255,22 @@ def idf_fit(spark: SparkSession, base: str) -> DataFrame:
     return tm.idf_table(tm.corpus_stats(counts), n).select("term", "df", "idf")
 
 
-def tfidf(spark: SparkSession, base: str) -> DataFrame:
+def tfidf(spark: SparkSession, base: str, common: int = 50_000) -> DataFrame:
     """tf * ln((N + 1) / (df + 1)) per post and term, not normalized.
 
-    In the join by term, a task holds its part of the idf table (one row per
-    term) and streams the posts' terms past it, so common terms take no memory.
+    Terms found in at least one of ``common`` posts make up most of all texts,
+    yet they stay few however many posts there are: ``common`` times the terms
+    of an average post at most.  Their weights are broadcast, so that only the
+    rare terms are shuffled.
     """
     p, counts = _post_term_counts(spark, base)
     n = p.select(F.count(F.lit(1))).scalar()
     idf = tm.idf_table(tm.corpus_stats(counts), n)
-    return counts.join(idf.select("term", "idf").hint("shuffle_hash"), "term").select(
+    is_common = F.col("df") * common >= n
+    met = counts.join(F.broadcast(idf.where(is_common).select("term", "idf")), "term", "left")
+    rare = met.where(F.col("idf").isNull()).drop("idf").join(
+        idf.where(~is_common).select("term", "idf").hint("shuffle_hash"), "term")
+    return met.where(F.col("idf").isNotNull()).unionByName(rare).select(
         "tweet_id", "term", F.col("count").cast("bigint").alias("tf"),
         (F.col("count") * F.col("idf")).alias("tfidf"))
 

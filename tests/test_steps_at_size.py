@@ -1,5 +1,6 @@
 """Steps whose memory and plans must not grow with the number of posts or rounds."""
 
+import math
 import random
 from datetime import datetime, timedelta
 
@@ -35,6 +36,33 @@ def test_weighted_terms_are_joined_without_sorting_them(spark, capsys, tmp_path)
     assert "ShuffledHashJoin [term" in plan and "SortMergeJoin [term" not in plan
 
 
+def test_repeated_and_missing_tokens_are_counted(spark, capsys):
+    rows = [(1, ["b", None, "a", "b", None, "b"]), (1, ["a"]), (None, ["c", "c"]), (2, [None]), (3, [""]), (4, []), (5, None)]
+    posts = spark.createDataFrame(rows, "id int, tokens array<string>")
+    counts = tm.term_counts(posts, "id", F.col("tokens"))
+    assert sorted(map(tuple, counts.collect()), key=str) == sorted(
+        [(1, None, 2), (1, "a", 1), (1, "b", 3), (1, "a", 1), (None, "c", 2), (2, None, 1), (3, "", 1)], key=str)
+    capsys.readouterr()
+    counts.select("id", "term").explain()
+    assert "lambda" not in capsys.readouterr().out  # who needs no counts does not pay for them
+
+
+def test_common_terms_are_weighted_without_a_shuffle(spark, capsys, tmp_path):
+    texts = ["love the sun", "love love", "love lol", "sun", None, ""]
+    rows = [(i, datetime(2015, 1, 1), t) for i, t in enumerate(texts)]
+    spark.createDataFrame([*rows, rows[0]], "tweet_id bigint, ingested_at timestamp, text string").write.parquet(f"{tmp_path}/tweets.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stop_words.parquet")
+    weight = {"love": math.log(7 / 4), "sun": math.log(7 / 3), "lol": math.log(7 / 2)}
+    expected = [(0, "love", 1), (0, "sun", 1), (1, "love", 2), (2, "lol", 1), (2, "love", 1), (3, "sun", 1)]
+    for common in (1, 2, 3, 50_000):  # no term is common, one, two, all of them
+        found = sorted(text.tfidf(spark, str(tmp_path), common).collect())
+        assert [r[:3] for r in found] == expected
+        assert all(abs(r.tfidf - r.tf * weight[r.term]) < 1e-12 for r in found)
+    capsys.readouterr()
+    text.tfidf(spark, str(tmp_path)).explain()
+    assert "BroadcastHashJoin [term" in capsys.readouterr().out
+
+
 def test_vocabulary_counts_terms_and_their_posts(spark):
     rows = [(1, ["b", "a", "b", "The"]), (2, []), (3, None), (4, ["b", "the"])]
     posts = spark.createDataFrame(rows, "id int, tokens array<string>")
