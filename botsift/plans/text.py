Broadcast the weights of common terms once

Symptom: tfidf built the same table of common terms' weights twice, reading the term statistics again for it.
Evidence: over 1.15 million posts two stages read the same 27 MB of shuffle data, as the two uses of the table had different filters.
Fix: the filter that only one use had is now part of the table, so that both uses share one broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1139 -> 1043 s, shuffle 3.03 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 29 -> 26 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 4777 -> 4810 s, shuffle 18.32 -> 9.06 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 5.13 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 972 -> 854 s, shuffle 3.03 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.86 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -267,7 +267,9 @@ def tfidf(spark: SparkSession, base: str, common: int = 50_000) -> DataFrame:
     n = p.select(F.count(F.lit(1))).scalar()
     idf = tm.idf_table(tm.corpus_stats(counts), n)
     is_common = F.col("df") * common >= n
-    met = counts.join(F.broadcast(idf.where(is_common).select("term", "idf")), "term", "left")
+    # No weight is null; with that said here, both uses of ``met`` share one broadcast.
+    weights = idf.where(is_common & F.col("idf").isNotNull()).select("term", "idf")
+    met = counts.join(F.broadcast(weights), "term", "left")
     rare = met.where(F.col("idf").isNull()).drop("idf").join(
         idf.where(~is_common).select("term", "idf").hint("shuffle_hash"), "term")
     return met.where(F.col("idf").isNotNull()).unionByName(rare).select(
